@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelpulse.tables import CATALOG_COLUMNS, CATALOG_SCHEMA
 
+# Marker for unquoted empty fields, so that they read as NULL while a quoted
+# empty field reads as ''. It cannot occur in text.
+_UNQUOTED_EMPTY = "\u0000\u0001"
+
 _CSV_OPTIONS = {
+    "nullValue": _UNQUOTED_EMPTY,
     "header": "true",
     "multiLine": "true",
     "quote": '"',
