@@ -10,6 +10,8 @@ boundary falls in the same place in every engine.
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from reelpulse.functions.numbers import int_div
@@ -27,21 +29,37 @@ def lexicon_tokens(text: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(col_of(text)), F.lit(TOKEN_PATTERN), 0)
 
 
-def lexicon_map(lexicon: DataFrame, word: str = "word", milli: str = "milli",
-                max_words: int = 1000) -> Column:
-    """The lexicon as a literal map, shipped to every task with the plan.
+class LexiconTooLarge(ValueError):
+    """The lexicon is too large to travel inside the plan."""
+
+
+def lexicon_lookup(lexicon: DataFrame, word: str = "word", milli: str = "milli",
+                   max_words: int = 1000) -> Callable[[Column], Column]:
+    """A function from a token column to its milli score (NULL if absent).
 
     The word list is read into the driver, so it is counted first and
-    refused beyond ``max_words``; larger lexicons are scored by a join
-    (see ``operators.posts``). A literal is several times faster than a
-    subquery result inside the per-token lambda.
+    refused beyond ``max_words``; larger lexicons are scored by a join (see
+    ``operators.posts``). Words are grouped by score and tested with ``IN``
+    lists, which Spark turns into hash-set lookups: a token outside the
+    lexicon costs one lookup instead of a scan of a map's keys.
     """
-    n = lexicon.count()
-    if n > max_words:
-        raise ValueError(f"lexicon of {n} words exceeds {max_words} for an in-row map")
-    pairs = lexicon.select(word, milli).collect()
-    entries = [x for w, m in pairs for x in (F.lit(w), F.lit(int(m)).cast("bigint"))]
-    return F.create_map(*entries) if entries else F.create_map().cast("map<string,bigint>")
+    rows = lexicon.select(word, milli).limit(max_words + 1).collect()
+    if len(rows) > max_words:
+        raise LexiconTooLarge(f"lexicon exceeds {max_words} words for an in-row lookup")
+    by_score: dict[int, list[str]] = {}
+    for w, m in rows:
+        by_score.setdefault(int(m), []).append(w)
+    every = [w for ws in by_score.values() for w in ws]
+
+    def lookup(tok: Column) -> Column:
+        if not every:
+            return F.lit(None).cast("bigint")
+        expr = F.when(~tok.isin(*every), F.lit(None).cast("bigint"))
+        for m, ws in by_score.items():
+            expr = expr.when(tok.isin(*ws), F.lit(m).cast("bigint"))
+        return expr
+
+    return lookup
 
 
 def _weight(prev: Column) -> Column:
@@ -52,23 +70,23 @@ def _weight(prev: Column) -> Column:
     ).cast("bigint")
 
 
-def score_sums(text: str | Column, lexicon: Column) -> Column:
-    """``struct(s, h)``: weighted milli sum and hit count of a text, in one
-    pass over its tokens that carries the previous token along."""
-    start = F.struct(
-        F.lit(0).cast("bigint").alias("s"), F.lit(0).cast("bigint").alias("h"), F.lit("").alias("prev")
-    )
-
-    def step(acc: Column, tok: Column) -> Column:
-        m = F.try_element_at(lexicon, tok)
-        hit = m.isNotNull()
-        return F.struct(
-            (acc["s"] + F.when(hit, m * _weight(acc["prev"])).otherwise(F.lit(0).cast("bigint"))).alias("s"),
-            (acc["h"] + F.when(hit, F.lit(1)).otherwise(F.lit(0)).cast("bigint")).alias("h"),
-            tok.alias("prev"),
-        )
+def with_score_sums(df: DataFrame, text: str | Column, lookup: Callable[[Column], Column],
+                    out: str = "lex_score") -> DataFrame:
+    """Add ``out = struct(s, h)``: the weighted milli sum and hit count.
 
-    return F.aggregate(lexicon_tokens(text), start, step, lambda acc: F.struct(acc["s"], acc["h"]))
+    Tokens and their scores are kept as intermediate columns so that each
+    token is looked up once; the weight of a hit depends on the token
+    before it.
+    """
+    toks = df.withColumn("_toks", lexicon_tokens(text))
+    vals = toks.withColumn("_vals", F.transform("_toks", lookup)).withColumn(
+        "_prev",
+        F.concat(F.array(F.lit("")), F.slice("_toks", 1, F.greatest(F.size("_toks") - 1, F.lit(0)))),
+    )
+    weighted = F.zip_with("_vals", "_prev", lambda v, p: F.coalesce(v * _weight(p), F.lit(0).cast("bigint")))
+    s = F.aggregate(weighted, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+    h = F.size(F.filter("_vals", lambda v: v.isNotNull())).cast("bigint")
+    return vals.withColumn(out, F.struct(s.alias("s"), h.alias("h"))).drop("_toks", "_vals", "_prev")
 
 
 def polarity_of(s: str | Column, h: str | Column) -> Column:

@@ -10,16 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from reelpulse.functions.sentiment import (
-    LABEL_NEGATIVE, LABEL_NEUTRAL, LABEL_POSITIVE, lexicon_tokens, polarity_of, score_sums,
-    sentiment_label, _weight,
+    LABEL_NEGATIVE, LABEL_NEUTRAL, LABEL_POSITIVE, LexiconTooLarge, _weight, lexicon_lookup, lexicon_tokens, polarity_of,
+    sentiment_label, with_score_sums,
 )
 from reelpulse.functions.text import WHITESPACE_CLASS, keyword_piece_ok, keyword_pieces, mentions_any
-from reelpulse.functions.sentiment import lexicon_map
 
 TOPIC_KEYWORDS = ["python", "bigdata", "machinelearning", "AI"]
 
-# Largest lexicon scored by an in-row map lookup. Spark looks map keys up
-# one by one, so a larger lexicon is scored by a join instead.
+# Largest lexicon scored in-row; its words travel inside the plan, so a
+# larger lexicon is scored by a join instead.
 MAX_MAP_LEXICON = 1000
 
 
@@ -57,20 +56,18 @@ def _join_scores(posts: DataFrame, lexicon: DataFrame, text: str) -> DataFrame:
     ).drop("_t", "s", "h")
 
 
-def with_lexicon_score(posts: DataFrame, lexicon: DataFrame, text: str = "text",
-                       lexicon_size: int | None = None) -> DataFrame:
+def with_lexicon_score(posts: DataFrame, lexicon: DataFrame, text: str = "text") -> DataFrame:
     """Add ``lex_score`` (weighted sum ``s`` and hit count ``h``),
     ``polarity`` (unrounded) and ``sentiment_tb``.
 
-    ``lexicon_size`` can be passed when known; otherwise the lexicon's rows
-    are counted to choose between the in-row map and the join.
+    A lexicon of up to ``MAX_MAP_LEXICON`` words is scored in-row with no
+    shuffle; a larger one through a join on the distinct texts.
     """
-    size = lexicon.count() if lexicon_size is None else lexicon_size
-    if size <= MAX_MAP_LEXICON:
-        scored = posts.withColumn("lex_score", score_sums(F.col(text), lexicon_map(lexicon, max_words=MAX_MAP_LEXICON)))
-    else:
+    try:
+        scored = with_score_sums(posts, F.col(text), lexicon_lookup(lexicon, max_words=MAX_MAP_LEXICON))
+    except LexiconTooLarge:
         if posts.isStreaming:
-            raise ValueError(f"streams take lexicons of at most {MAX_MAP_LEXICON} words")
+            raise
         scored = _join_scores(posts, lexicon, text)
     s, h = F.col("lex_score.s"), F.col("lex_score.h")
     return scored.withColumn("polarity", polarity_of(s, h)).withColumn("sentiment_tb", sentiment_label(s, h))

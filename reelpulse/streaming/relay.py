@@ -49,11 +49,10 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return decoded.where(F.col("d.reason").isNotNull()).select("line_id", "value", F.col("d.reason").alias("reason"))
 
 
-def score_lines(lines: DataFrame, lexicon: DataFrame, model: PipelineModel,
-                lexicon_size: int | None = None) -> DataFrame:
+def score_lines(lines: DataFrame, lexicon: DataFrame, model: PipelineModel) -> DataFrame:
     """Scored posts of relay lines: preview text, both labels, polarity
     rounded to 3 places, and the post's timestamp string."""
-    posts = with_lexicon_score(accepted_posts(lines), lexicon, "full_text", lexicon_size)
+    posts = with_lexicon_score(accepted_posts(lines), lexicon, "full_text")
     posts = predict(posts, model, text="full_text")
     return posts.select(
         "line_id", "arrived_at",
@@ -89,15 +88,15 @@ def land_lines(lines: DataFrame, landing: str, checkpoint: str, trigger: dict |
 
 
 def scored_log(lines: DataFrame, lexicon: DataFrame, model: PipelineModel, log: str, checkpoint: str,
-               trigger: dict | None = SCORE_EVERY, lexicon_size: int | None = None) -> StreamingQuery:
+               trigger: dict | None = SCORE_EVERY) -> StreamingQuery:
     """Append scored posts to a durable log; empty micro-batches write nothing."""
-    scored = score_lines(lines, lexicon, model, lexicon_size).drop("arrived_at")
+    scored = score_lines(lines, lexicon, model).drop("arrived_at")
     return append_to_files(scored, log, checkpoint, trigger)
 
 
 def running_label_counts(lines: DataFrame, lexicon: DataFrame, table: str, checkpoint: str,
-                         trigger: dict | None = None, lexicon_size: int | None = None) -> StreamingQuery:
-    scored = with_lexicon_score(accepted_posts(lines), lexicon, "full_text", lexicon_size)
+                         trigger: dict | None = None) -> StreamingQuery:
+    scored = with_lexicon_score(accepted_posts(lines), lexicon, "full_text")
     totals = scored.groupBy(F.col("sentiment_tb").alias("sentiment")).agg(F.count(F.lit(1)).alias("n"))
     return upsert_to_table(totals, table, checkpoint, trigger)
 
@@ -110,14 +109,14 @@ def running_keyword_counts(lines: DataFrame, table: str, checkpoint: str,
 
 def arrival_timeline(lines: DataFrame, lexicon: DataFrame, table: str, checkpoint: str,
                      trigger: dict | None = None, lateness: str = DEFAULT_LATENESS,
-                     size: str = "5 seconds", lexicon_size: int | None = None) -> StreamingQuery:
+                     size: str = "5 seconds") -> StreamingQuery:
     """Posts per lexicon label in tumbling windows of arrival time.
 
     The watermark lets the state of closed windows go; lines arrive in
     order, so none is older than the watermark.
     """
     posts = accepted_posts(lines).withWatermark("arrived_at", lateness)
-    scored = with_lexicon_score(posts, lexicon, "full_text", lexicon_size)
+    scored = with_lexicon_score(posts, lexicon, "full_text")
     return upsert_to_table(sentiment_timeline(scored, "arrived_at", size), table, checkpoint, trigger)
 
 
