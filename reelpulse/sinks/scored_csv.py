@@ -23,9 +23,16 @@ def write_scored_csv(scored: DataFrame, folder: str) -> bool:
     if scored.isEmpty():
         return False
     out = scored.select(*SCORED_COLUMNS)
-    out.write.mode("overwrite").options(**_OPTIONS).option("quoteAll", "true").csv(folder)
+    out.write.mode("overwrite").options(**_OPTIONS).csv(folder)
     return True
 
 
 def read_scored_csv(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.options(**_OPTIONS).option("multiLine", "true").schema(SCORED_SCHEMA).csv(folder)
+    """Read the log back: a quoted empty field is ``''``, an unquoted one NULL."""
+    return (
+        spark.read.options(**_OPTIONS)
+        .option("multiLine", "true")
+        .option("nullValue", "\u0000\u0001")
+        .schema(SCORED_SCHEMA)
+        .csv(folder)
+    )
