@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelpulse.operators import catalog as ops
-from reelpulse.operators.cleaning import catalog_rejects as rejects_of, clean_catalog as clean_of, cleaning_counts
+from reelpulse.functions.numbers import year_as_int
+from reelpulse.operators.cleaning import clean_catalog as clean_of, cleaning_counts, rejection_reason
 from reelpulse.session import work_dir
 from reelpulse.sinks.reports import read_lines, write_tsv
-from reelpulse.tables import CATALOG_TITLES, load_table
+from reelpulse.tables import CATALOG_TITLES, load_spread
 
 DURATION_HEADER = ["Genre", "Nombre_Films", "Total_Minutes", "Moyenne_Minutes"]
 REPORT_FOLDERS = ("genre_count", "country_year", "duration_avg")
 
 
 def titles(spark: SparkSession, tables: str) -> DataFrame:
-    return load_table(spark, tables, CATALOG_TITLES)
+    return load_spread(spark, tables, CATALOG_TITLES)
 
 
 def clean(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,13 +84,22 @@ def clean_catalog(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def catalog_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    """Write clean rows and rejected rows (with their reason) to separate
-    tables, and return the rejected ones."""
+    """Clean the catalog in one pass, writing clean rows and rejected rows
+    (with their reason) to separate folders, and return the rejected ones."""
     out = work_dir(spark, "catalog-cleaning")
-    raw = titles(spark, tables)
-    clean_of(raw).write.mode("overwrite").parquet(f"{out}/clean")
-    rejects_of(raw).write.mode("overwrite").parquet(f"{out}/rejects")
-    return spark.read.parquet(f"{out}/rejects")
+    split_by_cleaning(titles(spark, tables), out)
+    return spark.read.parquet(f"{out}/outcome=rejected").select("show_id", "reason")
+
+
+def split_by_cleaning(raw: DataFrame, folder: str) -> None:
+    """Write ``folder/outcome=clean`` (clean rows, year as an integer) and
+    ``folder/outcome=rejected`` (all columns plus the failed rule)."""
+    reason = rejection_reason()
+    labelled = raw.select(
+        *raw.columns, year_as_int("release_year").alias("year"), reason.alias("reason"),
+        F.when(reason.isNull(), F.lit("clean")).otherwise(F.lit("rejected")).alias("outcome"),
+    )
+    labelled.write.mode("overwrite").partitionBy("outcome").parquet(folder)
 
 
 def catalog_cleaning_counts(spark: SparkSession, tables: str) -> DataFrame:

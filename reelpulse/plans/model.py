@@ -13,13 +13,13 @@ from reelpulse.plans.posts import lexicon, lines, posts, scored_posts
 from reelpulse.session import work_dir
 from reelpulse.sinks import scored_csv
 from reelpulse.streaming.relay import score_lines
-from reelpulse.tables import LABELLED_POSTS, STOP_WORDS, load_table
+from reelpulse.tables import LABELLED_POSTS, STOP_WORDS, load_spread, load_table
 
-_MODELS: dict[tuple[str, str], str] = {}
+_MODELS: dict[tuple[str, str], tuple[str, PipelineModel]] = {}
 
 
 def labelled(spark: SparkSession, tables: str) -> DataFrame:
-    return load_table(spark, tables, LABELLED_POSTS)
+    return load_spread(spark, tables, LABELLED_POSTS)
 
 
 def labelled_texts(spark: SparkSession, tables: str) -> DataFrame:
@@ -38,8 +38,14 @@ def sentiment_model(spark: SparkSession, tables: str) -> PipelineModel:
         model = ml.fit_sentiment_model(labelled(spark, tables), stops(spark, tables))
         path = f"{work_dir(spark, 'sentiment-model')}"
         model.write().overwrite().save(path)
-        _MODELS[key] = path
-    return PipelineModel.load(_MODELS[key])
+        _MODELS[key] = (path, model)
+    return _MODELS[key][1]
+
+
+def saved_model_path(spark: SparkSession, tables: str) -> str:
+    """Where the fitted model of ``tables`` is saved for other applications."""
+    sentiment_model(spark, tables)
+    return _MODELS[(spark.sparkContext.applicationId, tables)][0]
 
 
 def tokenize_posts(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,13 +8,13 @@ from reelpulse.functions.text import is_filled
 from reelpulse.operators import posts as ops
 from reelpulse.operators import timeline as tl
 from reelpulse.session import work_dir
-from reelpulse.streaming.relay import accepted_posts, rejected_lines
-from reelpulse.tables import FEED_LINES, FEED_POSTS, SENTIMENT_LEXICON, load_table
+from reelpulse.streaming.relay import accepted_posts, write_decoded
+from reelpulse.tables import FEED_LINES, FEED_POSTS, SENTIMENT_LEXICON, load_spread, load_table
 
 
 def posts(spark: SparkSession, tables: str) -> DataFrame:
     """Feed posts that have text; every row counts, repeats included."""
-    return ops.with_text(load_table(spark, tables, FEED_POSTS))
+    return ops.with_text(load_spread(spark, tables, FEED_POSTS))
 
 
 def lexicon(spark: SparkSession, tables: str) -> DataFrame:
@@ -57,7 +57,7 @@ def lexicon_share(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def filter_topic_posts(spark: SparkSession, tables: str) -> DataFrame:
-    feed = load_table(spark, tables, FEED_POSTS)
+    feed = load_spread(spark, tables, FEED_POSTS)
     return ops.filter_topics(feed).select("post_id", "author_id", "text", "created_at", "arrived_at")
 
 
@@ -82,13 +82,13 @@ def timeline_means(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def topic_sentiment_timeline(spark: SparkSession, tables: str) -> DataFrame:
-    topics = ops.with_text(ops.filter_topics(load_table(spark, tables, FEED_POSTS)))
+    topics = ops.with_text(ops.filter_topics(load_spread(spark, tables, FEED_POSTS)))
     scored = ops.with_lexicon_score(topics, lexicon(spark, tables))
     return tl.sentiment_timeline(scored, "created_at").select("window_start", "pos", "neg", "neu")
 
 
 def lines(spark: SparkSession, tables: str) -> DataFrame:
-    return load_table(spark, tables, FEED_LINES)
+    return load_spread(spark, tables, FEED_LINES)
 
 
 def parse_feed_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -98,13 +98,11 @@ def parse_feed_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def feed_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    """Write parsed posts and rejected lines (with their reason) apart, and
-    return the rejected lines."""
+    """Decode the lines once, writing parsed posts and rejected lines (with
+    their reason) to separate folders, and return the rejected lines."""
     out = work_dir(spark, "relay-parse")
-    raw = lines(spark, tables)
-    accepted_posts(raw).write.mode("overwrite").parquet(f"{out}/posts")
-    rejected_lines(raw).write.mode("overwrite").parquet(f"{out}/rejects")
-    return spark.read.parquet(f"{out}/rejects")
+    write_decoded(lines(spark, tables), out)
+    return spark.read.parquet(f"{out}/outcome=rejected").select("line_id", "value", "reason")
 
 
 def sliding_volume(spark: SparkSession, tables: str) -> DataFrame:

@@ -23,7 +23,10 @@ DRAIN = {"availableNow": True}
 
 
 def relay_stream(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return src.relay_lines(spark, tables, f"{FEED_LINES}.parquet", max_files_per_trigger)
+    """The relay lines table read as a stream; the table is one file, so each
+    micro-batch is spread over the cluster's cores before parsing."""
+    cores = spark.sparkContext.defaultParallelism
+    return src.relay_lines(spark, tables, f"{FEED_LINES}.parquet", max_files_per_trigger, partitions=cores)
 
 
 def _run(query) -> None:
@@ -83,7 +86,8 @@ def stream_sliding_volume(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_topic_posts(spark: SparkSession, tables: str) -> DataFrame:
     out = work_dir(spark, "topic-posts")
-    feed = src.feed_posts(spark, tables, f"{FEED_POSTS}.parquet")
+    feed = src.feed_posts(spark, tables, f"{FEED_POSTS}.parquet",
+                          partitions=spark.sparkContext.defaultParallelism)
     _run(jobs.topic_posts(feed, f"{out}/posts", f"{out}/checkpoint", DRAIN))
     return spark.read.parquet(f"{out}/posts")
 
@@ -101,7 +105,7 @@ def sentiment_stream_app(spark: SparkSession, tables: str) -> DataFrame:
     sliding volume from the landing folder, and report each sink's rows."""
     out = work_dir(spark, "sentiment-app")
     _run(jobs.land_lines(relay_stream(spark, tables), f"{out}/landed", f"{out}/ck/landed", DRAIN))
-    landed = src.relay_lines(spark, f"{out}/landed")
+    landed = src.relay_lines(spark, f"{out}/landed", partitions=spark.sparkContext.defaultParallelism)
     lex = lexicon(spark, tables)
     model = sentiment_model(spark, tables)
     queries = [
@@ -132,5 +136,6 @@ def drain_scored_log(spark: SparkSession, source: str, tables: str, log: str, ch
     """One run of the scored log over the relay files in ``source``: resume
     from ``checkpoint``, process what has landed, commit and stop. Running it
     again after a stop neither loses nor repeats log rows."""
-    lines = src.relay_lines(spark, source, None, max_files_per_trigger)
+    lines = src.relay_lines(spark, source, None, max_files_per_trigger,
+                            partitions=spark.sparkContext.defaultParallelism)
     _run(jobs.scored_log(lines, lexicon(spark, tables), sentiment_model(spark, tables), log, checkpoint, DRAIN))

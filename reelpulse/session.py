@@ -15,7 +15,8 @@ def build_session(app_name: str = "reelpulse", master: str | None = None, **conf
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions
     at run time; the session time zone is UTC so that timestamps print the
-    same everywhere.
+    same everywhere; stream state lives in RocksDB so that large keyword
+    state spills to disk instead of filling executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +28,9 @@ def build_session(app_name: str = "reelpulse", master: str | None = None, **conf
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # lower() through the JDK instead of ICU: same results for the text
+        # handled here, without ICU's slow first use in every executor
+        "spark.sql.icu.caseMappings.enabled": "false",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }

@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 def batch_writer(table: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     return write

@@ -14,25 +14,32 @@ from reelpulse.tables import FEED_LINES_SCHEMA, FEED_POSTS_SCHEMA
 
 
 def _file_stream(spark: SparkSession, schema: str, directory: str, pattern: str | None,
-                 max_files_per_trigger: int | None) -> DataFrame:
+                 max_files_per_trigger: int | None, partitions: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(directory)
+    stream = reader.parquet(directory)
+    return stream.repartition(int(partitions)) if partitions else stream
 
 
 def relay_lines(spark: SparkSession, directory: str, pattern: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of ``(line_id, arrived_at, value)`` rows from Parquet files."""
-    return _file_stream(spark, FEED_LINES_SCHEMA, directory, pattern, max_files_per_trigger)
+                max_files_per_trigger: int | None = None, partitions: int | None = None) -> DataFrame:
+    """Stream of ``(line_id, arrived_at, value)`` rows from Parquet files.
+
+    ``partitions`` spreads each micro-batch over that many tasks before any
+    parsing; use it when lines land in few large files, since a file is read
+    by one task.
+    """
+    return _file_stream(spark, FEED_LINES_SCHEMA, directory, pattern, max_files_per_trigger, partitions)
 
 
 def feed_posts(spark: SparkSession, directory: str, pattern: str | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of feed posts from Parquet files."""
-    return _file_stream(spark, FEED_POSTS_SCHEMA, directory, pattern, max_files_per_trigger)
+               max_files_per_trigger: int | None = None, partitions: int | None = None) -> DataFrame:
+    """Stream of feed posts from Parquet files (``partitions`` as for
+    ``relay_lines``)."""
+    return _file_stream(spark, FEED_POSTS_SCHEMA, directory, pattern, max_files_per_trigger, partitions)
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelpulse.functions.relay import decode_line
+from reelpulse.functions.relay import decode_lines
 from reelpulse.functions.sentiment import polarity_rounded
 from reelpulse.functions.text import is_filled, preview
 from reelpulse.operators.model import predict
@@ -36,17 +36,26 @@ DEFAULT_LATENESS = "10 minutes"
 def accepted_posts(lines: DataFrame) -> DataFrame:
     """Relay lines decoded into ``(line_id, arrived_at, id, full_text,
     timestamp, ts)``; lines that do not yield a post are skipped."""
-    decoded = lines.select("line_id", "arrived_at", decode_line("value").alias("d"))
-    return decoded.where(F.col("d.reason").isNull()).select(
-        "line_id", "arrived_at", F.col("d.id").alias("id"), F.col("d.text").alias("full_text"),
-        F.col("d.timestamp").alias("timestamp"), F.col("d.ts").alias("ts"),
+    decoded = decode_lines(lines.select("line_id", "arrived_at", "value"))
+    return decoded.where(F.col("reason").isNull()).select(
+        "line_id", "arrived_at", "id", F.col("text").alias("full_text"), "timestamp", "ts",
     )
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """``(line_id, value, reason)`` of the lines that do not yield a post."""
-    decoded = lines.select("line_id", "value", decode_line("value").alias("d"))
-    return decoded.where(F.col("d.reason").isNotNull()).select("line_id", "value", F.col("d.reason").alias("reason"))
+    decoded = decode_lines(lines.select("line_id", "value"))
+    return decoded.where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
+
+
+def write_decoded(lines: DataFrame, folder: str) -> None:
+    """Decode lines in one pass into ``folder/outcome=post`` (posts) and
+    ``folder/outcome=rejected`` (lines with their reason)."""
+    decoded = decode_lines(lines.select("line_id", "arrived_at", "value")).select(
+        "line_id", "arrived_at", "value", "reason", "id", F.col("text").alias("full_text"), "timestamp", "ts",
+        F.when(F.col("reason").isNull(), F.lit("post")).otherwise(F.lit("rejected")).alias("outcome"),
+    )
+    decoded.write.mode("overwrite").partitionBy("outcome").parquet(folder)
 
 
 def score_lines(lines: DataFrame, lexicon: DataFrame, model: PipelineModel) -> DataFrame:

@@ -30,3 +30,24 @@ def table_path(base_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``name`` stored under ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over the cluster's cores when it arrives in fewer
+    partitions than there are cores (a few small files), so that per-row
+    work such as parsing and scoring runs in parallel.
+
+    Inputs already split at least that finely (every large table) are
+    returned unchanged, without a shuffle; streams are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def load_spread(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """``load_table`` followed by ``spread``."""
+    return spread(load_table(spark, base_dir, name))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from reelpulse.functions.relay import decode_line
+from reelpulse.functions.relay import decode_lines
 from reelpulse.functions.sentiment import polarity_rounded
 from reelpulse.functions.text import preview
 from reelpulse.operators import posts as ops
@@ -110,19 +110,19 @@ def test_preview(spark):
 ])
 def test_line_reasons(spark, line, reason):
     df = spark.createDataFrame([(line,)], "value string")
-    assert df.select(decode_line("value").alias("d")).first().d.reason == reason
+    assert decode_lines(df).first().reason == reason
 
 
 def test_line_fields(spark):
     lines = ['{"timestamp": "2026-03-14T10:15:22.123456", "text": "caf\\u00e9 \\ud83d\\ude00", "id": "9"}',
              '{"text":"hello","id":7,"timestamp":5}', ' {"text":"x","timestamp":"garbage"} ']
     df = spark.createDataFrame([(v,) for v in lines], "value string")
-    got = df.select(decode_line("value").alias("d")).collect()
-    first = got[0].d
+    got = decode_lines(df.withColumn("n", F.monotonically_increasing_id())).orderBy("n").collect()
+    first = got[0]
     assert (first.id, first.text, first.timestamp) == ("9", "café 😀", "2026-03-14T10:15:22.123456")
     assert first.ts.isoformat() == "2026-03-14T10:15:22.123456"
-    assert (got[1].d.id, got[1].d.timestamp, got[1].d.ts) == (None, "", None)
-    assert (got[2].d.reason, got[2].d.timestamp, got[2].d.ts) == (None, "garbage", None)
+    assert (got[1].id, got[1].timestamp, got[1].ts) == (None, "", None)
+    assert (got[2].reason, got[2].timestamp, got[2].ts) == (None, "garbage", None)
 
 
 def test_label_counts_order(spark):
