@@ -15,19 +15,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from reelpulse.functions.numbers import digits_only, int_div, mean_half_up, minutes_loose, minutes_strict
-from reelpulse.functions.text import is_filled, split_list_raw, ustrip
+from reelpulse.functions.text import split_list_raw, ustrip
+from reelpulse.operators.cleaning import filter_type, require_digits, require_nonblank
 
 
-def _explode_trimmed(df: DataFrame, column: str, out: str) -> DataFrame:
-    """One row per stripped, non-empty comma-separated element of ``column``."""
+def explode_list_trimmed(df: DataFrame, column: str, out: str) -> DataFrame:
+    """One row per stripped, non-empty comma-separated element of ``column``;
+    repeats are kept."""
     exploded = df.withColumn(out, F.explode(F.split(F.col(column), ",")))
     return exploded.withColumn(out, ustrip(out)).where(F.col(out) != "")
 
 
-def _explode_raw(df: DataFrame, column: str, out: str) -> DataFrame:
+def explode_list_raw(df: DataFrame, column: str, out: str) -> DataFrame:
+    """One row per element of ``column`` split at a comma plus the white space
+    after it; padding, repeats and empty elements are kept."""
     return df.withColumn(out, F.explode(split_list_raw(column)))
 
 
+def with_minutes_strict(df: DataFrame, column: str = "duration", out: str = "minutes") -> DataFrame:
+    """Add ``out``: minutes of a ``N min`` duration, else NULL."""
+    return df.withColumn(out, minutes_strict(column))
+
+
+def with_minutes_loose(df: DataFrame, column: str = "duration", out: str = "duration_min") -> DataFrame:
+    """Add ``out``: the first number in the duration, whatever its unit."""
+    return df.withColumn(out, minutes_loose(column))
+
+
 def top_k(df: DataFrame, measure: str, keys: list[str], k: int) -> DataFrame:
     """Largest ``k`` rows by ``measure`` (NULLs last), ties by ``keys``."""
     return df.orderBy(F.col(measure).desc_nulls_last(), *[F.col(c).asc() for c in keys]).limit(k)
@@ -37,11 +51,11 @@ def top_k(df: DataFrame, measure: str, keys: list[str], k: int) -> DataFrame:
 
 def genre_type_counts(titles: DataFrame) -> DataFrame:
     """Genre entries per (genre, stripped type) over rows with genres and a year."""
-    used = titles.where(is_filled("listed_in") & is_filled("release_year")).select(
+    used = require_nonblank(titles, ["listed_in", "release_year"]).select(
         "listed_in", F.coalesce(ustrip("type"), F.lit("")).alias("type")
     )
     return (
-        _explode_trimmed(used, "listed_in", "genre")
+        explode_list_trimmed(used, "listed_in", "genre")
         .groupBy("genre", "type")
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.desc("n"), "genre", "type")
@@ -51,11 +65,11 @@ def genre_type_counts(titles: DataFrame) -> DataFrame:
 def country_year_counts(titles: DataFrame) -> DataFrame:
     """Titles per (country element, year text) over rows with a country and
     an all-digit year; no range check."""
-    used = titles.where(is_filled("country") & digits_only("release_year")).select(
+    used = require_digits(require_nonblank(titles, ["country"]), "release_year").select(
         "country", ustrip("release_year").alias("release_year")
     )
     return (
-        _explode_trimmed(used, "country", "country")
+        explode_list_trimmed(used, "country", "country")
         .groupBy("country", "release_year")
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy("country", "release_year")
@@ -64,11 +78,11 @@ def country_year_counts(titles: DataFrame) -> DataFrame:
 
 def genre_duration_totals(titles: DataFrame) -> DataFrame:
     """Movies, total and mean minutes per genre; movies need ``N min``."""
-    movies = titles.select(
-        "listed_in", ustrip("type").alias("type"), minutes_strict("duration").alias("minutes")
-    ).where((F.col("type") == "Movie") & F.col("minutes").isNotNull() & is_filled("listed_in"))
+    movies = with_minutes_strict(
+        require_nonblank(filter_type(titles, "Movie", strip=True), ["listed_in"]).select("listed_in", "duration")
+    ).where(F.col("minutes").isNotNull())
     return (
-        _explode_trimmed(movies, "listed_in", "genre")
+        explode_list_trimmed(movies, "listed_in", "genre")
         .groupBy("genre")
         .agg(F.count(F.lit(1)).alias("n_films"), F.sum("minutes").alias("total_minutes"))
         .withColumn("avg_minutes", mean_half_up("total_minutes", "n_films", 2))
@@ -103,8 +117,8 @@ def catalog_summary(titles: DataFrame) -> DataFrame:
     """
     year = F.when(digits_only("release_year"), ustrip("release_year").try_cast("int"))
     kind = ustrip("type")
-    countries = _explode_trimmed(titles.select("country"), "country", "e").agg(F.count_distinct("e"))
-    genres = _explode_trimmed(titles.select("listed_in"), "listed_in", "e").agg(F.count_distinct("e"))
+    countries = explode_list_trimmed(titles.select("country"), "country", "e").agg(F.count_distinct("e"))
+    genres = explode_list_trimmed(titles.select("listed_in"), "listed_in", "e").agg(F.count_distinct("e"))
     return titles.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(kind == "Movie").alias("n_movies"),
@@ -129,8 +143,8 @@ def approx_catalog_distinct(titles: DataFrame, lg_k: int = 14) -> DataFrame:
     def estimate(df: DataFrame, column: str) -> DataFrame:
         return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)))
 
-    countries = _explode_trimmed(titles.select("country"), "country", "e")
-    genres = _explode_trimmed(titles.select("listed_in"), "listed_in", "e")
+    countries = explode_list_trimmed(titles.select("country"), "country", "e")
+    genres = explode_list_trimmed(titles.select("listed_in"), "listed_in", "e")
     return estimate(titles.select("country"), "country").toDF("n_country_lists").select(
         "n_country_lists",
         estimate(countries, "e").scalar().alias("n_countries"),
@@ -155,14 +169,14 @@ def share_of_total(counts: DataFrame, measure: str = "n", out: str = "pct") -> D
 
 
 def top_genres(clean: DataFrame, k: int = 15) -> DataFrame:
-    counts = _explode_raw(clean.select("listed_in"), "listed_in", "genre").groupBy("genre").agg(
+    counts = explode_list_raw(clean.select("listed_in"), "listed_in", "genre").groupBy("genre").agg(
         F.count(F.lit(1)).alias("n")
     )
     return top_k(counts, "n", ["genre"], k)
 
 
 def top_countries(clean: DataFrame, k: int = 10) -> DataFrame:
-    counts = _explode_raw(clean.select("country"), "country", "country").groupBy("country").agg(
+    counts = explode_list_raw(clean.select("country"), "country", "country").groupBy("country").agg(
         F.count(F.lit(1)).alias("n")
     )
     return top_k(counts, "n", ["country"], k)
@@ -182,11 +196,9 @@ def longest_genres(clean: DataFrame, min_films: int = 20, k: int = 12) -> DataFr
     The mean skips titles without a number in their duration; the film count
     and the threshold include them.
     """
-    movies = clean.where(F.col("type") == "Movie").select(
-        "listed_in", minutes_loose("duration").alias("minutes")
-    )
+    movies = with_minutes_loose(filter_type(clean, "Movie").select("listed_in", "duration"), out="minutes")
     per_genre = (
-        _explode_raw(movies, "listed_in", "genre")
+        explode_list_raw(movies, "listed_in", "genre")
         .groupBy("genre")
         .agg(F.avg("minutes").alias("avg_duration"), F.count(F.lit(1)).alias("n_films"))
         .where(F.col("n_films") >= min_films)
@@ -224,7 +236,7 @@ def genre_path_reconciliation(titles: DataFrame, clean: DataFrame) -> DataFrame:
         genre_type_counts(titles).groupBy("genre").agg(F.sum("n").alias("n_report"))
     )
     batch = (
-        _explode_raw(clean.select("listed_in"), "listed_in", "genre")
+        explode_list_raw(clean.select("listed_in"), "listed_in", "genre")
         .groupBy("genre").agg(F.count(F.lit(1)).alias("n_batch"))
     )
     return report.join(batch, "genre", "full_outer").select(

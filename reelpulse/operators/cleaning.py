@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from reelpulse.functions.numbers import year_as_int
+from reelpulse.functions.numbers import digits_only, year_as_int
+from reelpulse.functions.text import is_filled, ustrip
 
 REQUIRED_FIELDS = ["type", "listed_in", "release_year", "country"]
 YEAR_FIRST, YEAR_LAST = 1950, 2023
@@ -32,11 +33,41 @@ def is_clean(year_first: int = YEAR_FIRST, year_last: int = YEAR_LAST) -> Column
     return rejection_reason(year_first, year_last).isNull()
 
 
+def drop_incomplete(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Drop rows where any of ``columns`` is NULL; empty strings are kept."""
+    return df.dropna(subset=columns or REQUIRED_FIELDS)
+
+
+def filter_year_range(df: DataFrame, year_first: int = YEAR_FIRST, year_last: int = YEAR_LAST,
+                      column: str = "release_year") -> DataFrame:
+    """Read the year as an integer (``" 2019"`` and ``"2019.0"`` give 2019)
+    and keep the inclusive range; a year that does not read is dropped."""
+    year = year_as_int(column)
+    return df.where(year.between(year_first, year_last)).withColumn(column, year)
+
+
+def require_nonblank(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Keep rows whose ``columns`` all hold something besides white space."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & is_filled(c)
+    return df.where(cond)
+
+
+def require_digits(df: DataFrame, column: str) -> DataFrame:
+    """Keep rows whose stripped ``column`` is made only of ASCII digits."""
+    return df.where(digits_only(column))
+
+
+def filter_type(df: DataFrame, value: str = "Movie", strip: bool = False, column: str = "type") -> DataFrame:
+    """Exact, case-sensitive type match; ``strip`` compares the stripped value."""
+    c = ustrip(column) if strip else F.col(column)
+    return df.where(c == F.lit(value))
+
+
 def clean_catalog(titles: DataFrame, year_first: int = YEAR_FIRST, year_last: int = YEAR_LAST) -> DataFrame:
     """Clean titles with ``release_year`` as an integer; other columns as stored."""
-    return titles.where(is_clean(year_first, year_last)).withColumn(
-        "release_year", year_as_int("release_year")
-    )
+    return filter_year_range(drop_incomplete(titles, REQUIRED_FIELDS), year_first, year_last)
 
 
 def catalog_rejects(titles: DataFrame, year_first: int = YEAR_FIRST, year_last: int = YEAR_LAST) -> DataFrame:

@@ -13,7 +13,8 @@ from reelpulse.functions.sentiment import (
     LABEL_NEGATIVE, LABEL_NEUTRAL, LABEL_POSITIVE, LexiconTooLarge, _weight, lexicon_lookup, lexicon_tokens, polarity_of,
     sentiment_label, with_score_sums,
 )
-from reelpulse.functions.text import WHITESPACE_CLASS, keyword_piece_ok, keyword_pieces, mentions_any
+from reelpulse.functions.relay import decode_lines
+from reelpulse.functions.text import WHITESPACE_CLASS, is_filled, keyword_piece_ok, keyword_pieces, mentions_any
 
 TOPIC_KEYWORDS = ["python", "bigdata", "machinelearning", "AI"]
 
@@ -22,6 +23,25 @@ TOPIC_KEYWORDS = ["python", "bigdata", "machinelearning", "AI"]
 MAX_MAP_LEXICON = 1000
 
 
+def drop_blank_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Drop empty lines and lines of white space only."""
+    return lines.where(is_filled(value))
+
+
+def parse_posts(lines: DataFrame) -> DataFrame:
+    """Relay lines ``(line_id, arrived_at, value)`` decoded into posts
+    ``(line_id, arrived_at, id, text, timestamp, ts)``; blank lines, invalid
+    JSON and records without usable text are skipped."""
+    decoded = decode_lines(lines.select("line_id", "arrived_at", "value"))
+    return decoded.where(F.col("reason").isNull()).select("line_id", "arrived_at", "id", "text", "timestamp", "ts")
+
+
+def line_rejects(lines: DataFrame) -> DataFrame:
+    """``(line_id, value, reason)`` of the lines that do not yield a post."""
+    decoded = decode_lines(lines.select("line_id", "value"))
+    return decoded.where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
+
+
 def with_text(posts: DataFrame, text: str = "text") -> DataFrame:
     """Posts that have text: not NULL and not ``''`` (blank text counts)."""
     return posts.where(F.col(text).isNotNull() & (F.col(text) != ""))

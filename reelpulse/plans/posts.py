@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelpulse.functions.text import is_filled
 from reelpulse.operators import posts as ops
 from reelpulse.operators import timeline as tl
 from reelpulse.session import work_dir
@@ -106,4 +105,4 @@ def feed_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sliding_volume(spark: SparkSession, tables: str) -> DataFrame:
-    return tl.sliding_counts(lines(spark, tables).where(is_filled("value")), "arrived_at")
+    return tl.sliding_counts(ops.drop_blank_lines(lines(spark, tables)), "arrived_at")

@@ -42,6 +42,20 @@ def feed_posts(spark: SparkSession, directory: str, pattern: str | None = None,
     return _file_stream(spark, FEED_POSTS_SCHEMA, directory, pattern, max_files_per_trigger, partitions)
 
 
+def text_lines(spark: SparkSession, directory: str, pattern: str | None = None,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """``(arrived_at, value)`` lines of text files landing in ``directory``,
+    stamped with the time their micro-batch reads them."""
+    from pyspark.sql import functions as F
+
+    reader = spark.readStream.format("text")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.load(directory).select(F.current_timestamp().alias("arrived_at"), "value")
+
+
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """``(arrived_at, value)`` lines from a TCP relay, stamped on arrival.
 

@@ -22,9 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse.functions.relay import decode_lines
 from reelpulse.functions.sentiment import polarity_rounded
-from reelpulse.functions.text import is_filled, preview
+from reelpulse.functions.text import preview
 from reelpulse.operators.model import predict
-from reelpulse.operators.posts import filter_topics, keyword_words, with_lexicon_score
+from reelpulse.operators.posts import (
+    drop_blank_lines, filter_topics, keyword_words, parse_posts, with_lexicon_score,
+)
 from reelpulse.operators.timeline import sentiment_timeline, sliding_counts
 from reelpulse.sinks.upsert import batch_writer
 
@@ -36,16 +38,7 @@ DEFAULT_LATENESS = "10 minutes"
 def accepted_posts(lines: DataFrame) -> DataFrame:
     """Relay lines decoded into ``(line_id, arrived_at, id, full_text,
     timestamp, ts)``; lines that do not yield a post are skipped."""
-    decoded = decode_lines(lines.select("line_id", "arrived_at", "value"))
-    return decoded.where(F.col("reason").isNull()).select(
-        "line_id", "arrived_at", "id", F.col("text").alias("full_text"), "timestamp", "ts",
-    )
-
-
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """``(line_id, value, reason)`` of the lines that do not yield a post."""
-    decoded = decode_lines(lines.select("line_id", "value"))
-    return decoded.where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
+    return parse_posts(lines).withColumnRenamed("text", "full_text")
 
 
 def write_decoded(lines: DataFrame, folder: str) -> None:
@@ -133,7 +126,7 @@ def sliding_volume(lines: DataFrame, table: str, checkpoint: str, trigger: dict
                    lateness: str = DEFAULT_LATENESS, size: str = "30 seconds",
                    slide: str = "10 seconds") -> StreamingQuery:
     """Non-blank lines per sliding window of arrival time, malformed ones included."""
-    counted = lines.where(is_filled("value")).withWatermark("arrived_at", lateness)
+    counted = drop_blank_lines(lines).withWatermark("arrived_at", lateness)
     return upsert_to_table(sliding_counts(counted, "arrived_at", size, slide), table, checkpoint, trigger)
 
 
@@ -151,6 +144,15 @@ def model_labels(lines: DataFrame, model: PipelineModel, sink: str, checkpoint:
     return append_to_files(labelled, sink, checkpoint, trigger)
 
 
+def recent_from_table(spark, table: str, n: int = 50) -> DataFrame:
+    """The latest ``n`` windows of an arrival-timeline upsert table, oldest
+    first, as kept for the live chart."""
+    from reelpulse.operators.timeline import recent_windows
+    from reelpulse.sinks.upsert import latest
+
+    return recent_windows(latest(spark, table, ["window_start"]), n)
+
+
 def wait_all(queries: list[StreamingQuery]) -> None:
     """Wait for queries started with ``availableNow`` to drain their input."""
     for q in queries:

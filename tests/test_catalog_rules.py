@@ -121,3 +121,24 @@ def test_duration_bands(spark):
                                    "genre string, n_films bigint, total_minutes bigint, avg_minutes double")
     got = {r.genre: r.band for r in ops.with_duration_band(totals).collect()}
     assert got == {"a": "long", "b": "medium", "c": "short"}
+
+
+def test_named_cleaning_steps(spark):
+    from reelpulse.operators.cleaning import (
+        drop_incomplete, filter_type, filter_year_range, require_digits, require_nonblank,
+    )
+
+    df = titles(spark, {}, {"country": None}, {"release_year": " 1960 "}, {"release_year": "19x"},
+                {"type": " Movie"}, {"listed_in": "\t"})
+    assert drop_incomplete(df, ["country"]).count() == 5
+    assert sorted(r.release_year for r in filter_year_range(df, 1950, 1999).collect()) == [1960]
+    assert require_digits(df, "release_year").count() == 5
+    assert require_nonblank(df, ["listed_in", "country"]).count() == 4
+    assert filter_type(df, "Movie").count() == 5
+    assert filter_type(df, "Movie", strip=True).count() == 6
+    with_minutes = ops.with_minutes_loose(ops.with_minutes_strict(titles(spark, {"duration": "2 Seasons"})))
+    assert (with_minutes.first().minutes, with_minutes.first().duration_min) == (None, 2)
+    exploded = ops.explode_list_trimmed(titles(spark, {"listed_in": " A,, B ,"}), "listed_in", "g")
+    assert [r.g for r in exploded.collect()] == ["A", "B"]
+    raw = ops.explode_list_raw(titles(spark, {"listed_in": " A,, B ,"}), "listed_in", "g")
+    assert [r.g for r in raw.collect()] == [" A", "", "B ", ""]

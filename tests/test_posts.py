@@ -129,3 +129,19 @@ def test_label_counts_order(spark):
     df = spark.createDataFrame([("Neutre",), ("Positif",), ("Positif",), ("Négatif",)], "sentiment_tb string")
     assert [(r.sentiment, r.n) for r in ops.label_counts(df, "sentiment_tb").collect()] == [
         ("Positif", 2), ("Neutre", 1), ("Négatif", 1)]
+
+
+def test_encoded_posts_decode_back(spark):
+    from reelpulse.functions.relay import encode_post
+
+    rows = [("1", 'say "hi"\n\tnow 😀', "2026-03-14T10:15:22.123456"), ("2", " ", "")]
+    df = spark.createDataFrame(rows, "id string, text string, ts string")
+    lines = df.select(F.lit(1).cast("bigint").alias("line_id"), F.current_timestamp().alias("arrived_at"),
+                      encode_post("id", "text", "ts").alias("value"))
+    got = sorted((r.id, r.text, r.timestamp) for r in ops.parse_posts(lines).collect())
+    assert got == sorted(rows)
+
+
+def test_blank_lines_dropped(spark):
+    df = spark.createDataFrame([("",), ("  \t",), ("　",), ("{bad",)], "value string")
+    assert [r.value for r in ops.drop_blank_lines(df).collect()] == ["{bad"]
