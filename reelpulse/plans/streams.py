@@ -14,6 +14,7 @@ from reelpulse.operators.posts import top_keywords as top_of
 from reelpulse.plans.model import sentiment_model
 from reelpulse.plans.posts import lexicon
 from reelpulse.session import work_dir
+from reelpulse.sinks.scored_csv import read_scored_csv, write_scored_csv
 from reelpulse.sinks.upsert import latest
 from reelpulse.sources import relay as src
 from reelpulse.streaming import relay as jobs
@@ -116,12 +117,14 @@ def sentiment_stream_app(spark: SparkSession, tables: str) -> DataFrame:
         jobs.sliding_volume(landed, f"{out}/volume", f"{out}/ck/volume", DRAIN),
     ]
     jobs.wait_all(queries)
+    save_results(spark, f"{out}/log", f"{out}/results")
     sinks = {
         "scored_log": spark.read.parquet(f"{out}/log"),
         "label_totals": latest(spark, f"{out}/labels", ["sentiment"]),
         "keyword_totals": latest(spark, f"{out}/keywords", ["word"]),
         "timeline": latest(spark, f"{out}/timeline", ["window_start"]),
         "sliding_volume": latest(spark, f"{out}/volume", ["window_start"]),
+        "saved_results": read_scored_csv(spark, f"{out}/results"),
     }
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("sink"), "rows")
              for name, df in sinks.items()]
@@ -131,6 +134,16 @@ def sentiment_stream_app(spark: SparkSession, tables: str) -> DataFrame:
     return result
 
 
+def save_results(spark: SparkSession, log: str, folder: str) -> bool:
+    """Save the scored log as CSV with a header, as done when the live job
+    stops; writes nothing when the log is empty."""
+    try:
+        rows = spark.read.parquet(log)
+    except Exception:  # no micro-batch has written to the log yet
+        return False
+    return write_scored_csv(rows, folder)
+
+
 def drain_scored_log(spark: SparkSession, source: str, tables: str, log: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> None:
     """One run of the scored log over the relay files in ``source``: resume

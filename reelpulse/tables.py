@@ -42,10 +42,12 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the input as it is
         return df
-    return df.repartition(cores)
+    return df if partitions >= cores else df.repartition(cores)
 
 
 def load_spread(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
