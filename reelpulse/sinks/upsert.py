@@ -29,3 +29,12 @@ def latest(spark: SparkSession, table: str, keys: list[str], schema: str | None
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, table: str, keys: list[str], target: str) -> DataFrame:
+    """Write the newest row per key of ``table`` to ``target`` as a single
+    batch folder (``batch_id=0``), giving a compact table that readers and a
+    restarted stream (writing to ``target`` with later batch ids) can use."""
+    newest = latest(spark, table, keys)
+    newest.write.mode("overwrite").parquet(f"{target}/batch_id=0")
+    return latest(spark, target, keys)

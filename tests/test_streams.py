@@ -107,3 +107,17 @@ def test_running_totals_cross_days(spark):
     assert [r.cum_neu for r in got] == [3, 6, 9, 12, 15]
     share = tl.cumulative_share(tl.cumulative_counts(df.drop("time"))).first()
     assert share.pct_pos + share.pct_neg + share.pct_neu == pytest.approx(100.0)
+
+
+def test_upsert_table_keeps_newest_row_and_compacts(spark, tmp_path):
+    from reelpulse.sinks.upsert import batch_writer, compact
+
+    table = str(tmp_path / "totals")
+    write = batch_writer(table)
+    write(spark.createDataFrame([("a", 1), ("b", 1)], "word string, n bigint"), 0)
+    write(spark.createDataFrame([("a", 3)], "word string, n bigint"), 1)
+    write(spark.createDataFrame([("a", 3)], "word string, n bigint"), 1)  # a replayed batch
+    got = sorted((r.word, r.n) for r in latest(spark, table, ["word"]).collect())
+    assert got == [("a", 3), ("b", 1)]
+    compacted = compact(spark, table, ["word"], str(tmp_path / "compact"))
+    assert sorted((r.word, r.n) for r in compacted.collect()) == got
