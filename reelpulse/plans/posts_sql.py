@@ -120,3 +120,15 @@ REMOVE_STOP_WORDS_SQL = f"""
 WITH sw AS (SELECT list(lower(word)) AS stops FROM stop_words)
 SELECT text_id, list_filter({_tokens('text')}, lambda t: NOT list_contains(stops, lower(t))) AS filtered
 FROM labelled_posts, sw WHERE text IS NOT NULL"""
+
+# The scored log without the model's label: preview, lexicon label, polarity
+# rounded to 3 places (halves away from zero) and the creation time.
+SCORED_POSTS_WITHOUT_MODEL_SQL = f"""
+{_SCORED_POSTS}
+SELECT post_id, arrived_at,
+       CASE WHEN length(text) > 80 THEN substring(text, 1, 80) || '...' ELSE text END AS text,
+       sentiment_tb,
+       CASE WHEN h = 0 THEN 0.0
+            ELSE sign(s) * least((2000 * abs(s) + 10000 * h) // (20000 * h), 1000) / 1000.0 END AS polarity,
+       created_at AS "timestamp"
+FROM scored"""
