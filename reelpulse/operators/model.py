@@ -56,35 +56,40 @@ def remove_stop_words(texts: DataFrame, stops: list[str], text: str = "text") ->
     return stop_word_remover(stops).transform(tokenize(texts, text))
 
 
-def vector_entries(vector: str, index: str, value: str) -> list[Column]:
-    """Columns of a generator giving one row per non-zero vector entry."""
-    return [F.posexplode(vector_to_array(F.col(vector))).alias(index, value)]
-
-
-def _entries(df: DataFrame, keep: list[str], vector: str, index: str, value: str) -> DataFrame:
-    return df.select(*keep, *vector_entries(vector, index, value)).where(F.col(value) != 0)
+def term_buckets(terms: DataFrame, term: str = "term", num_features: int = NUM_FEATURES) -> DataFrame:
+    """``(term, bucket)`` for the distinct terms: the model's hashing stage
+    applied to one-term documents, so buckets are exactly the model's."""
+    one = terms.select(term).distinct().select(term, F.array(F.col(term)).alias("_one"))
+    hashed = HashingTF(inputCol="_one", outputCol="_v", numFeatures=num_features).transform(one)
+    bucket = F.array_position(vector_to_array(F.col("_v")), 1.0) - 1
+    return hashed.select(term, bucket.cast("int").alias("bucket"))
 
 
 def hashed_term_counts(texts: DataFrame, stops: list[str], key: str = "text_id", text: str = "text",
                        num_features: int = NUM_FEATURES) -> DataFrame:
-    """``(key, bucket, tf)`` for every bucket holding at least one term."""
-    tf = hashing(num_features).transform(remove_stop_words(texts, stops, text))
-    return _entries(tf, [key], "raw_features", "bucket", "tf")
+    """``(key, bucket, tf)`` for every bucket holding at least one term.
+
+    Terms are hashed once per distinct term and joined back, instead of
+    expanding every text's vector to all buckets; the term table is small
+    enough to be broadcast in practice, and adaptive execution splits a
+    skewed join when it is not.
+    """
+    terms = remove_stop_words(texts, stops, text).select(key, F.explode("filtered").alias("term"))
+    counted = terms.join(term_buckets(terms, "term", num_features), "term")
+    return counted.groupBy(key, "bucket").agg(F.count(F.lit(1)).cast("double").alias("tf"))
 
 
 def tfidf_entries(texts: DataFrame, stops: list[str], key: str = "text_id", text: str = "text",
                   num_features: int = NUM_FEATURES) -> DataFrame:
-    """``(key, bucket, weight)``: IDF-weighted counts of every non-empty bucket.
-
-    Buckets come from the term counts and weights from the fitted vectors,
-    so a bucket whose weight is 0 (present in every text) still appears.
-    """
-    model = Pipeline(stages=feature_stages(stops, text, num_features)).fit(texts)
-    vectors = model.transform(texts).select(
-        key, vector_to_array("raw_features").alias("tf"), vector_to_array("features").alias("w")
-    )
-    entries = vectors.select(key, "w", F.posexplode("tf").alias("bucket", "tf")).where(F.col("tf") > 0)
-    return entries.select(key, "bucket", F.element_at("w", F.col("bucket") + 1).alias("weight"))
+    """``(key, bucket, weight)``: term counts weighted by
+    ``ln((N + 1) / (df + 1))``, the model's IDF stage, where ``N`` counts the
+    texts and ``df`` the texts with the bucket; a bucket present in every
+    text weighs 0."""
+    counts = hashed_term_counts(texts, stops, key, text, num_features)
+    n_texts = texts.agg(F.count(F.lit(1)).cast("double")).scalar()
+    doc_freq = counts.groupBy("bucket").agg(F.count(F.lit(1)).cast("double").alias("df"))
+    idf = F.log((n_texts + F.lit(1.0)) / (F.col("df") + F.lit(1.0)))
+    return counts.join(doc_freq, "bucket").select(key, "bucket", (F.col("tf") * idf).alias("weight"))
 
 
 def fit_sentiment_model(labelled: DataFrame, stops: list[str], text: str = "text", label: str = "label",

@@ -88,3 +88,19 @@ def test_training_predictions_beat_majority(spark, sf001):
     stats = fitted.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
     top = fitted.groupBy("label").count().orderBy(F.desc("count")).first()["count"] / fitted.count()
     assert stats.acc > top
+
+
+def test_weights_equal_the_model_idf_stage(spark, sf0001):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.functions import vector_to_array
+
+    texts = plans.labelled_texts(spark, sf0001)
+    stops = plans.stops(spark, sf0001)
+    fitted = Pipeline(stages=ml.feature_stages(stops)).fit(texts)
+    dense = {r.text_id: r.w for r in fitted.transform(texts).select("text_id", vector_to_array("features").alias("w")).collect()}
+    entries = ml.tfidf_entries(texts, stops).collect()
+    assert entries
+    for r in entries:
+        assert r.weight == dense[r.text_id][r.bucket]
+    nonzero = sum(1 for w in dense.values() for x in w if x != 0)
+    assert nonzero == sum(1 for r in entries if r.weight != 0)
