@@ -9,8 +9,8 @@ accuracy instead.
 from __future__ import annotations
 
 from reelpulse.plans.sql_parts import (
-    ASCII_WS_CLASS, DECODED_CTE, POSTS_CTE, SLIDING_SELECT, TOPIC_CONDITION, keywords, scored_ctes, strip,
-    timeline_select, window_start,
+    ASCII_WS_CLASS, DECODED_CTE, POSTS_CTE, SLIDING_SELECT, TOPIC_CONDITION, keywords, scored_ctes,
+    timeline_select,
 )
 
 _SCORED_POSTS = f"WITH {POSTS_CTE},\n{scored_ctes('posts')}"

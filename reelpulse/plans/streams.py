@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelpulse.operators.posts import top_keywords as top_of
 from reelpulse.plans.model import sentiment_model
 from reelpulse.plans.posts import lexicon
 from reelpulse.session import work_dir

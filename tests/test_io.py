@@ -5,8 +5,6 @@ from __future__ import annotations
 import glob
 import os
 
-from pyspark.sql import functions as F
-
 from reelpulse.plans.catalog import publish_reports
 from reelpulse.sinks.reports import read_lines, write_tsv
 from reelpulse.sinks.scored_csv import read_scored_csv, write_scored_csv

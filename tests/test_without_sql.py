@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import struct
 
-from pyspark.sql import functions as F
-
 from reelpulse.operators import model as ml
 from reelpulse.plans import catalog, model, posts, posts_sql
 from tests.compare import duck, rows_of, sql_rows
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86_32, signed, written out for the check."""
+    """Plain MurmurHash3 x86_32 (signed result), written out for the check."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
     h = seed
     n = len(data) // 4
