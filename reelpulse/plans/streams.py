@@ -8,6 +8,8 @@ processing-time trigger (see ``streaming.relay``).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelpulse.plans.model import sentiment_model
@@ -17,16 +19,27 @@ from reelpulse.sinks.scored_csv import read_scored_csv, write_scored_csv
 from reelpulse.sinks.upsert import latest
 from reelpulse.sources import relay as src
 from reelpulse.streaming import relay as jobs
-from reelpulse.tables import FEED_LINES, FEED_POSTS
+from reelpulse.tables import FEED_LINES, FEED_POSTS, table_path
 
 DRAIN = {"availableNow": True}
 
 
+def table_stream_location(tables: str, name: str) -> tuple[str, str | None]:
+    """Folder and file pattern for streaming table ``name``: the table's own
+    folder when it is a folder of files, else the single file picked out of
+    ``tables`` by name."""
+    path = table_path(tables, name)
+    if os.path.isdir(path):
+        return path, None
+    return tables, os.path.basename(path)
+
+
 def relay_stream(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The relay lines table read as a stream; the table is one file, so each
-    micro-batch is spread over the cluster's cores before parsing."""
+    """The relay lines table read as a stream, each micro-batch spread over
+    the cluster's cores before parsing (a single file is read by one task)."""
+    folder, pattern = table_stream_location(tables, FEED_LINES)
     cores = spark.sparkContext.defaultParallelism
-    return src.relay_lines(spark, tables, f"{FEED_LINES}.parquet", max_files_per_trigger, partitions=cores)
+    return src.relay_lines(spark, folder, pattern, max_files_per_trigger, partitions=cores)
 
 
 def _run(query) -> None:
@@ -86,8 +99,8 @@ def stream_sliding_volume(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_topic_posts(spark: SparkSession, tables: str) -> DataFrame:
     out = work_dir(spark, "topic-posts")
-    feed = src.feed_posts(spark, tables, f"{FEED_POSTS}.parquet",
-                          partitions=spark.sparkContext.defaultParallelism)
+    folder, pattern = table_stream_location(tables, FEED_POSTS)
+    feed = src.feed_posts(spark, folder, pattern, partitions=spark.sparkContext.defaultParallelism)
     _run(jobs.topic_posts(feed, f"{out}/posts", f"{out}/checkpoint", DRAIN))
     return spark.read.parquet(f"{out}/posts")
 

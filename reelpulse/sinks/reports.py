@@ -1,8 +1,8 @@
 """Tab-separated report files: one sorted file per report folder.
 
 Reports are aggregates, so their size follows the number of groups, not the
-number of input rows. The rows are sorted across the cluster and only then
-merged into the single output file.
+number of input rows; the aggregation runs across the cluster and only its
+result is gathered into the one task that sorts and writes the file.
 """
 
 from __future__ import annotations
@@ -30,7 +30,9 @@ def write_tsv(df: DataFrame, folder: str, order: list[tuple[str, bool]], header:
     keys = [F.col("_part")] + [
         F.col(f"_o{i}").asc() if ascending else F.col(f"_o{i}").desc() for i, (_, ascending) in enumerate(order)
     ]
-    body.orderBy(*keys).coalesce(1).select("value").write.mode("overwrite").text(folder)
+    # a report has one line per group, so a single sorting task suffices and
+    # saves the sampling pass of a range-partitioned sort
+    body.repartition(1).sortWithinPartitions(*keys).select("value").write.mode("overwrite").text(folder)
 
 
 def read_lines(spark: SparkSession, folder: str, report: str) -> DataFrame:

@@ -121,3 +121,12 @@ def test_upsert_table_keeps_newest_row_and_compacts(spark, tmp_path):
     assert got == [("a", 3), ("b", 1)]
     compacted = compact(spark, table, ["word"], str(tmp_path / "compact"))
     assert sorted((r.word, r.n) for r in compacted.collect()) == got
+
+
+def test_stream_jobs_read_a_table_folder(spark, sf0001, tmp_path):
+    from reelpulse.plans import streams
+
+    folder = tmp_path / "tables"
+    load_table(spark, sf0001, "feed_lines").repartition(3).write.parquet(str(folder / "feed_lines.parquet"))
+    landed = streams.land_feed_lines(spark, str(folder))
+    assert rows_of(landed) == rows_of(load_table(spark, sf0001, "feed_lines"))
