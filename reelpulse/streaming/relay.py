@@ -90,9 +90,19 @@ def land_lines(lines: DataFrame, landing: str, checkpoint: str, trigger: dict |
 
 
 def scored_log(lines: DataFrame, lexicon: DataFrame, model: PipelineModel, log: str, checkpoint: str,
-               trigger: dict | None = SCORE_EVERY) -> StreamingQuery:
-    """Append scored posts to a durable log; empty micro-batches write nothing."""
+               trigger: dict | None = SCORE_EVERY, fmt: str = "parquet") -> StreamingQuery:
+    """Append scored posts to a durable log; empty micro-batches write nothing.
+
+    ``fmt="csv"`` writes the log as CSV part files with a header instead.
+    """
     scored = score_lines(lines, lexicon, model).drop("arrived_at")
+    if fmt == "csv":
+        writer = (
+            scored.writeStream.format("csv").outputMode("append").option("checkpointLocation", checkpoint)
+            .option("path", log).option("header", "true").option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+        )
+        return _start(writer, trigger)
     return append_to_files(scored, log, checkpoint, trigger)
 
 

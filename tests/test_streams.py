@@ -130,3 +130,16 @@ def test_stream_jobs_read_a_table_folder(spark, sf0001, tmp_path):
     load_table(spark, sf0001, "feed_lines").repartition(3).write.parquet(str(folder / "feed_lines.parquet"))
     landed = streams.land_feed_lines(spark, str(folder))
     assert rows_of(landed) == rows_of(load_table(spark, sf0001, "feed_lines"))
+
+
+def test_text_line_stream_and_csv_log(spark, sf0001, tmp_path):
+    folder = tmp_path / "text"
+    folder.mkdir()
+    # made-up relay lines for the test
+    (folder / "a.txt").write_text('{"id": "1", "text": "good day", "timestamp": ""}\n\n{bad\n', encoding="utf-8")
+    lines = src.text_lines(spark, str(folder)).select(F.lit(7).cast("bigint").alias("line_id"), "arrived_at", "value")
+    out = str(tmp_path / "csvlog")
+    jobs.scored_log(lines, lexicon(spark, sf0001), sentiment_model(spark, sf0001), out, str(tmp_path / "ck"),
+                    DRAIN, fmt="csv").awaitTermination()
+    back = spark.read.option("header", True).csv(out).collect()
+    assert [(r.text, r.sentiment_tb) for r in back] == [("good day", "Positif")]
