@@ -37,8 +37,8 @@ def lexicon_lookup(lexicon: DataFrame, word: str = "word", milli: str = "milli",
                    max_words: int = 1000) -> Callable[[Column], Column]:
     """A function from a token column to its milli score (NULL if absent).
 
-    The word list is read into the driver, so it is counted first and
-    refused beyond ``max_words``; larger lexicons are scored by a join (see
+    The word list is read into the driver, at most ``max_words + 1`` rows,
+    and refused beyond ``max_words``; larger lexicons are scored by a join (see
     ``operators.posts``). Words are grouped by score and tested with ``IN``
     lists, which Spark turns into hash-set lookups: a token outside the
     lexicon costs one lookup instead of a scan of a map's keys.

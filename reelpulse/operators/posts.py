@@ -1,7 +1,7 @@
 """Operators over short posts: lexicon sentiment, keywords and topics.
 
 They work on batch and streaming DataFrames alike. Scoring is a per-row
-expression: the lexicon travels to the tasks as one map value, so scoring
+expression: the lexicon travels to the tasks inside the plan, so scoring
 needs no shuffle and no state.
 """
 
@@ -48,7 +48,7 @@ def with_text(posts: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _join_scores(posts: DataFrame, lexicon: DataFrame, text: str) -> DataFrame:
-    """Score through a join, for lexicons too large for an in-row map.
+    """Score through a join, for lexicons too large to travel in the plan.
 
     Scores depend on the text only, so the distinct texts are tokenised,
     joined to the lexicon and summed, then joined back; a text repeated by a
