@@ -79,14 +79,15 @@ def with_score_sums(df: DataFrame, text: str | Column, lookup: Callable[[Column]
     before it.
     """
     toks = df.withColumn("_toks", lexicon_tokens(text))
-    vals = toks.withColumn("_vals", F.transform("_toks", lookup)).withColumn(
-        "_prev",
-        F.concat(F.array(F.lit("")), F.slice("_toks", 1, F.greatest(F.size("_toks") - 1, F.lit(0)))),
+    vals = toks.withColumn("_vals", F.transform("_toks", lookup))
+    weighted = F.transform(
+        "_vals",
+        lambda v, i: F.coalesce(v * _weight(F.coalesce(F.get(F.col("_toks"), i - 1), F.lit(""))),
+                                F.lit(0).cast("bigint")),
     )
-    weighted = F.zip_with("_vals", "_prev", lambda v, p: F.coalesce(v * _weight(p), F.lit(0).cast("bigint")))
     s = F.aggregate(weighted, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
     h = F.size(F.filter("_vals", lambda v: v.isNotNull())).cast("bigint")
-    return vals.withColumn(out, F.struct(s.alias("s"), h.alias("h"))).drop("_toks", "_vals", "_prev")
+    return vals.withColumn(out, F.struct(s.alias("s"), h.alias("h"))).drop("_toks", "_vals")
 
 
 def polarity_of(s: str | Column, h: str | Column) -> Column:
