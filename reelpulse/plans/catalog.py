@@ -16,22 +16,27 @@ REPORT_FOLDERS = ("genre_count", "country_year", "duration_avg")
 
 
 def titles(spark: SparkSession, tables: str) -> DataFrame:
+    """The raw catalog, every field a string as exported."""
     return load_spread(spark, tables, CATALOG_TITLES)
 
 
 def clean(spark: SparkSession, tables: str) -> DataFrame:
+    """The batch path's cleaned catalog (see ``operators.cleaning``)."""
     return clean_of(titles(spark, tables))
 
 
 def write_genre_report(counts: DataFrame, folder: str) -> None:
+    """Genre report file: genre, type, count; largest first."""
     write_tsv(counts, folder, [("n", False), ("genre", True), ("type", True)])
 
 
 def write_country_report(counts: DataFrame, folder: str) -> None:
+    """Country report file: country, year, count; in key order."""
     write_tsv(counts, folder, [("country", True), ("release_year", True)])
 
 
 def write_duration_report(totals: DataFrame, folder: str) -> None:
+    """Duration report file with its header; most films first."""
     write_tsv(totals, folder, [("n_films", False), ("genre", True)], header=DURATION_HEADER)
 
 
@@ -50,36 +55,43 @@ def publish_reports(spark: SparkSession, source: DataFrame, out: str) -> DataFra
 
 
 def publish_catalog_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """Stage the catalog and publish the three report files; returns their lines."""
     return publish_reports(spark, titles(spark, tables), work_dir(spark, "catalog-reports"))
 
 
 def genre_type_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Genre entries per genre and type over the raw catalog, also written as the genre report."""
     counts = ops.genre_type_counts(titles(spark, tables))
     write_genre_report(counts, f"{work_dir(spark, 'reports')}/genre_count")
     return counts
 
 
 def country_year_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Titles per listed country and year over the raw catalog, also written as the country report."""
     counts = ops.country_year_counts(titles(spark, tables))
     write_country_report(counts, f"{work_dir(spark, 'reports')}/country_year")
     return counts
 
 
 def genre_duration_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Movies, total and mean minutes per genre, also written as the duration report."""
     totals = ops.genre_duration_totals(titles(spark, tables))
     write_duration_report(totals, f"{work_dir(spark, 'reports')}/duration_avg")
     return totals
 
 
 def genre_duration_bands(spark: SparkSession, tables: str) -> DataFrame:
+    """Duration totals per genre with the length band used to colour the chart."""
     return ops.with_duration_band(ops.genre_duration_totals(titles(spark, tables)))
 
 
 def mean_of_genre_means(spark: SparkSession, tables: str) -> DataFrame:
+    """Unweighted mean of the per-genre mean durations (the chart's reference line)."""
     return ops.mean_of_genre_means(ops.genre_duration_totals(titles(spark, tables)))
 
 
 def clean_catalog(spark: SparkSession, tables: str) -> DataFrame:
+    """Titles that pass the batch cleaning, year as an integer."""
     return clean(spark, tables)
 
 
@@ -103,54 +115,67 @@ def split_by_cleaning(raw: DataFrame, folder: str) -> None:
 
 
 def catalog_cleaning_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows before and after the batch cleaning."""
     return cleaning_counts(titles(spark, tables))
 
 
 def type_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean titles per type, largest first."""
     return ops.type_distribution(clean(spark, tables))
 
 
 def type_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of each type among clean titles, in percent."""
     return ops.share_of_total(ops.type_distribution(clean(spark, tables)))
 
 
 def top_genres(spark: SparkSession, tables: str) -> DataFrame:
+    """The 15 most frequent genre entries among clean titles."""
     return ops.top_genres(clean(spark, tables))
 
 
 def top_countries(spark: SparkSession, tables: str) -> DataFrame:
+    """The 10 most frequent country entries among clean titles."""
     return ops.top_countries(clean(spark, tables))
 
 
 def top_country_share(spark: SparkSession, tables: str) -> DataFrame:
+    """The 10 leading countries with their share of the ten, in percent."""
     return ops.share_of_total(ops.top_countries(clean(spark, tables)))
 
 
 def yearly_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean titles per release year and type, in year order."""
     return ops.yearly_trend(clean(spark, tables))
 
 
 def longest_genres(spark: SparkSession, tables: str) -> DataFrame:
+    """The 12 genres with the longest mean movie duration among those with 20 or more movies."""
     return ops.longest_genres(clean(spark, tables))
 
 
 def describe_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Count, mean, sample deviation, minimum and maximum of the clean release years."""
     return ops.describe_year(clean(spark, tables))
 
 
 def catalog_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Headline figures of the raw catalog in one row."""
     return ops.catalog_summary(titles(spark, tables))
 
 
 def approx_catalog_distinct(spark: SparkSession, tables: str) -> DataFrame:
+    """Sketch estimates of the distinct country lists, countries and genres."""
     return ops.approx_catalog_distinct(titles(spark, tables))
 
 
 def title_minutes(spark: SparkSession, tables: str) -> DataFrame:
+    """Running time of every title under the strict and the loose rule."""
     return ops.title_minutes(titles(spark, tables))
 
 
 def genre_path_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-genre counts of the report path next to those of the batch path."""
     raw = titles(spark, tables)
     return ops.genre_path_reconciliation(raw, clean_of(raw))
 

@@ -19,14 +19,17 @@ _MODELS: dict[tuple[str, str], tuple[str, PipelineModel]] = {}
 
 
 def labelled(spark: SparkSession, tables: str) -> DataFrame:
+    """The hand-labelled texts."""
     return load_spread(spark, tables, LABELLED_POSTS)
 
 
 def labelled_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Labelled rows that have text."""
     return labelled(spark, tables).where(F.col("text").isNotNull())
 
 
 def stops(spark: SparkSession, tables: str) -> list[str]:
+    """The stop-word list, read as a parameter of the model."""
     return ml.stop_word_list(load_table(spark, tables, STOP_WORDS))
 
 
@@ -49,19 +52,23 @@ def saved_model_path(spark: SparkSession, tables: str) -> str:
 
 
 def tokenize_posts(spark: SparkSession, tables: str) -> DataFrame:
+    """Lower-cased white-space tokens of each labelled text."""
     return ml.tokenize(labelled_texts(spark, tables)).select("text_id", "words")
 
 
 def remove_stop_words(spark: SparkSession, tables: str) -> DataFrame:
+    """Tokens of each labelled text without stop words."""
     return ml.remove_stop_words(labelled_texts(spark, tables), stops(spark, tables)).select("text_id", "filtered")
 
 
 def hashed_term_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Term counts of each labelled text in 1,000 hashed buckets."""
     counts = ml.hashed_term_counts(labelled_texts(spark, tables), stops(spark, tables))
     return counts.select("text_id", F.col("bucket").cast("int").alias("bucket"), "tf")
 
 
 def tfidf_features(spark: SparkSession, tables: str) -> DataFrame:
+    """IDF-weighted term counts of each labelled text."""
     entries = ml.tfidf_entries(labelled_texts(spark, tables), stops(spark, tables))
     return entries.select("text_id", F.col("bucket").cast("int").alias("bucket"), "weight")
 
@@ -90,21 +97,25 @@ def sentiment_model_accuracy(spark: SparkSession, tables: str, test_every: int =
 
 
 def predict_sentiment(spark: SparkSession, tables: str) -> DataFrame:
+    """Model label of every post."""
     return ml.predict(posts(spark, tables), sentiment_model(spark, tables)).select(
         "post_id", "arrived_at", "sentiment_ml"
     )
 
 
 def model_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Posts per model label, largest first."""
     return post_ops.label_counts(predict_sentiment(spark, tables), "sentiment_ml")
 
 
 def sentiment_label_agreement(spark: SparkSession, tables: str) -> DataFrame:
+    """Posts per pair of lexicon and model labels."""
     both = ml.predict(scored_posts(spark, tables), sentiment_model(spark, tables))
     return both.groupBy("sentiment_tb", "sentiment_ml").agg(F.count(F.lit(1)).alias("n"))
 
 
 def score_posts(spark: SparkSession, tables: str) -> DataFrame:
+    """Scored posts as in the results log: preview, both labels, rounded polarity, time."""
     both = ml.predict(scored_posts(spark, tables), sentiment_model(spark, tables))
     return both.select(
         "post_id", "arrived_at", preview("text").alias("text"), "sentiment_tb", "sentiment_ml",

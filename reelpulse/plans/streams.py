@@ -43,16 +43,19 @@ def relay_stream(spark: SparkSession, tables: str, max_files_per_trigger: int |
 
 
 def _run(query) -> None:
+    """Wait for a draining query to finish."""
     query.awaitTermination()
 
 
 def land_feed_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Land the relay lines in files through a checkpointed stream; returns the landed lines."""
     out = work_dir(spark, "landed-lines")
     _run(jobs.land_lines(relay_stream(spark, tables), f"{out}/lines", f"{out}/checkpoint", DRAIN))
     return spark.read.parquet(f"{out}/lines")
 
 
 def stream_scored_posts(spark: SparkSession, tables: str) -> DataFrame:
+    """Score relay lines as a stream into a durable log; returns the log."""
     out = work_dir(spark, "scored-log")
     model = sentiment_model(spark, tables)
     _run(jobs.scored_log(relay_stream(spark, tables), lexicon(spark, tables), model,
@@ -61,6 +64,7 @@ def stream_scored_posts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def running_sentiment_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Running posts per lexicon label kept in stream state; returns the latest totals."""
     out = work_dir(spark, "label-totals")
     _run(jobs.running_label_counts(relay_stream(spark, tables), lexicon(spark, tables),
                                    f"{out}/table", f"{out}/checkpoint", DRAIN))
@@ -68,21 +72,25 @@ def running_sentiment_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _keyword_totals(spark: SparkSession, tables: str) -> str:
+    """Run the keyword totals stream; returns its upsert table."""
     out = work_dir(spark, "keyword-totals")
     _run(jobs.running_keyword_counts(relay_stream(spark, tables), f"{out}/table", f"{out}/checkpoint", DRAIN))
     return f"{out}/table"
 
 
 def running_keyword_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Running keyword totals kept in stream state; returns the latest totals."""
     return latest(spark, _keyword_totals(spark, tables), ["word"], "word string, n bigint")
 
 
 def running_top_keywords(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
+    """The 20 leading words of the running keyword totals."""
     totals = latest(spark, _keyword_totals(spark, tables), ["word"], "word string, n bigint")
     return totals.orderBy(F.desc("n"), "word").limit(k)
 
 
 def stream_sentiment_timeline(spark: SparkSession, tables: str) -> DataFrame:
+    """Posts per lexicon label in 5-second windows of arrival time, as a stream."""
     out = work_dir(spark, "arrival-timeline")
     _run(jobs.arrival_timeline(relay_stream(spark, tables), lexicon(spark, tables),
                                f"{out}/table", f"{out}/checkpoint", DRAIN))
@@ -91,6 +99,7 @@ def stream_sentiment_timeline(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_sliding_volume(spark: SparkSession, tables: str) -> DataFrame:
+    """Non-blank lines per sliding 30-second window of arrival time, as a stream."""
     out = work_dir(spark, "sliding-volume")
     _run(jobs.sliding_volume(relay_stream(spark, tables), f"{out}/table", f"{out}/checkpoint", DRAIN))
     return latest(spark, f"{out}/table", ["window_start"],
@@ -98,6 +107,7 @@ def stream_sliding_volume(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_topic_posts(spark: SparkSession, tables: str) -> DataFrame:
+    """Tracked-topic posts kept from the post feed as a stream."""
     out = work_dir(spark, "topic-posts")
     folder, pattern = table_stream_location(tables, FEED_POSTS)
     feed = src.feed_posts(spark, folder, pattern, partitions=spark.sparkContext.defaultParallelism)
@@ -106,6 +116,7 @@ def stream_topic_posts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_predict_sentiment(spark: SparkSession, tables: str) -> DataFrame:
+    """Model label of each relay post, scored micro-batch by micro-batch."""
     out = work_dir(spark, "model-labels")
     model = sentiment_model(spark, tables)
     _run(jobs.model_labels(relay_stream(spark, tables), model, f"{out}/labels", f"{out}/checkpoint", DRAIN))
