@@ -8,8 +8,6 @@ processing-time trigger (see ``streaming.relay``).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelpulse.plans.model import sentiment_model
@@ -24,20 +22,22 @@ from reelpulse.tables import FEED_LINES, FEED_POSTS, table_path
 DRAIN = {"availableNow": True}
 
 
-def table_stream_location(tables: str, name: str) -> tuple[str, str | None]:
+def table_stream_location(spark: SparkSession, tables: str, name: str) -> tuple[str, str | None]:
     """Folder and file pattern for streaming table ``name``: the table's own
     folder when it is a folder of files, else the single file picked out of
-    ``tables`` by name."""
+    ``tables`` by name (a file stream watches folders, not files)."""
     path = table_path(tables, name)
-    if os.path.isdir(path):
-        return path, None
-    return tables, os.path.basename(path)
+    file_name = path.rsplit("/", 1)[-1]
+    files = spark.read.parquet(path).inputFiles()
+    if files and all(f.rstrip("/").endswith("/" + file_name) for f in files):
+        return tables, file_name
+    return path, None
 
 
 def relay_stream(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The relay lines table read as a stream, each micro-batch spread over
     the cluster's cores before parsing (a single file is read by one task)."""
-    folder, pattern = table_stream_location(tables, FEED_LINES)
+    folder, pattern = table_stream_location(spark, tables, FEED_LINES)
     cores = spark.sparkContext.defaultParallelism
     return src.relay_lines(spark, folder, pattern, max_files_per_trigger, partitions=cores)
 
@@ -109,7 +109,7 @@ def stream_sliding_volume(spark: SparkSession, tables: str) -> DataFrame:
 def stream_topic_posts(spark: SparkSession, tables: str) -> DataFrame:
     """Tracked-topic posts kept from the post feed as a stream."""
     out = work_dir(spark, "topic-posts")
-    folder, pattern = table_stream_location(tables, FEED_POSTS)
+    folder, pattern = table_stream_location(spark, tables, FEED_POSTS)
     feed = src.feed_posts(spark, folder, pattern, partitions=spark.sparkContext.defaultParallelism)
     _run(jobs.topic_posts(feed, f"{out}/posts", f"{out}/checkpoint", DRAIN))
     return spark.read.parquet(f"{out}/posts")
