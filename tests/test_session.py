@@ -20,3 +20,12 @@ def test_spread_only_splits_small_inputs(spark):
     many = spark.range(100).repartition(cores * 2)
     assert spread(many).rdd.getNumPartitions() == cores * 2
     assert sorted(r.id for r in spread(one).collect()) == list(range(100))
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path):
+    from reelpulse.__main__ import main
+
+    out = str(tmp_path / "out")
+    main(["catalog.catalog_cleaning_counts", sf0001, out])
+    row = spark.read.parquet(out).first()
+    assert row.n_raw >= row.n_clean
