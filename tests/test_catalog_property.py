@@ -65,3 +65,12 @@ def test_report_counts_match_plain_counts(spark, batch):
         if None not in (t, genres, y, countries) and m and 1950 <= int(m.group(1)) <= 2023:
             want_clean.add(f"s{i}")
     assert clean == want_clean
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(lists, min_size=20, max_size=80))
+def test_batch_split_matches_python_split(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "n int, listed_in string")
+    got = Counter(r.g for r in ops.explode_list_raw(df, "listed_in", "g").collect())
+    want = Counter(e for v in values if v is not None for e in re.split(r",[ \t\n\x0b\f\r]*", v))
+    assert got == want
