@@ -84,17 +84,18 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def pooled(vectors: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Mean and spread of the word vectors of each text, and its length."""
+    """The word vectors of each text: their mean, their mean square, their mean
+    product with the next token's (high where tokens repeat); and its length."""
     slots, edges = tokens(data, bounds)
     sizes = np.diff(edges)
-    out = np.zeros((len(sizes), 2 * DIMENSIONS + 1), np.float32)
+    out = np.zeros((len(sizes), 3 * DIMENSIONS + 1), np.float32)
     full = np.flatnonzero(sizes)
     if len(full):
         own = vectors[slots]
-        n = sizes[full][:, None]
-        mean = np.add.reduceat(own, edges[full]) / n
-        out[full, :DIMENSIONS] = mean
-        out[full, DIMENSIONS:-1] = np.sqrt(np.maximum(np.add.reduceat(own * own, edges[full]) / n - mean**2, 0))
+        following = own * np.roll(own, -1, 0)
+        following[edges[1:][full] - 1] = 0  # the next token is another text's
+        for k, values in enumerate((own, own * own, following)):
+            out[full, k * DIMENSIONS:(k + 1) * DIMENSIONS] = np.add.reduceat(values, edges[full]) / sizes[full][:, None]
     out[:, -1] = np.log1p(sizes) / 10
     return out
 
