@@ -28,7 +28,7 @@ ANCHOR = 40
 #: Parts sorted in one go.
 SORTED_PARTS = 10_000
 #: An anchor with more kinds of parts has them spread out window by window.
-MAX_KINDS = 200
+MAX_KINDS = 2_000
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -223,7 +223,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     rounds = max(1, -(-small.count() // SORTED_PARTS))
     sorted_out = small.groupBy(F.pmod("place", F.lit(rounds)).alias("_")).applyInArrow(_compare, "key bigint, start bigint, end bigint")
     spread = sent.where("bytes is null")
-    spread = spread.join(spread.groupBy("place").count().where("count > 1"), "place").where("single")
+    spread = spread.where("single").join(spread.groupBy("place").count().where("count > 1"), "place")
 
     end = (F.col("start") + F.col("n") - 1 + WINDOW).alias("end")
     spans = again.select("key", "start", end).union(sorted_out).union(spread.select("key", "start", end))
