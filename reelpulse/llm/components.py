@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from reelpulse.llm.storage import saved
+from reelpulse.llm.storage import saved, sent
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,17 +16,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbour, until every component is a star; the number of steps grows with
     the logarithm of the longest path. Steps are written to shared storage.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
+    edges = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    before, rows = None, 2 * edges.count()
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
-        least = least.select("node", F.least("m", "node").alias("m"))
-        hung = both.join(least, both["a"] == least["node"]).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        least = hung.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
-        hung = hung.join(least, hung["a"] == least["node"])
+        least = saved(least.select("node", F.least("m", "node").alias("m")), "least-neighbours", rows)
+        hung = both.join(sent(least), both["a"] == least["node"]).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = saved(hung.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m")), "least-neighbours", rows)
+        hung = hung.join(sent(least), hung["a"] == least["node"])
         edges = saved(
-            hung.select("a", F.col("m").alias("b")).union(hung.where("b <> m").select("b", "m")).distinct(), "components")
+            hung.select("a", F.col("m").alias("b")).union(hung.where("b <> m").select("b", "m")).distinct(), "links", rows)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38, 0)"))).first()
         if now == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

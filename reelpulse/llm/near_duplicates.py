@@ -7,14 +7,15 @@ similarity, so documents that agree on a whole band of registers are
 candidates. A likelihood over all registers then drops the unlike ones, and
 the rest is confirmed on the full sets.
 
-In a band's bucket, members are compared with one common member (a star), not
+In a band's bucket, members are compared with one common member (a hub), not
 with each other. Members whose component still differs from others' in their
-bucket are compared with further common members, until nothing new is linked.
+bucket are compared with further hubs, until nothing new is linked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelpulse.llm.components import connected_components
-from reelpulse.llm.storage import documents, rows_with, saved
+from reelpulse.llm.storage import documents, saved, sent
 from reelpulse.llm.text_blocks import (
     ID_BITS, ID_MASK, LOWER, keyed, mix, prefix_hashes, text_blocks, window_hashes, word_hashes)
 
@@ -31,6 +32,7 @@ SIMILAR_PERCENT = 75
 #: Documents of similarity 0.75 share none of 30 bands of 4 registers once in 90,000 times.
 BANDS, BAND_SIZE = 30, 4
 REGISTERS = BANDS * BAND_SIZE
+FIRST_BANDS = 6
 #: Each register value stands for hashes this many times smaller than the one below it.
 STEP = 1.001
 SCALE = np.exp(4)
@@ -110,7 +112,7 @@ def _likely(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
 
     side = lambda k: sketched.select(F.col("doc_id").alias(k), F.col("n_shingles").alias(f"n{k}"), F.col("registers").alias(f"r{k}"))
     possible = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * SIMILAR_PERCENT
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(possible).mapInPandas(keep, pairs.select("a", "b").schema)
+    return side("a").join(sent(pairs), "a").join(side("b"), "b").where(possible).mapInPandas(keep, pairs.select("a", "b").schema)
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -124,13 +126,13 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 for column in (part.column(2), part.column(3)):
                     keys = [shingle_keys(data, bounds) + (np.uint64(first) << np.uint64(ID_BITS)) for first, data, bounds in text_blocks(column)]
                     sets.append(np.concatenate(keys))
-                count = lambda keys: np.bincount((keys >> np.uint64(ID_BITS)).astype(np.int64), minlength=part.num_rows)
-                common = count(np.intersect1d(*sets, assume_unique=True))
-                union = count(sets[0]) + count(sets[1]) - common
+                sizes = lambda keys: np.bincount((keys >> np.uint64(ID_BITS)).astype(np.int64), minlength=part.num_rows)
+                common = sizes(np.intersect1d(*sets, assume_unique=True))
+                union = sizes(sets[0]) + sizes(sets[1]) - common
                 yield part.select([0, 1]).filter(pa.array(common * 100 >= union * SIMILAR_PERCENT))
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = saved(rows_with(docs.select("doc_id", "text"), ids, "doc_id"), "candidate-texts")
+    texts = saved(docs.select("doc_id", "text").join(sent(ids), "doc_id", "left_semi"), "candidate-texts")
     side = lambda k: texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}"))
     return (
         pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
@@ -155,36 +157,43 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # documents with equal sets are one class, compared through its smallest document
     classes = sets.groupBy("mark", "mark2", "n_shingles").agg(F.min("doc_id").alias("a"))
     equal = sets.join(classes, ["mark", "mark2", "n_shingles"]).where("doc_id <> a").select("a", F.col("doc_id").alias("b"))
-    firsts = sets.join(classes, ["mark", "mark2", "n_shingles"]).where("doc_id = a").dropDuplicates(["doc_id"])
+    firsts = sets.join(classes, ["mark", "mark2", "n_shingles"]).where("doc_id = a").dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "registers")
+    firsts = saved(firsts, "first-sketches")
     bands = F.expr(f"transform(sequence(0, {BANDS - 1}), i -> xxhash64(i, substring(registers, i * {2 * BAND_SIZE} + 1, {2 * BAND_SIZE})))")
-    members = firsts.select("doc_id", F.explode(bands).alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("a")).where("n > 1").drop("n")
+    members = firsts.select("doc_id", F.posexplode(bands).alias("band", "bucket"))
+    shared = members.groupBy("bucket").count().where("count > 1")
     members = saved(members.join(shared, "bucket"), "buckets")
-
-    links = saved(equal, "equal-sets")
-    tried = saved(members.where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct(), "pairs")
-    new = tried
-    turn = 0
-    while True:
-        found = saved(_confirmed(saved(_likely(new, firsts), "likely-pairs"), docs), "links")
-        if turn and found.isEmpty():
-            break
-        links = links.union(found)
-        components = connected_components(links)
-        turn += 1
-        placed = members.join(components, members["doc_id"] == components["node"], "left").select(
-            "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        draw = F.struct(F.xxhash64(F.lit(turn), "bucket", "doc_id").alias("h"), "doc_id", "component")
+    # the document that meets most others is likeliest to link them all
+    weights = members.groupBy("doc_id").agg(F.sum("count").alias("weight"))
+    members = saved(members.drop("count").join(weights, "doc_id"), "buckets")
+
+    rows = members.count()
+    components, links, tried = None, saved(equal, "equal-sets"), None
+    for turn in count():
+        # the first bands join most copies, so that the others have little left to compare
+        placed = members.where(f"band < {FIRST_BANDS}") if turn == 0 else members
+        if components:
+            placed = placed.join(sent(components), placed["doc_id"] == components["node"], "left")
+        placed = placed.select("bucket", "doc_id", "weight", F.coalesce("component", "doc_id").alias("component") if components else F.col("doc_id").alias("component"))
+        order = F.col("weight") if turn < 2 else F.xxhash64(F.lit(turn), "doc_id")
+        hub = F.max(F.struct(order.alias("order"), "doc_id", "component")).alias("hub")
         open_buckets = (
-            placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(draw).alias("one"), F.max(draw).alias("two"))
-            .where("low <> high").select("bucket", F.explode(F.array("one", "two")).alias("other"))
+            placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), hub)
+            .where("low <> high").select("bucket", "hub")
         )
         new = (
-            placed.join(open_buckets, "bucket").where("component <> other.component")
-            .select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b")).distinct()
+            placed.join(open_buckets, "bucket").where("component <> hub.component")
+            .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct()
         )
-        new = saved(new.join(tried, ["a", "b"], "left_anti"), "pairs")
-        tried = tried.union(new)
+        new = saved(new.join(tried, ["a", "b"], "left_anti") if tried else new, "pairs", rows)
+        found = saved(_confirmed(saved(_likely(new, firsts), "likely-pairs", rows), docs), "new-links", rows)
+        tried = tried.union(new) if tried else new
+        if turn and found.isEmpty():
+            if turn > 1:
+                break
+            continue
+        links = links.union(found)
+        components = connected_components(links)
     return (
         sketched.select("doc_id", "n_shingles").join(components, sketched["doc_id"] == components["node"], "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -8,13 +8,17 @@ from pyspark.sql.functions import broadcast
 from reelpulse.session import work_dir
 from reelpulse.tables import load_table
 
-#: Up to this many ids (a few MB) are sent to every executor.
+#: Up to this many ids, or pairs of them (a few MB), are sent to every executor.
 MAX_SENT_IDS = 200_000
+TASK_ROWS = 50_000
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
+def saved(df: DataFrame, job: str, rows: int | None = None) -> DataFrame:
     """Write ``df`` to a new folder that all executors share and read it back,
-    so that lost executors cost no more than the tasks they were running."""
+    so that lost executors cost no more than the tasks they were running. Where
+    ``rows`` bounds its size, small tables are written by a few tasks."""
+    if rows is not None:
+        df = df.coalesce(6 + rows // TASK_ROWS)
     spark, folder = df.sparkSession, work_dir(df.sparkSession, job)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
@@ -24,14 +28,10 @@ def documents(spark: SparkSession, tables: str) -> DataFrame:
     return load_table(spark, tables, "documents")
 
 
-def rows_with(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """The rows of ``df`` whose ``column`` is among the distinct ``ids``.
-
-    A counted, small set of ids travels to the rows; for a larger one the rows
-    are shuffled to the ids.
-    """
-    small = ids.count() <= MAX_SENT_IDS
-    return df.join(broadcast(ids) if small else ids, column, "left_semi")
+def sent(ids: DataFrame) -> DataFrame:
+    """Rows of a few ids, for a join: they travel to the other side if counted
+    to be few; otherwise both sides are shuffled."""
+    return broadcast(ids) if ids.count() <= MAX_SENT_IDS else ids
 
 
 def sampled(rate: float, *columns: str, seed: int = 11):
