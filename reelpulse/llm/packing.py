@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,15 @@ TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 4096
 END_ID = 2
 #: Words whose ids a worker remembers; beyond it, it starts anew.
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 1_000_000
 
 
+def _parts(word: str) -> tuple[str, ...]:
+    """A word, without a last punctuation mark: letters and marks are never in one token."""
+    return (word[:-1], word[-1]) if word[-1:] in (".", ",", ";", ":", "!", "?") and word[:-1].isalpha() else (word,)
+
+
+@lru_cache(1)  # a worker process keeps what it has learned for its next tasks
 def encoder(path: str, end_id: int = END_ID):
     """A function from texts to their ids, each text's as little-endian
     unsigned 32-bit integers followed by ``end_id``.
@@ -46,10 +53,12 @@ def encoder(path: str, end_id: int = END_ID):
         if len(known) + len(new) > MAX_REMEMBERED:
             known.clear()
             new = list(set().union(*words))
-        for i in range(0, len(new), 20_000):
-            part = new[i:i + 20_000]
-            for word, encoded in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(encoded.ids, "<u4").tobytes()
+        parts = [_parts(word) for word in new]
+        unknown = list(set().union(*parts) - known.keys())
+        for word, encoded in zip(unknown, tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
+            known[word] = np.array(encoded.ids, "<u4").tobytes()
+        for word, own in zip(new, parts):
+            known[word] = b"".join([known[part] for part in own])
         return [b"".join([known[word] for word in own]) + end for own in words]
 
     return encode
@@ -98,7 +107,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGTH, end_id:
         'ids', substring(ids, cast({first} * 4 + 1 as int), cast(({last} - {first}) * 4 as int)),
         'sequence_id', s, 'offset', at + {first} - s * {length}))""")
     return (
-        ids.join(starts, "partition")
+        ids.join(F.broadcast(starts), "partition")
         .select("doc_id", "ids", size.alias("doc_tokens"), (F.col("tokens_before") + F.col("place")).alias("at"))
         .select("doc_id", "doc_tokens", F.explode(pieces).alias("piece"))
         .select("doc_id", "piece.start", "piece.length", "piece.ids", "doc_tokens", "piece.sequence_id", "piece.offset")
