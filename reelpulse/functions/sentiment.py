@@ -29,35 +29,27 @@ def lexicon_tokens(text: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(col_of(text)), F.lit(TOKEN_PATTERN), 0)
 
 
-class LexiconTooLarge(ValueError):
-    """The lexicon is too large to travel inside the plan."""
-
-
-def lexicon_lookup(lexicon: DataFrame, word: str = "word", milli: str = "milli",
-                   max_words: int = 1000) -> Callable[[Column], Column]:
+def lexicon_lookup(lexicon: DataFrame, word: str = "word", milli: str = "milli") -> Callable[[Column], Column]:
     """A function from a token column to its milli score (NULL if absent).
 
-    The word list is read into the driver, at most ``max_words + 1`` rows,
-    and refused beyond ``max_words``; larger lexicons are scored by a join (see
-    ``operators.posts``). Words are grouped by score and tested with ``IN``
-    lists, which Spark turns into hash-set lookups: a token outside the
-    lexicon costs one lookup instead of a scan of a map's keys.
+    The word list is read into the driver and travels inside the plan, so
+    that batches and streams score in the row. A score is put together from
+    its binary digits, each of which has the set of words where it is 1: a
+    token costs one set lookup if it is not in the lexicon, and one for each
+    digit if it is, whatever the number of words.
     """
-    rows = lexicon.select(word, milli).limit(max_words + 1).collect()
-    if len(rows) > max_words:
-        raise LexiconTooLarge(f"lexicon exceeds {max_words} words for an in-row lookup")
-    by_score: dict[int, list[str]] = {}
-    for w, m in rows:
-        by_score.setdefault(int(m), []).append(w)
-    every = [w for ws in by_score.values() for w in ws]
+    rows = [(w, int(m)) for w, m in lexicon.select(word, milli).collect() if w is not None and m is not None]
 
     def lookup(tok: Column) -> Column:
-        if not every:
+        if not rows:
             return F.lit(None).cast("bigint")
-        expr = F.when(~tok.isin(*every), F.lit(None).cast("bigint"))
-        for m, ws in by_score.items():
-            expr = expr.when(tok.isin(*ws), F.lit(m).cast("bigint"))
-        return expr
+        low = min(m for _, m in rows)
+        score = F.lit(low).cast("bigint")
+        for digit in range((max(m for _, m in rows) - low).bit_length()):
+            words = [w for w, m in rows if (m - low) >> digit & 1]
+            if words:
+                score = score + F.when(tok.isin(words), F.lit(1 << digit)).otherwise(0)
+        return F.when(tok.isin([w for w, _ in rows]), score)
 
     return lookup
 

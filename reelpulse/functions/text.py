@@ -50,11 +50,6 @@ def split_list_raw(c: str | Column) -> Column:
     return F.split(col_of(c), RAW_LIST_SEPARATOR)
 
 
-def split_list_trimmed(c: str | Column) -> Column:
-    """Split a comma list, strip every element and drop the empty ones."""
-    return F.filter(F.transform(F.split(col_of(c), ","), ustrip), lambda e: e != F.lit(""))
-
-
 def keyword_pieces(text: str | Column) -> Column:
     """Keywords of a post: white-space pieces longer than three characters
     that start with neither ``#`` nor ``@``, lower-cased; punctuation stays."""

@@ -145,13 +145,25 @@ def approx_catalog_distinct(titles: DataFrame, lg_k: int = 14) -> DataFrame:
 
     countries = explode_list_trimmed(titles.select("country"), "country", "e")
     genres = explode_list_trimmed(titles.select("listed_in"), "listed_in", "e")
-    return estimate(titles.select("country"), "country").toDF("n_country_lists").select(
-        "n_country_lists",
+    # sketches leave out the empty string, which is a value like others
+    lists = titles.agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("country", lg_k)).alias("n"),
+        F.coalesce(F.max(F.col("country") == ""), F.lit(False)).cast("bigint").alias("empty"))
+    return lists.select(
+        (F.col("n") + F.col("empty")).alias("n_country_lists"),
         estimate(countries, "e").scalar().alias("n_countries"),
         estimate(genres, "e").scalar().alias("n_genres"),
     )
 
 
+def leading_countries(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` countries with most titles in each year of ``country_year_counts``,
+    ranked from 1; equal counts go by country."""
+    order = Window.partitionBy("release_year").orderBy(F.desc("n"), "country")
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("release_year", "rank", "country", "n").orderBy("release_year", "rank")
+
+
 # --- batch path --------------------------------------------------------------
 
 def type_distribution(clean: DataFrame) -> DataFrame:

@@ -12,22 +12,16 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, functions as F
 
 NUM_FEATURES = 1000
 CLASS_NAMES = ["Négatif", "Positif", "Neutre"]
 UNKNOWN_CLASS = "Inconnu"
-# A stop list is a parameter of the remover stage, so it is read into the
-# driver; anything longer than this is not a stop list.
-MAX_STOP_WORDS = 100_000
 _STAGE_COLUMNS = ["words", "filtered", "raw_features", "features", "rawPrediction", "probability", "prediction"]
 
 
 def stop_word_list(stop_words: DataFrame, column: str = "word") -> list[str]:
-    n = stop_words.count()
-    if n > MAX_STOP_WORDS:
-        raise ValueError(f"stop list of {n} words exceeds {MAX_STOP_WORDS}")
+    """The words, which are a parameter of the model's remover stage."""
     return [r[0] for r in stop_words.select(column).where(F.col(column).isNotNull()).collect()]
 
 
@@ -56,27 +50,14 @@ def remove_stop_words(texts: DataFrame, stops: list[str], text: str = "text") ->
     return stop_word_remover(stops).transform(tokenize(texts, text))
 
 
-def term_buckets(terms: DataFrame, term: str = "term", num_features: int = NUM_FEATURES) -> DataFrame:
-    """``(term, bucket)`` for the distinct terms: the model's hashing stage
-    applied to one-term documents, so buckets are exactly the model's."""
-    one = terms.select(term).distinct().select(term, F.array(F.col(term)).alias("_one"))
-    hashed = HashingTF(inputCol="_one", outputCol="_v", numFeatures=num_features).transform(one)
-    bucket = F.array_position(vector_to_array(F.col("_v")), 1.0) - 1
-    return hashed.select(term, bucket.cast("int").alias("bucket"))
-
-
 def hashed_term_counts(texts: DataFrame, stops: list[str], key: str = "text_id", text: str = "text",
                        num_features: int = NUM_FEATURES) -> DataFrame:
-    """``(key, bucket, tf)`` for every bucket holding at least one term.
-
-    Terms are hashed once per distinct term and joined back, instead of
-    expanding every text's vector to all buckets; the term table is small
-    enough to be broadcast in practice, and adaptive execution splits a
-    skewed join when it is not.
-    """
-    terms = remove_stop_words(texts, stops, text).select(key, F.explode("filtered").alias("term"))
-    counted = terms.join(term_buckets(terms, "term", num_features), "term")
-    return counted.groupBy(key, "bucket").agg(F.count(F.lit(1)).cast("double").alias("tf"))
+    """``(key, bucket, tf)`` for every bucket holding at least one term, read
+    from the entries of the model's sparse term vectors."""
+    vectors = hashing(num_features).transform(remove_stop_words(texts, stops, text))
+    entries = vectors.select(key, F.unwrap_udt("raw_features").alias("v"))
+    entries = entries.select(key, F.explode(F.arrays_zip("v.indices", "v.values")).alias("e"))
+    return entries.select(key, F.col("e.indices").alias("bucket"), F.col("e.values").alias("tf")).where("tf > 0")
 
 
 def tfidf_entries(texts: DataFrame, stops: list[str], key: str = "text_id", text: str = "text",

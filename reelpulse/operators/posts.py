@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from reelpulse.functions.sentiment import (
-    LABEL_NEGATIVE, LABEL_NEUTRAL, LABEL_POSITIVE, LexiconTooLarge, _weight, lexicon_lookup, lexicon_tokens, polarity_of,
+    LABEL_NEGATIVE, LABEL_NEUTRAL, LABEL_POSITIVE, lexicon_lookup, polarity_of,
     sentiment_label, with_score_sums,
 )
 from reelpulse.functions.relay import decode_lines
@@ -18,9 +18,6 @@ from reelpulse.functions.text import WHITESPACE_CLASS, is_filled, keyword_piece_
 
 TOPIC_KEYWORDS = ["python", "bigdata", "machinelearning", "AI"]
 
-# Largest lexicon scored in-row; its words travel inside the plan, so a
-# larger lexicon is scored by a join instead.
-MAX_MAP_LEXICON = 1000
 
 
 def drop_blank_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -47,48 +44,13 @@ def with_text(posts: DataFrame, text: str = "text") -> DataFrame:
     return posts.where(F.col(text).isNotNull() & (F.col(text) != ""))
 
 
-def _join_scores(posts: DataFrame, lexicon: DataFrame, text: str) -> DataFrame:
-    """Score through a join, for lexicons too large to travel in the plan.
-
-    Scores depend on the text only, so the distinct texts are tokenised,
-    joined to the lexicon and summed, then joined back; a text repeated by a
-    bot on many rows is one row on the scoring side, and adaptive execution
-    splits its skewed partition when joining back.
-    """
-    texts = posts.select(F.col(text).alias("_t")).distinct()
-    toks = texts.select("_t", lexicon_tokens("_t").alias("_toks")).select(
-        "_t", "_toks", F.posexplode("_toks").alias("_pos", "_tok")
-    )
-    toks = toks.withColumn("_prev", F.get(F.col("_toks"), F.col("_pos") - 1))
-    lex = lexicon.select(F.col("word").alias("_tok"), F.col("milli").cast("bigint").alias("_m"))
-    sums = (
-        toks.join(lex, "_tok")
-        .groupBy("_t")
-        .agg(
-            F.sum(F.col("_m") * _weight(F.coalesce(F.col("_prev"), F.lit("")))).alias("s"),
-            F.count(F.lit(1)).alias("h"),
-        )
-    )
-    joined = posts.join(sums, posts[text] == sums["_t"], "left")
-    return joined.withColumn(
-        "lex_score",
-        F.struct(F.coalesce("s", F.lit(0)).cast("bigint").alias("s"), F.coalesce("h", F.lit(0)).cast("bigint").alias("h")),
-    ).drop("_t", "s", "h")
-
-
 def with_lexicon_score(posts: DataFrame, lexicon: DataFrame, text: str = "text") -> DataFrame:
     """Add ``lex_score`` (weighted sum ``s`` and hit count ``h``),
     ``polarity`` (unrounded) and ``sentiment_tb``.
 
-    A lexicon of up to ``MAX_MAP_LEXICON`` words is scored in-row with no
-    shuffle; a larger one through a join on the distinct texts.
+    The lexicon is looked up in the row, without a shuffle.
     """
-    try:
-        scored = with_score_sums(posts, F.col(text), lexicon_lookup(lexicon, max_words=MAX_MAP_LEXICON))
-    except LexiconTooLarge:
-        if posts.isStreaming:
-            raise
-        scored = _join_scores(posts, lexicon, text)
+    scored = with_score_sums(posts, F.col(text), lexicon_lookup(lexicon))
     s, h = F.col("lex_score.s"), F.col("lex_score.h")
     return scored.withColumn("polarity", polarity_of(s, h)).withColumn("sentiment_tb", sentiment_label(s, h))
 

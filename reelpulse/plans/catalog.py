@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from reelpulse.operators import catalog as ops
 from reelpulse.functions.numbers import year_as_int
 from reelpulse.operators.cleaning import clean_catalog as clean_of, cleaning_counts, rejection_reason
-from reelpulse.session import work_dir
+from reelpulse.session import stored, work_dir
 from reelpulse.sinks.reports import read_lines, write_tsv
 from reelpulse.tables import CATALOG_TITLES, load_spread
 
@@ -61,21 +61,21 @@ def publish_catalog_reports(spark: SparkSession, tables: str) -> DataFrame:
 
 def genre_type_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Genre entries per genre and type over the raw catalog, also written as the genre report."""
-    counts = ops.genre_type_counts(titles(spark, tables))
+    counts = stored(ops.genre_type_counts(titles(spark, tables)), "genre-counts")
     write_genre_report(counts, f"{work_dir(spark, 'reports')}/genre_count")
     return counts
 
 
 def country_year_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Titles per listed country and year over the raw catalog, also written as the country report."""
-    counts = ops.country_year_counts(titles(spark, tables))
+    counts = stored(ops.country_year_counts(titles(spark, tables)), "country-counts")
     write_country_report(counts, f"{work_dir(spark, 'reports')}/country_year")
     return counts
 
 
 def genre_duration_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Movies, total and mean minutes per genre, also written as the duration report."""
-    totals = ops.genre_duration_totals(titles(spark, tables))
+    totals = stored(ops.genre_duration_totals(titles(spark, tables)), "duration-totals")
     write_duration_report(totals, f"{work_dir(spark, 'reports')}/duration_avg")
     return totals
 
@@ -100,7 +100,8 @@ def catalog_rejects(spark: SparkSession, tables: str) -> DataFrame:
     (with their reason) to separate folders, and return the rejected ones."""
     out = work_dir(spark, "catalog-cleaning")
     split_by_cleaning(titles(spark, tables), out)
-    return spark.read.parquet(f"{out}/outcome=rejected").select("show_id", "reason")
+    written = spark.read.schema("show_id string, reason string, outcome string").parquet(out)
+    return written.where("outcome = 'rejected'").select("show_id", "reason")
 
 
 def split_by_cleaning(raw: DataFrame, folder: str) -> None:
@@ -114,6 +115,11 @@ def split_by_cleaning(raw: DataFrame, folder: str) -> None:
     labelled.write.mode("overwrite").partitionBy("outcome").parquet(folder)
 
 
+def leading_countries_per_year(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The leading producing countries of each release year over the raw catalog."""
+    return ops.leading_countries(ops.country_year_counts(titles(spark, tables)), k)
+
+
 def catalog_cleaning_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Rows before and after the batch cleaning."""
     return cleaning_counts(titles(spark, tables))
@@ -188,7 +194,7 @@ def catalog_batch_report(spark: SparkSession, tables: str) -> DataFrame:
     ``n`` its count and ``value`` its measure where there is one (mean
     minutes, or for year_stats one statistic per row).
     """
-    c = clean(spark, tables)
+    c = stored(clean(spark, tables).select("type", "country", "listed_in", "release_year", "duration"), "clean-catalog")
 
     def part(name: str, df: DataFrame, key: str, sub_key=None, n="n", value=None) -> DataFrame:
         return df.select(

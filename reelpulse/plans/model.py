@@ -15,7 +15,7 @@ from reelpulse.sinks import scored_csv
 from reelpulse.streaming.relay import score_lines
 from reelpulse.tables import LABELLED_POSTS, STOP_WORDS, load_spread, load_table
 
-_MODELS: dict[tuple[str, str], tuple[str, PipelineModel]] = {}
+_MODELS: dict[tuple, PipelineModel] = {}
 
 
 def labelled(spark: SparkSession, tables: str) -> DataFrame:
@@ -33,22 +33,20 @@ def stops(spark: SparkSession, tables: str) -> list[str]:
     return ml.stop_word_list(load_table(spark, tables, STOP_WORDS))
 
 
-def sentiment_model(spark: SparkSession, tables: str) -> PipelineModel:
-    """The model fitted on the labelled posts of ``tables``; it is fitted
-    once per application and saved in the shared folder for scoring jobs."""
-    key = (spark.sparkContext.applicationId, tables)
-    if key not in _MODELS:
-        model = ml.fit_sentiment_model(labelled(spark, tables), stops(spark, tables))
-        path = f"{work_dir(spark, 'sentiment-model')}"
-        model.write().overwrite().save(path)
-        _MODELS[key] = (path, model)
-    return _MODELS[key][1]
+def _files(table: DataFrame) -> tuple:
+    """Names, sizes and times of a table's files: they change when its rows do."""
+    facts = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(sorted(map(tuple, facts.collect())))
 
 
-def saved_model_path(spark: SparkSession, tables: str) -> str:
-    """Where the fitted model of ``tables`` is saved for other applications."""
-    sentiment_model(spark, tables)
-    return _MODELS[(spark.sparkContext.applicationId, tables)][0]
+def sentiment_model(spark: SparkSession, tables: str) -> PipelineModel:
+    """The model fitted on the labelled posts of ``tables``, for jobs that
+    score with it. It is fitted anew when the files of its tables change."""
+    key = (spark.sparkContext.applicationId, *[_files(load_table(spark, tables, t)) for t in (LABELLED_POSTS, STOP_WORDS)])
+    if key not in _MODELS:
+        _MODELS.clear()
+        _MODELS[key] = ml.fit_sentiment_model(labelled(spark, tables), stops(spark, tables))
+    return _MODELS[key]
 
 
 def tokenize_posts(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,8 +72,9 @@ def tfidf_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fit_sentiment_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Fit (and save) the model, and return its predictions on the training rows."""
-    model = sentiment_model(spark, tables)
+    """Fit and save the model, and return its predictions on the training rows."""
+    model = ml.fit_sentiment_model(labelled(spark, tables), stops(spark, tables))
+    model.write().save(work_dir(spark, "sentiment-model"))
     train = labelled(spark, tables).where(F.col("text").isNotNull() & F.col("label").isNotNull())
     return ml.predict(train, model).select("text_id", "label", "prediction")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelpulse.operators import posts as ops
 from reelpulse.operators import timeline as tl
-from reelpulse.session import work_dir
+from reelpulse.session import stored, work_dir
 from reelpulse.streaming.relay import accepted_posts, write_decoded
 from reelpulse.tables import FEED_LINES, FEED_POSTS, SENTIMENT_LEXICON, load_spread, load_table
 
@@ -82,7 +82,7 @@ def recent_timeline(spark: SparkSession, tables: str) -> DataFrame:
 
 def cumulative_sentiment(spark: SparkSession, tables: str) -> DataFrame:
     """Running totals of each label over the timeline."""
-    return tl.cumulative_counts(sentiment_timeline(spark, tables).drop("time"))
+    return tl.cumulative_counts(stored(sentiment_timeline(spark, tables).drop("time"), "timeline"))
 
 
 def cumulative_sentiment_share(spark: SparkSession, tables: str) -> DataFrame:
@@ -119,7 +119,8 @@ def feed_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
     their reason) to separate folders, and return the rejected lines."""
     out = work_dir(spark, "relay-parse")
     write_decoded(lines(spark, tables), out)
-    return spark.read.parquet(f"{out}/outcome=rejected").select("line_id", "value", "reason")
+    written = spark.read.schema("line_id bigint, value string, reason string, outcome string").parquet(out)
+    return written.where("outcome = 'rejected'").select("line_id", "value", "reason")
 
 
 def sliding_volume(spark: SparkSession, tables: str) -> DataFrame:

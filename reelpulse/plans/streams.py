@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from reelpulse.operators.posts import with_lexicon_score, with_text
+from reelpulse.operators.timeline import recent_windows
 from reelpulse.plans.model import sentiment_model
 from reelpulse.plans.posts import lexicon
-from reelpulse.session import work_dir
-from reelpulse.sinks.scored_csv import read_scored_csv, write_scored_csv
+from reelpulse.session import path_exists, work_dir
+from reelpulse.sinks.scored_csv import SCORED_SCHEMA, read_scored_csv, write_scored_csv
 from reelpulse.sinks.upsert import latest
 from reelpulse.sources import relay as src
 from reelpulse.streaming import relay as jobs
@@ -42,6 +44,11 @@ def relay_stream(spark: SparkSession, tables: str, max_files_per_trigger: int |
     return src.relay_lines(spark, folder, pattern, max_files_per_trigger, partitions=cores)
 
 
+def labelled_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The relay's posts with their lexicon label."""
+    return with_lexicon_score(jobs.accepted_posts(relay_stream(spark, tables)), lexicon(spark, tables), "full_text")
+
+
 def _run(query) -> None:
     """Wait for a draining query to finish."""
     query.awaitTermination()
@@ -60,21 +67,20 @@ def stream_scored_posts(spark: SparkSession, tables: str) -> DataFrame:
     model = sentiment_model(spark, tables)
     _run(jobs.scored_log(relay_stream(spark, tables), lexicon(spark, tables), model,
                          f"{out}/log", f"{out}/checkpoint", DRAIN))
-    return spark.read.parquet(f"{out}/log")
+    return jobs.read_log(spark, f"{out}/log", jobs.SCORED_LOG).drop("arrived_at", "full_text")
 
 
 def running_sentiment_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Running posts per lexicon label kept in stream state; returns the latest totals."""
     out = work_dir(spark, "label-totals")
-    _run(jobs.running_label_counts(relay_stream(spark, tables), lexicon(spark, tables),
-                                   f"{out}/table", f"{out}/checkpoint", DRAIN))
+    _run(jobs.running_label_counts(labelled_stream(spark, tables), f"{out}/table", f"{out}/checkpoint", DRAIN))
     return latest(spark, f"{out}/table", ["sentiment"], "sentiment string, n bigint")
 
 
 def _keyword_totals(spark: SparkSession, tables: str) -> str:
     """Run the keyword totals stream; returns its upsert table."""
     out = work_dir(spark, "keyword-totals")
-    _run(jobs.running_keyword_counts(relay_stream(spark, tables), f"{out}/table", f"{out}/checkpoint", DRAIN))
+    _run(jobs.running_keyword_counts(jobs.accepted_posts(relay_stream(spark, tables)), f"{out}/table", f"{out}/checkpoint", DRAIN))
     return f"{out}/table"
 
 
@@ -89,13 +95,30 @@ def running_top_keywords(spark: SparkSession, tables: str, k: int = 20) -> DataF
     return totals.orderBy(F.desc("n"), "word").limit(k)
 
 
+VOLUME = "window_start timestamp, window_end timestamp, n bigint"
+TIMELINE = "window_start timestamp, time string, pos bigint, neg bigint, neu bigint"
+
+
 def stream_sentiment_timeline(spark: SparkSession, tables: str) -> DataFrame:
     """Posts per lexicon label in 5-second windows of arrival time, as a stream."""
     out = work_dir(spark, "arrival-timeline")
-    _run(jobs.arrival_timeline(relay_stream(spark, tables), lexicon(spark, tables),
-                               f"{out}/table", f"{out}/checkpoint", DRAIN))
-    return latest(spark, f"{out}/table", ["window_start"],
-                  "window_start timestamp, time string, pos bigint, neg bigint, neu bigint")
+    _run(jobs.live_timeline(labelled_stream(spark, tables), f"{out}/table", f"{out}/checkpoint", DRAIN))
+    return latest(spark, f"{out}/table", ["window_start"], TIMELINE)
+
+
+def stream_recent_timeline(spark: SparkSession, tables: str) -> DataFrame:
+    """The latest 50 windows of the live timeline's table, oldest first."""
+    return recent_windows(stream_sentiment_timeline(spark, tables))
+
+
+def stream_creation_timeline(spark: SparkSession, tables: str) -> DataFrame:
+    """Posts of the feed per lexicon label in windows of the time they were made, as a stream."""
+    out = work_dir(spark, "creation-timeline")
+    folder, pattern = table_stream_location(spark, tables, FEED_POSTS)
+    feed = src.feed_posts(spark, folder, pattern, partitions=spark.sparkContext.defaultParallelism)
+    scored = with_lexicon_score(with_text(feed), lexicon(spark, tables))
+    _run(jobs.live_timeline(scored, f"{out}/table", f"{out}/checkpoint", DRAIN, ts="created_at"))
+    return latest(spark, f"{out}/table", ["window_start"], TIMELINE)
 
 
 def stream_sliding_volume(spark: SparkSession, tables: str) -> DataFrame:
@@ -103,7 +126,7 @@ def stream_sliding_volume(spark: SparkSession, tables: str) -> DataFrame:
     out = work_dir(spark, "sliding-volume")
     _run(jobs.sliding_volume(relay_stream(spark, tables), f"{out}/table", f"{out}/checkpoint", DRAIN))
     return latest(spark, f"{out}/table", ["window_start"],
-                  "window_start timestamp, window_end timestamp, n bigint")
+                  VOLUME)
 
 
 def stream_topic_posts(spark: SparkSession, tables: str) -> DataFrame:
@@ -130,24 +153,26 @@ def sentiment_stream_app(spark: SparkSession, tables: str) -> DataFrame:
     out = work_dir(spark, "sentiment-app")
     _run(jobs.land_lines(relay_stream(spark, tables), f"{out}/landed", f"{out}/ck/landed", DRAIN))
     landed = src.relay_lines(spark, f"{out}/landed", partitions=spark.sparkContext.defaultParallelism)
-    lex = lexicon(spark, tables)
-    model = sentiment_model(spark, tables)
-    queries = [
-        jobs.scored_log(landed, lex, model, f"{out}/log", f"{out}/ck/log", DRAIN),
-        jobs.running_label_counts(landed, lex, f"{out}/labels", f"{out}/ck/labels", DRAIN),
-        jobs.running_keyword_counts(landed, f"{out}/keywords", f"{out}/ck/keywords", DRAIN),
-        jobs.arrival_timeline(landed, lex, f"{out}/timeline", f"{out}/ck/timeline", DRAIN),
-        jobs.sliding_volume(landed, f"{out}/volume", f"{out}/ck/volume", DRAIN),
-    ]
+    log = f"{out}/log"
+    volume = jobs.sliding_volume(landed, f"{out}/volume", f"{out}/ck/volume", DRAIN)
+    _run(jobs.scored_log(landed, lexicon(spark, tables), sentiment_model(spark, tables), log, f"{out}/ck/log", DRAIN))
+    queries = [volume]
+    if path_exists(spark, log):
+        scored = jobs.follow_log(spark, log, jobs.SCORED_LOG)
+        queries += [
+            jobs.running_label_counts(scored, f"{out}/labels", f"{out}/ck/labels", DRAIN),
+            jobs.running_keyword_counts(scored, f"{out}/keywords", f"{out}/ck/keywords", DRAIN),
+            jobs.live_timeline(scored, f"{out}/timeline", f"{out}/ck/timeline", DRAIN),
+        ]
     jobs.wait_all(queries)
-    save_results(spark, f"{out}/log", f"{out}/results")
+    saved = save_results(spark, log, f"{out}/results")
     sinks = {
-        "scored_log": spark.read.parquet(f"{out}/log"),
-        "label_totals": latest(spark, f"{out}/labels", ["sentiment"]),
-        "keyword_totals": latest(spark, f"{out}/keywords", ["word"]),
-        "timeline": latest(spark, f"{out}/timeline", ["window_start"]),
-        "sliding_volume": latest(spark, f"{out}/volume", ["window_start"]),
-        "saved_results": read_scored_csv(spark, f"{out}/results"),
+        "scored_log": jobs.read_log(spark, log, jobs.SCORED_LOG),
+        "label_totals": latest(spark, f"{out}/labels", ["sentiment"], "sentiment string, n bigint"),
+        "keyword_totals": latest(spark, f"{out}/keywords", ["word"], "word string, n bigint"),
+        "timeline": latest(spark, f"{out}/timeline", ["window_start"], TIMELINE),
+        "sliding_volume": latest(spark, f"{out}/volume", ["window_start"], VOLUME),
+        "saved_results": read_scored_csv(spark, f"{out}/results") if saved else spark.createDataFrame([], SCORED_SCHEMA),
     }
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("sink"), "rows")
              for name, df in sinks.items()]
@@ -160,11 +185,7 @@ def sentiment_stream_app(spark: SparkSession, tables: str) -> DataFrame:
 def save_results(spark: SparkSession, log: str, folder: str) -> bool:
     """Save the scored log as CSV with a header, as done when the live job
     stops; writes nothing when the log is empty."""
-    try:
-        rows = spark.read.parquet(log)
-    except Exception:  # no micro-batch has written to the log yet
-        return False
-    return write_scored_csv(rows, folder)
+    return write_scored_csv(jobs.read_log(spark, log, jobs.SCORED_LOG), folder)
 
 
 def drain_scored_log(spark: SparkSession, source: str, tables: str, log: str, checkpoint: str,

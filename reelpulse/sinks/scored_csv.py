@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelpulse.session import path_exists
+
 SCORED_COLUMNS = ["text", "sentiment_tb", "sentiment_ml", "polarity", "timestamp"]
 SCORED_SCHEMA = "text string, sentiment_tb string, sentiment_ml string, polarity double, timestamp string"
 
@@ -19,10 +21,13 @@ _OPTIONS = {
 
 def write_scored_csv(scored: DataFrame, folder: str) -> bool:
     """Write the scored rows as CSV with a header into ``folder``, replacing
-    earlier output. Writes nothing and returns False when there are no rows."""
+    earlier output. Without rows it returns False and writes nothing, unless
+    there is earlier output, which is then replaced by an empty file."""
+    out = scored.select(*SCORED_COLUMNS)
     if scored.isEmpty():
+        if path_exists(scored.sparkSession, folder):
+            out.limit(0).coalesce(1).write.mode("overwrite").options(**_OPTIONS).csv(folder)
         return False
-    out = scored.select(*SCORED_COLUMNS)
     out.write.mode("overwrite").options(**_OPTIONS).csv(folder)
     return True
 

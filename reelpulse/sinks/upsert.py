@@ -12,6 +12,8 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from reelpulse.session import path_exists
+
 
 def batch_writer(table: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -22,6 +24,8 @@ def batch_writer(table: str) -> Callable[[DataFrame, int], None]:
 
 def latest(spark: SparkSession, table: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """The newest row per key of an upsert table."""
+    if schema and not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
     reader = spark.read
     if schema:
         reader = reader.schema(schema + ", batch_id bigint")

@@ -44,24 +44,19 @@ def feed_posts(spark: SparkSession, directory: str, pattern: str | None = None,
 
 def text_lines(spark: SparkSession, directory: str, pattern: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """``(arrived_at, value)`` lines of text files landing in ``directory``,
-    stamped with the time their micro-batch reads them."""
-    from pyspark.sql import functions as F
-
+    """Lines (``value``) of text files landing in ``directory``; land them with
+    ``streaming.relay.land_text_lines`` to give them a number and a time."""
     reader = spark.readStream.format("text")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.load(directory).select(F.current_timestamp().alias("arrived_at"), "value")
+    return reader.load(directory).select("value")
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """``(arrived_at, value)`` lines from a TCP relay, stamped on arrival.
+    """Lines (``value``) from a TCP relay.
 
     A socket is not replayable and gives no sequence numbers, so use it only
-    to land lines in files for the other queries."""
-    from pyspark.sql import functions as F
-
-    raw = spark.readStream.format("socket").option("host", host).option("port", port).load()
-    return raw.select(F.current_timestamp().alias("arrived_at"), F.col("value"))
+    with ``streaming.relay.land_text_lines``, for the other queries to read."""
+    return spark.readStream.format("socket").option("host", host).option("port", port).load()

@@ -4,8 +4,8 @@ Each job is a Structured Streaming query with its own checkpoint, reading
 landed Parquet files, so it can be stopped and restarted at any point
 without losing or repeating rows:
 
-* append jobs (landing, scored log, topic posts, model labels) write to a
-  file sink, which commits each micro-batch exactly once;
+* append jobs (landing, scored log, topic posts, model labels) commit each
+  micro-batch exactly once;
 * aggregate jobs (label and keyword totals, timelines, sliding volume) keep
   their totals in the state store and upsert the changed rows of every
   micro-batch into a table (``sinks.upsert``).
@@ -16,8 +16,10 @@ or a processing-time trigger to run live.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse.functions.relay import decode_lines
@@ -28,11 +30,15 @@ from reelpulse.operators.posts import (
     drop_blank_lines, filter_topics, keyword_words, parse_posts, with_lexicon_score,
 )
 from reelpulse.operators.timeline import sentiment_timeline, sliding_counts
+from reelpulse.session import path_exists
 from reelpulse.sinks.upsert import batch_writer
 
 SCORE_EVERY = {"processingTime": "5 seconds"}
 VOLUME_EVERY = {"processingTime": "10 seconds"}
-DEFAULT_LATENESS = "10 minutes"
+SCORED_LOG = (
+    "line_id bigint, arrived_at timestamp, full_text string, text string, sentiment_tb string, sentiment_ml string, "
+    "polarity double, timestamp string"
+)
 
 
 def accepted_posts(lines: DataFrame) -> DataFrame:
@@ -57,7 +63,7 @@ def score_lines(lines: DataFrame, lexicon: DataFrame, model: PipelineModel) -> D
     posts = with_lexicon_score(accepted_posts(lines), lexicon, "full_text")
     posts = predict(posts, model, text="full_text")
     return posts.select(
-        "line_id", "arrived_at",
+        "line_id", "arrived_at", "full_text",
         preview("full_text").alias("text"), "sentiment_tb", "sentiment_ml",
         polarity_rounded("lex_score.s", "lex_score.h").alias("polarity"), "timestamp",
     )
@@ -84,60 +90,99 @@ def upsert_to_table(df: DataFrame, table: str, checkpoint: str, trigger: dict |
     return _start(writer, trigger)
 
 
+def publish(stream: DataFrame, transform: Callable[[DataFrame, int], DataFrame], log: str, checkpoint: str,
+            trigger: dict | None = None, fmt: str = "parquet", **options: str) -> StreamingQuery:
+    """Append each micro-batch, transformed as an ordinary DataFrame, to a log.
+
+    A batch has a folder of its own. One that was written before a crash kept
+    the checkpoint from noting it is left as it is when it comes again, so
+    readers see every row once. Batches without rows write nothing.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{log}/batch_id={batch_id}"
+        if path_exists(batch.sparkSession, f"{folder}/_SUCCESS"):
+            return
+        rows = transform(batch, batch_id).persist()
+        if not rows.isEmpty():
+            rows.write.mode("overwrite").format(fmt).options(**options).save(folder)
+        rows.unpersist()
+
+    return _start(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger)
+
+
+def read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
+    """The rows published so far; none if no batch had any."""
+    if not path_exists(spark, log):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(log)
+
+
+def follow_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
+    """The rows of a log as a stream, in the order in which they are published."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(log)
+
+
 def land_lines(lines: DataFrame, landing: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Land raw lines with their arrival time and sequence number, unchanged."""
     return append_to_files(lines.select("line_id", "arrived_at", "value"), landing, checkpoint, trigger)
 
 
+def land_text_lines(lines: DataFrame, landing: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Land lines of a source that numbers none, such as text files or a socket.
+
+    A line's number is made of its micro-batch, task and place. Batches are
+    counted on after a restart, so later lines have larger numbers and none is
+    used twice: there is room for 8 million batches of 4,096 tasks of 268
+    million lines. Lines of one batch arrive at the same time.
+    """
+    def number(batch: DataFrame, batch_id: int) -> DataFrame:
+        place = F.monotonically_increasing_id()
+        task, row = F.shiftright(place, 33), place.bitwiseAND(F.lit((1 << 33) - 1))
+        line_id = F.lit(batch_id << 40).cast("bigint") + F.shiftleft(task, 28) + row
+        return batch.select(line_id.alias("line_id"), F.current_timestamp().alias("arrived_at"), "value")
+
+    return publish(lines, number, landing, checkpoint, trigger)
+
+
 def scored_log(lines: DataFrame, lexicon: DataFrame, model: PipelineModel, log: str, checkpoint: str,
                trigger: dict | None = SCORE_EVERY, fmt: str = "parquet") -> StreamingQuery:
-    """Append scored posts to a durable log; empty micro-batches write nothing.
+    """Append scored posts to a durable log (``SCORED_LOG``), from which the
+    running totals and the timeline can follow without scoring again.
 
     ``fmt="csv"`` writes the log as CSV part files with a header instead.
     """
-    scored = score_lines(lines, lexicon, model).drop("arrived_at")
-    if fmt == "csv":
-        writer = (
-            scored.writeStream.format("csv").outputMode("append").option("checkpointLocation", checkpoint)
-            .option("path", log).option("header", "true").option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-        )
-        return _start(writer, trigger)
-    return append_to_files(scored, log, checkpoint, trigger)
-
-
-def running_label_counts(lines: DataFrame, lexicon: DataFrame, table: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    scored = with_lexicon_score(accepted_posts(lines), lexicon, "full_text")
+    options = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return publish(lines, lambda batch, _: score_lines(batch, lexicon, model), log, checkpoint, trigger, fmt,
+                   **(options if fmt == "csv" else {}))
+
+
+def running_label_counts(scored: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Posts per lexicon label since the start, of posts with ``sentiment_tb``."""
     totals = scored.groupBy(F.col("sentiment_tb").alias("sentiment")).agg(F.count(F.lit(1)).alias("n"))
     return upsert_to_table(totals, table, checkpoint, trigger)
 
 
-def running_keyword_counts(lines: DataFrame, table: str, checkpoint: str,
+def running_keyword_counts(posts: DataFrame, table: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    totals = keyword_words(accepted_posts(lines), "full_text").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    """Occurrences of each keyword since the start, in posts with ``full_text``."""
+    totals = keyword_words(posts, "full_text").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return upsert_to_table(totals, table, checkpoint, trigger)
 
 
-def arrival_timeline(lines: DataFrame, lexicon: DataFrame, table: str, checkpoint: str,
-                     trigger: dict | None = None, lateness: str = DEFAULT_LATENESS,
-                     size: str = "5 seconds") -> StreamingQuery:
-    """Posts per lexicon label in tumbling windows of arrival time.
+def live_timeline(scored: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
+                  ts: str = "arrived_at", size: str = "5 seconds") -> StreamingQuery:
+    """Posts per lexicon label in tumbling windows of ``ts``.
 
-    The watermark lets the state of closed windows go; lines arrive in
-    order, so none is older than the watermark.
+    Windows stay open, so that a post counts in its own however late it comes;
+    the state is one small row for each window.
     """
-    posts = accepted_posts(lines).withWatermark("arrived_at", lateness)
-    scored = with_lexicon_score(posts, lexicon, "full_text")
-    return upsert_to_table(sentiment_timeline(scored, "arrived_at", size), table, checkpoint, trigger)
+    return upsert_to_table(sentiment_timeline(scored, ts, size), table, checkpoint, trigger)
 
 
 def sliding_volume(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = VOLUME_EVERY,
-                   lateness: str = DEFAULT_LATENESS, size: str = "30 seconds",
-                   slide: str = "10 seconds") -> StreamingQuery:
-    """Non-blank lines per sliding window of arrival time, malformed ones included."""
-    counted = drop_blank_lines(lines).withWatermark("arrived_at", lateness)
-    return upsert_to_table(sliding_counts(counted, "arrived_at", size, slide), table, checkpoint, trigger)
+                   size: str = "30 seconds", slide: str = "10 seconds") -> StreamingQuery:
+    """Non-blank lines per sliding window of arrival time, malformed and late ones included."""
+    return upsert_to_table(sliding_counts(drop_blank_lines(lines), "arrived_at", size, slide), table, checkpoint, trigger)
 
 
 def topic_posts(posts: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
@@ -154,26 +199,7 @@ def model_labels(lines: DataFrame, model: PipelineModel, sink: str, checkpoint:
     return append_to_files(labelled, sink, checkpoint, trigger)
 
 
-def recent_from_table(spark, table: str, n: int = 50) -> DataFrame:
-    """The latest ``n`` windows of an arrival-timeline upsert table, oldest
-    first, as kept for the live chart."""
-    from reelpulse.operators.timeline import recent_windows
-    from reelpulse.sinks.upsert import latest
-
-    return recent_windows(latest(spark, table, ["window_start"]), n)
-
-
 def wait_all(queries: list[StreamingQuery]) -> None:
     """Wait for queries started with ``availableNow`` to drain their input."""
     for q in queries:
         q.awaitTermination()
-
-
-def stop_gracefully(queries: list[StreamingQuery], timeout_s: float = 60.0) -> None:
-    """Stop live queries after their running micro-batch completes."""
-    for q in queries:
-        if q.isActive:
-            q.processAllAvailable()
-            q.stop()
-    for q in queries:
-        q.awaitTermination(timeout_s)

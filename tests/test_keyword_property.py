@@ -1,4 +1,4 @@
-"""Keyword extraction agrees with Python's white-space split on generated texts."""
+"""Keyword extraction on generated texts made of pieces with a known keyword."""
 
 from __future__ import annotations
 
@@ -6,28 +6,21 @@ from hypothesis import HealthCheck, given, settings, strategies as st
 
 from reelpulse.operators.posts import keyword_occurrences, keyword_words
 
-PIECES = ["This", "this", "#tags", "@name", "wow!", "the", "Été", "naïve", "ABCD", "abc", "aébç", "日本語です", "x" * 5]
-GAPS = [" ", "  ", "\t", "\n", " ", "　", " ", "\x1c", " \r\n"]
-texts = st.lists(st.tuples(st.sampled_from(GAPS), st.sampled_from(PIECES)), max_size=10).map(
-    lambda parts: "".join(g + p for g, p in parts)
-)
-
-
-def expected(text: str) -> list[str]:
-    return [w.lower() for w in text.split() if len(w) > 3 and not w.startswith(("#", "@"))]
+#: Each piece of text with the keyword it gives, written out by hand.
+KEYWORD_OF = {
+    "This": "this", "this": "this", "#tags": None, "@name": None, "wow!": "wow!", "the": None, "Été": None, "naïve": "naïve",
+    "ABCD": "abcd", "abc": None, "aébç": "aébç", "日本語です": "日本語です", "xxxxx": "xxxxx",
+}
+GAPS = [" ", "  ", "\t", "\n", "\u00a0", "\u3000", "\u2009", "\x1c", " \r\n"]
+texts = st.lists(st.tuples(st.sampled_from(GAPS), st.sampled_from(sorted(KEYWORD_OF))), max_size=10)
 
 
 @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(texts, min_size=30, max_size=100))
-def test_keywords_match_python_split(spark, batch):
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "n int, text string")
-    got: dict[int, list[tuple[int, str]]] = {}
-    for r in keyword_occurrences(df, keep=["n"]).collect():
-        got.setdefault(r.n, []).append((r.pos, r.word))
-    flat: dict[int, list[str]] = {}
-    for r in keyword_words(df, keep=["n"]).collect():
-        flat.setdefault(r.n, []).append(r.word)
-    for i, t in enumerate(batch):
-        want = expected(t)
-        assert [w for _, w in sorted(got.get(i, []))] == want, t
-        assert sorted(flat.get(i, [])) == sorted(want), t
+def test_keywords_of_known_pieces(spark, batch):
+    rows = [(i, "".join(gap + piece for gap, piece in text)) for i, text in enumerate(batch)]
+    df = spark.createDataFrame(rows, "n int, text string")
+    in_order = sorted((r.n, r.pos, r.word) for r in keyword_occurrences(df, keep=["n"]).collect())
+    known = [(i, KEYWORD_OF[piece]) for i, text in enumerate(batch) for _, piece in text if KEYWORD_OF[piece]]
+    assert [(n, word) for n, _, word in in_order] == known
+    assert sorted((r.n, r.word) for r in keyword_words(df, keep=["n"]).collect()) == sorted(known)

@@ -64,11 +64,13 @@ def test_rounding_halves_away_from_zero(spark, lexicon):
     assert [g[2] for g in got] == [0.124, -0.124]
 
 
-def test_join_scoring_equals_in_row_scoring(spark, lexicon, monkeypatch):
-    texts = ["not good", "very good superb", "bad bad", "never good", "", "no words here", "good"] * 3
-    in_row = score(spark, lexicon, texts)
-    monkeypatch.setattr(ops, "MAX_MAP_LEXICON", 2)
-    assert score(spark, lexicon, texts) == in_row
+def test_lexicon_of_any_size(spark, lexicon):
+    texts = ["not good", "very good superb", "bad bad", "never good", "", "no words here", "good"]
+    more = spark.range(5000).selectExpr("translate(cast(id as string), '0123456789', 'abcdefghij') || 'zz' word", "cast(id % 2001 - 1000 as int) milli")
+    large = lexicon.select("word", "milli").union(more)
+    assert score(spark, large, texts) == score(spark, lexicon, texts)
+    # word number 2000 scores 1000 thousandths, number 1001 scores 1, number 0 scores -1000
+    assert [g[2] for g in score(spark, large, ["caaazz", "baabzz", "azz"])] == [1.0, 0.001, -1.0]
 
 
 def test_keywords(spark):
@@ -125,6 +127,22 @@ def test_line_fields(spark):
     assert (got[2].reason, got[2].timestamp, got[2].ts) == (None, "garbage", None)
 
 
+@pytest.mark.parametrize("timestamp,read", [
+    ("2024-01-01T10:00", "2024-01-01T10:00:00"), ("2024-01-01 10:00:05.5", "2024-01-01T10:00:05.500000"),
+    ("12:30:00", None), ("2024-01-01", None), ("2024-13-01T10:00", None), ("2024", None),
+])
+def test_only_iso_date_times_are_read(spark, timestamp, read):
+    df = spark.createDataFrame([(f'{{"text":"a","timestamp":"{timestamp}"}}',)], "value string")
+    ts = decode_lines(df).first().ts
+    assert (ts and ts.isoformat()) == read
+
+
+def test_last_of_repeated_members_counts(spark):
+    df = spark.createDataFrame([('{"text":"a","x":1,"text":"b","x":2}',)], "value string")
+    row = decode_lines(df).first()
+    assert (row.reason, row.text) == (None, "b")
+
+
 def test_label_counts_order(spark):
     df = spark.createDataFrame([("Neutre",), ("Positif",), ("Positif",), ("Négatif",)], "sentiment_tb string")
     assert [(r.sentiment, r.n) for r in ops.label_counts(df, "sentiment_tb").collect()] == [

@@ -7,13 +7,15 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from reelpulse.functions.text import is_filled
 from reelpulse.operators import timeline as tl
+from reelpulse.operators.posts import keyword_counts, with_lexicon_score
 from reelpulse.plans.model import sentiment_model
 from reelpulse.plans.posts import lexicon
 from reelpulse.sinks.upsert import latest
 from reelpulse.sources import relay as src
 from reelpulse.streaming import relay as jobs
-from reelpulse.tables import load_table
+from reelpulse.tables import FEED_LINES_SCHEMA, load_table
 from tests.compare import rows_of
 
 DRAIN = {"availableNow": True}
@@ -42,18 +44,21 @@ def test_scored_log_resumes_without_loss_or_repeats(spark, sf0001, tmp_path):
 
 
 def test_running_totals_and_timelines_match_batch(spark, sf0001, tmp_path):
+    """Files land out of time order: the latest lines first."""
     source = str(tmp_path / "src")
     lex = lexicon(spark, sf0001)
-    for _ in land_in_parts(spark, sf0001, source, 3):
+    lines = load_table(spark, sf0001, "feed_lines")
+    lo, hi = lines.agg(F.min("line_id"), F.max("line_id")).first()
+    for i in (2, 0, 1):
+        lines.where(F.floor((F.col("line_id") - lo) * 3 / (hi - lo + 1)) == i).write.mode("append").parquet(source)
         stream = src.relay_lines(spark, source, max_files_per_trigger=1)
-        jobs.running_keyword_counts(stream, str(tmp_path / "kw"), str(tmp_path / "ck_kw"), DRAIN).awaitTermination()
-        jobs.arrival_timeline(stream, lex, str(tmp_path / "tl"), str(tmp_path / "ck_tl"), DRAIN).awaitTermination()
+        posts = jobs.accepted_posts(stream)
+        scored = with_lexicon_score(posts, lex, "full_text")
+        jobs.running_keyword_counts(posts, str(tmp_path / "kw"), str(tmp_path / "ck_kw"), DRAIN).awaitTermination()
+        jobs.live_timeline(scored, str(tmp_path / "tl"), str(tmp_path / "ck_tl"), DRAIN).awaitTermination()
         jobs.sliding_volume(stream, str(tmp_path / "vol"), str(tmp_path / "ck_vol"), DRAIN).awaitTermination()
-        jobs.running_label_counts(stream, lex, str(tmp_path / "lb"), str(tmp_path / "ck_lb"), DRAIN).awaitTermination()
-    lines = load_table(spark, sf0001, "feed_lines")
+        jobs.running_label_counts(scored, str(tmp_path / "lb"), str(tmp_path / "ck_lb"), DRAIN).awaitTermination()
     posts = jobs.accepted_posts(lines)
-    from reelpulse.operators.posts import keyword_counts, with_lexicon_score
-    from reelpulse.functions.text import is_filled
 
     assert rows_of(latest(spark, str(tmp_path / "kw"), ["word"])) == rows_of(keyword_counts(posts, "full_text"))
     scored = with_lexicon_score(posts, lex, "full_text")
@@ -65,6 +70,27 @@ def test_running_totals_and_timelines_match_batch(spark, sf0001, tmp_path):
     assert sum(r.n for r in labels.collect()) == posts.count()
 
 
+def test_text_lines_get_numbers_that_restarts_keep(spark, tmp_path):
+    source, landed, ck = tmp_path / "text", str(tmp_path / "landed"), str(tmp_path / "ck")
+    source.mkdir()
+    seen: dict[int, str] = {}
+    for i in range(3):
+        (source / f"{i}.txt").write_text(f"same\n\nline {i}\n", encoding="utf-8")  # made up for the test
+        jobs.land_text_lines(src.text_lines(spark, str(source)), landed, ck, DRAIN).awaitTermination()
+        rows = {r.line_id: r.value for r in jobs.read_log(spark, landed, FEED_LINES_SCHEMA).collect()}
+        assert sorted(rows.values()) == sorted(["same", "", "line 0", "same", "", "line 1", "same", "", "line 2"][:3 * (i + 1)])
+        assert seen.items() <= rows.items() and min(rows.keys() - seen.keys()) > max(seen, default=-1)
+        seen = rows
+
+
+def test_a_batch_published_before_a_crash_is_not_repeated(spark, sf0001, tmp_path):
+    source, log = str(tmp_path / "src"), str(tmp_path / "log")
+    load_table(spark, sf0001, "feed_lines").limit(50).write.parquet(source)
+    for checkpoint in ("lost", "new"):  # without the first checkpoint the batch comes again
+        jobs.publish(src.relay_lines(spark, source), lambda b, _: b, log, str(tmp_path / checkpoint), DRAIN).awaitTermination()
+    assert spark.read.parquet(log).count() == 50
+
+
 def test_model_labels_stream_equals_batch(spark, sf0001, tmp_path):
     from reelpulse.operators.model import predict
 
@@ -80,8 +106,6 @@ def test_model_labels_stream_equals_batch(spark, sf0001, tmp_path):
 def test_one_line_counts_in_three_windows(spark):
     t = dt.datetime(2026, 3, 14, 10, 0, 12)
     df = spark.createDataFrame([(1, t, "x"), (2, t, "  ")], "line_id bigint, arrived_at timestamp, value string")
-    from reelpulse.functions.text import is_filled
-
     got = tl.sliding_counts(df.where(is_filled("value")), "arrived_at").orderBy("window_start").collect()
     assert [(r.window_start.time().isoformat(), r.n) for r in got] == [("09:59:50", 1), ("10:00:00", 1),
                                                                         ("10:00:10", 1)]
@@ -137,7 +161,7 @@ def test_text_line_stream_and_csv_log(spark, sf0001, tmp_path):
     folder.mkdir()
     # made-up relay lines for the test
     (folder / "a.txt").write_text('{"id": "1", "text": "good day", "timestamp": ""}\n\n{bad\n', encoding="utf-8")
-    lines = src.text_lines(spark, str(folder)).select(F.lit(7).cast("bigint").alias("line_id"), "arrived_at", "value")
+    lines = src.text_lines(spark, str(folder)).select(F.lit(7).cast("bigint").alias("line_id"), F.current_timestamp().alias("arrived_at"), "value")
     out = str(tmp_path / "csvlog")
     jobs.scored_log(lines, lexicon(spark, sf0001), sentiment_model(spark, sf0001), out, str(tmp_path / "ck"),
                     DRAIN, fmt="csv").awaitTermination()
