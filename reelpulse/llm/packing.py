@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,23 @@ def _parts(word: str) -> tuple[str, ...]:
     return (word[:-1], word[-1]) if word[-1:] in (".", ",", ";", ":", "!", "?") and word[:-1].isalpha() else (word,)
 
 
+def word_ids(tokenizer, words: list[str], at_once: int = 200) -> dict[str, bytes]:
+    """The ids of each word. Many are encoded as one text, which is faster,
+    with zeros between them: a zero is always a token by itself."""
+    apart = lambda word: "0" in word
+    texts = [[word] for word in filter(apart, words)]
+    joined = list(filterfalse(apart, words))
+    texts += [joined[i:i + at_once] for i in range(0, len(joined), at_once)]
+    zero, = tokenizer.encode("0", add_special_tokens=False).ids
+    found = {}
+    for own, encoded in zip(texts, tokenizer.encode_batch_fast([" 0 ".join(own) for own in texts], add_special_tokens=False)):
+        ids = np.array(encoded.ids, "<u4")
+        cuts = (np.flatnonzero(ids == zero) * 4).tolist() if len(own) > 1 else []
+        data = ids.tobytes()
+        found.update(zip(own, [data[i:j] for i, j in zip([0, *[cut + 4 for cut in cuts]], [*cuts, len(data)])]))
+    return found
+
+
 @lru_cache(1)  # a worker process keeps what it has learned for its next tasks
 def encoder(path: str, end_id: int = END_ID):
     """A function from texts to their ids, each text's as little-endian
@@ -55,8 +73,7 @@ def encoder(path: str, end_id: int = END_ID):
             new = list(set().union(*words))
         parts = [_parts(word) for word in new]
         unknown = list(set().union(*parts) - known.keys())
-        for word, encoded in zip(unknown, tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            known[word] = np.array(encoded.ids, "<u4").tobytes()
+        known.update(word_ids(tokenizer, unknown))
         for word, own in zip(new, parts):
             known[word] = b"".join([known[part] for part in own])
         return [b"".join([known[word] for word in own]) + end for own in words]
