@@ -67,12 +67,12 @@ def encoder(path: str, end_id: int = END_ID):
 
     def encode(texts: list[str | None]) -> list[bytes]:
         words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*words) - known.keys())
+        new = [word for word in set().union(*words) if word not in known]
         if len(known) + len(new) > MAX_REMEMBERED:
             known.clear()
             new = list(set().union(*words))
         parts = [_parts(word) for word in new]
-        unknown = list(set().union(*parts) - known.keys())
+        unknown = [part for part in set().union(*parts) if part not in known]
         known.update(word_ids(tokenizer, unknown))
         for word, own in zip(new, parts):
             known[word] = b"".join([known[part] for part in own])
