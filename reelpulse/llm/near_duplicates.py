@@ -7,15 +7,15 @@ similarity, so documents that agree on a whole band of registers are
 candidates. A likelihood over all registers then drops the unlike ones, and
 the rest is confirmed on the full sets.
 
-In a band's bucket, members are compared with one common member (a hub), not
-with each other. Members whose component still differs from others' in their
-bucket are compared with further hubs, until nothing new is linked.
+In a band's bucket, members are first compared with one common member (a hub),
+not with each other, which links most copies. Where a bucket's other members
+still belong to several components, blocks of them are compared in full, so
+that no link between documents of one bucket is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,8 @@ SIMILAR_PERCENT = 75
 BANDS, BAND_SIZE = 30, 4
 REGISTERS = BANDS * BAND_SIZE
 FIRST_BANDS = 6
+#: Documents of a bucket, and their shingles, in one block of a comparison in full.
+BLOCK_DOCS, BLOCK_SHINGLES = 256, 500_000
 #: Each register value stands for hashes this many times smaller than the one below it.
 STEP = 1.001
 SCALE = np.exp(4)
@@ -140,6 +142,81 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def common_shingles(sets: np.ndarray, shingles: np.ndarray, n: int) -> np.ndarray:
+    """How many shingles each two of ``n`` sets share. ``sets`` and ``shingles``
+    hold a set's number and a hash for every member."""
+    _, kind, times = np.unique(shingles, return_inverse=True, return_counts=True)
+    shared = np.cumsum(times > 1) - 1
+    sets, kind = sets[times[kind] > 1], shared[kind[times[kind] > 1]]
+    order = np.argsort(kind, kind="stable")
+    sets, kind = sets[order], kind[order]
+    common, width = np.zeros((n, n)), 2048
+    for low in range(0, int(kind[-1]) + 1 if len(kind) else 0, width):
+        i, j = np.searchsorted(kind, [low, low + width])
+        holds = np.zeros((n, width), np.float32)
+        holds[sets[i:j], kind[i:j] - low] = 1
+        common += holds @ holds.T
+    return common
+
+
+def _joining(a: list[int], b: list[int], components: list[int]) -> list[int]:
+    """Which of the links a-b suffice to join all components that they join."""
+    parent = {}
+    needed = []
+    for i, link in enumerate(zip(a, b)):
+        tops = []
+        for node in link:
+            top = components[node]
+            while top in parent:
+                top = parent[top]
+            tops.append(top)
+        if tops[0] != tops[1]:
+            parent[max(tops)] = min(tops)
+            needed.append(i)
+    return needed
+
+
+def _compare_block(table: pa.Table) -> pa.Table:
+    table = table.combine_chunks()
+    n, sets, shingles = len(table), [], []
+    for first, data, bounds in text_blocks(pa.concat_arrays(table.column("text").chunks)):
+        keys = shingle_keys(data, bounds)
+        sets.append((keys >> np.uint64(ID_BITS)).astype(np.int64) + first)
+        shingles.append(keys & ID_MASK)
+    sets, shingles = np.concatenate(sets), np.concatenate(shingles)
+    sizes, common = np.bincount(sets, minlength=n), common_shingles(sets, shingles, n)
+    component = np.unique(table.column("component").to_numpy(), return_inverse=True)[1]
+    similar = common * 100 >= (sizes[:, None] + sizes - common) * SIMILAR_PERCENT
+    a, b = np.nonzero(np.triu(similar & (component[:, None] != component), 1))
+    needed = _joining(a.tolist(), b.tolist(), component.tolist())
+    ids = table.column("doc_id")
+    return pa.table({"a": ids.take(pa.array(a[needed])), "b": ids.take(pa.array(b[needed]))})
+
+
+def links_in_full(members: DataFrame, docs: DataFrame, block_docs: int = BLOCK_DOCS, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """Links that join the components of each bucket's members.
+
+    ``members`` has ``bucket``, ``doc_id``, ``n_shingles`` and ``component``.
+    A bucket's members are dealt to parts of bounded size, and every two parts
+    meet in a group of their own, so a large bucket is spread over many tasks.
+    """
+    buckets = members.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.ceil(F.greatest(F.count("*") / block_docs, F.sum("n_shingles") / block_shingles)).alias("parts")
+    ).where("low <> high").select("bucket", "parts")
+    dealt = members.join(buckets, "bucket").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    dealt = saved(dealt.select(
+        "bucket", "doc_id", "component", "part",
+        F.explode(F.expr("filter(sequence(0L, parts - 1), other -> other <> part or parts = 1)")).alias("other")), "open-buckets")
+    texts = docs.select("doc_id", "text").join(dealt.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return (
+        dealt.join(texts, "doc_id")
+        .groupBy("bucket", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
+        .applyInArrow(_compare_block, f"a {kind}, b {kind}")
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose word shingles are similar.
 
@@ -160,40 +237,42 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = sets.join(classes, ["mark", "mark2", "n_shingles"]).where("doc_id = a").dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "registers")
     firsts = saved(firsts, "first-sketches")
     bands = F.expr(f"transform(sequence(0, {BANDS - 1}), i -> xxhash64(i, substring(registers, i * {2 * BAND_SIZE} + 1, {2 * BAND_SIZE})))")
-    members = firsts.select("doc_id", F.posexplode(bands).alias("band", "bucket"))
+    members = firsts.select("doc_id", "n_shingles", F.posexplode(bands).alias("band", "bucket"))
     shared = members.groupBy("bucket").count().where("count > 1")
     members = saved(members.join(shared, "bucket"), "buckets")
     # the document that meets most others is likeliest to link them all
     weights = members.groupBy("doc_id").agg(F.sum("count").alias("weight"))
     members = saved(members.drop("count").join(weights, "doc_id"), "buckets")
 
+    def placed(components: DataFrame | None) -> DataFrame:
+        if components is None:
+            return members.withColumn("component", F.col("doc_id"))
+        return members.join(sent(components), members["doc_id"] == components["node"], "left").select(
+            *members.columns, F.coalesce("component", "doc_id").alias("component"))
+
     rows = members.count()
     components, links, tried = None, saved(equal, "equal-sets"), None
-    for turn in count():
-        # the first bands join most copies, so that the others have little left to compare
-        placed = members.where(f"band < {FIRST_BANDS}") if turn == 0 else members
-        if components:
-            placed = placed.join(sent(components), placed["doc_id"] == components["node"], "left")
-        placed = placed.select("bucket", "doc_id", "weight", F.coalesce("component", "doc_id").alias("component") if components else F.col("doc_id").alias("component"))
-        order = F.col("weight") if turn < 2 else F.xxhash64(F.lit(turn), "doc_id")
-        hub = F.max(F.struct(order.alias("order"), "doc_id", "component")).alias("hub")
+    hub = F.max(F.struct("weight", "doc_id", "component")).alias("hub")
+    # the first bands join most copies, so that the others have little left to compare
+    for bands_used in (FIRST_BANDS, BANDS):
+        now = placed(components).where(F.col("band") < bands_used)
         open_buckets = (
-            placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), hub)
+            now.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), hub)
             .where("low <> high").select("bucket", "hub")
         )
         new = (
-            placed.join(open_buckets, "bucket").where("component <> hub.component")
+            now.join(open_buckets, "bucket").where("component <> hub.component")
             .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct()
         )
-        new = saved(new.join(tried, ["a", "b"], "left_anti") if tried else new, "pairs", rows)
-        found = saved(_confirmed(saved(_likely(new, firsts), "likely-pairs", rows), docs), "new-links", rows)
-        tried = tried.union(new) if tried else new
-        if turn and found.isEmpty():
-            if turn > 1:
-                break
-            continue
-        links = links.union(found)
+        tried = new = saved(new.join(tried, ["a", "b"], "left_anti") if tried else new, "pairs", rows)
+        links = links.union(saved(_confirmed(saved(_likely(new, firsts), "likely-pairs", rows), docs), "new-links", rows))
         components = connected_components(links)
+    # every member has met its bucket's hub by now, but not the other members
+    now = placed(components)
+    others = now.join(now.groupBy("bucket").agg(hub), "bucket").where("doc_id <> hub.doc_id")
+    found = saved(links_in_full(others.select("bucket", "doc_id", "n_shingles", "component"), docs), "last-links")
+    if not found.isEmpty():
+        components = connected_components(links.union(found))
     return (
         sketched.select("doc_id", "n_shingles").join(components, sketched["doc_id"] == components["node"], "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -6,7 +6,7 @@ import re
 import numpy as np
 
 from reelpulse.llm.components import connected_components
-from reelpulse.llm.near_duplicates import likely_similarity, near_duplicates, registers_of
+from reelpulse.llm.near_duplicates import likely_similarity, links_in_full, near_duplicates, registers_of
 from tests.llm.corpus import frame, odd_texts, sentence
 
 
@@ -53,6 +53,37 @@ def test_equals_comparing_all_pairs(spark):
     assert found(frame(spark, texts)) == brute_force(texts)
 
 
+def variants(n: int) -> list[str]:
+    """Copies of one text, each changed in places of its own: most are just
+    too far from each other, some just near enough."""
+    rng = random.Random(8)
+    base = sentence(rng, 200).split()
+    texts = []
+    for i in range(n):
+        words = list(base)
+        for at in rng.sample(range(len(words)), rng.randint(3, 9)):
+            words[at] = f"{words[at]}{i}"
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_links_between_members_that_no_hub_joins(spark):
+    texts = variants(150)
+    expected = brute_force(texts)
+    assert 10 < len({component for _, component in expected}) < 140
+    assert found(frame(spark, texts)) == expected
+
+
+def test_large_buckets_are_compared_in_parts(spark):
+    texts = variants(90)
+    docs = frame(spark, texts)
+    members = docs.selectExpr("1L bucket", "doc_id", "150L n_shingles", "doc_id component")
+    for limits in ({}, {"block_docs": 20}, {"block_shingles": 4000}):
+        links = links_in_full(members, docs, **limits)
+        component = {r["node"]: r["component"] for r in connected_components(links).collect()}
+        assert [component.get(i, i) for i in range(90)] == [c for _, c in brute_force(texts)]
+
+
 def test_odd_rows_and_empty_table(spark):
     docs = frame(spark, odd_texts())
     assert found(docs) == brute_force(odd_texts())
