@@ -95,6 +95,29 @@ def sentiment_model_accuracy(spark: SparkSession, tables: str, test_every: int =
     ).select(train.agg(F.count(F.lit(1))).scalar().alias("n_train"), "n_test", "accuracy", "majority_rate")
 
 
+def compare_sentiment_scorers(spark: SparkSession, tables: str, test_every: int = 5) -> DataFrame:
+    """How often the lexicon and the model give each label, and how often they
+    are right, on held-out rows (``text_id % test_every == 0``).
+
+    One pass over the test rows; six rows come out, whatever labels occur.
+    """
+    rows = labelled(spark, tables).where(F.col("text").isNotNull() & F.col("label").isin(0, 1, 2))
+    is_test = F.pmod(F.col("text_id"), F.lit(test_every)) == 0
+    model = ml.fit_sentiment_model(rows.where(~is_test), stops(spark, tables))
+    scored = ml.predict(post_ops.with_lexicon_score(rows.where(is_test), lexicon(spark, tables)), model)
+    counts = [
+        F.struct(
+            F.lit(scorer).alias("scorer"), F.lit(name).alias("label"),
+            F.count_if(F.col("label") == number).alias("n_true"),
+            F.count_if(F.col(given) == name).alias("n_predicted"),
+            F.count_if((F.col("label") == number) & (F.col(given) == name)).alias("n_correct"),
+        )
+        for scorer, given in (("lexicon", "sentiment_tb"), ("model", "sentiment_ml"))
+        for number, name in enumerate(ml.CLASS_NAMES)
+    ]
+    return scored.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
 def predict_sentiment(spark: SparkSession, tables: str) -> DataFrame:
     """Model label of every post."""
     return ml.predict(posts(spark, tables), sentiment_model(spark, tables)).select(

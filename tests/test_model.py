@@ -104,3 +104,16 @@ def test_weights_equal_the_model_idf_stage(spark, sf0001):
         assert r.weight == dense[r.text_id][r.bucket]
     nonzero = sum(1 for w in dense.values() for x in w if x != 0)
     assert nonzero == sum(1 for r in entries if r.weight != 0)
+
+
+def test_scorers_are_compared_on_the_same_held_out_rows(spark, sf001):
+    rows = plans.compare_sentiment_scorers(spark, sf001).collect()
+    test = plans.labelled_texts(spark, sf001).where("label in (0, 1, 2) and text_id % 5 = 0")
+    true = {ml.CLASS_NAMES[r["label"]]: r["count"] for r in test.groupBy("label").count().collect()}
+    assert len(rows) == 6
+    for scorer in ("lexicon", "model"):
+        own = [r for r in rows if r.scorer == scorer]
+        assert {r.label: r.n_true for r in own} == true
+        assert sum(r.n_predicted for r in own) == sum(true.values())
+        assert all(r.n_correct <= min(r.n_true, r.n_predicted) for r in own)
+    assert sum(r.n_correct for r in rows if r.scorer == "model") > max(true.values())
