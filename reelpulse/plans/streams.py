@@ -8,6 +8,9 @@ processing-time trigger (see ``streaming.relay``).
 
 from __future__ import annotations
 
+from threading import Event, Thread
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelpulse.operators.posts import with_lexicon_score, with_text
@@ -19,10 +22,16 @@ from reelpulse.sinks.scored_csv import SCORED_SCHEMA, read_scored_csv, write_sco
 from reelpulse.sinks.upsert import latest
 from reelpulse.sources import relay as src
 from reelpulse.streaming import relay as jobs
-from reelpulse.tables import FEED_LINES, FEED_POSTS, table_path
+from reelpulse.tables import FEED_LINES, FEED_LINES_SCHEMA, FEED_POSTS, table_path
 
 DRAIN = {"availableNow": True}
 
+# columns of the upsert tables
+LABELS = "sentiment string, n bigint"
+KEYWORDS = "word string, n bigint"
+VOLUME = "window_start timestamp, window_end timestamp, n bigint"
+TIMELINE = "window_start timestamp, time string, pos bigint, neg bigint, neu bigint"
+
 
 def table_stream_location(spark: SparkSession, tables: str, name: str) -> tuple[str, str | None]:
     """Folder and file pattern for streaming table ``name``: the table's own
@@ -74,7 +83,7 @@ def running_sentiment_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Running posts per lexicon label kept in stream state; returns the latest totals."""
     out = work_dir(spark, "label-totals")
     _run(jobs.running_label_counts(labelled_stream(spark, tables), f"{out}/table", f"{out}/checkpoint", DRAIN))
-    return latest(spark, f"{out}/table", ["sentiment"], "sentiment string, n bigint")
+    return latest(spark, f"{out}/table", ["sentiment"], LABELS)
 
 
 def _keyword_totals(spark: SparkSession, tables: str) -> str:
@@ -86,19 +95,15 @@ def _keyword_totals(spark: SparkSession, tables: str) -> str:
 
 def running_keyword_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Running keyword totals kept in stream state; returns the latest totals."""
-    return latest(spark, _keyword_totals(spark, tables), ["word"], "word string, n bigint")
+    return latest(spark, _keyword_totals(spark, tables), ["word"], KEYWORDS)
 
 
 def running_top_keywords(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """The 20 leading words of the running keyword totals."""
-    totals = latest(spark, _keyword_totals(spark, tables), ["word"], "word string, n bigint")
+    totals = latest(spark, _keyword_totals(spark, tables), ["word"], KEYWORDS)
     return totals.orderBy(F.desc("n"), "word").limit(k)
 
 
-VOLUME = "window_start timestamp, window_end timestamp, n bigint"
-TIMELINE = "window_start timestamp, time string, pos bigint, neg bigint, neu bigint"
-
-
 def stream_sentiment_timeline(spark: SparkSession, tables: str) -> DataFrame:
     """Posts per lexicon label in 5-second windows of arrival time, as a stream."""
     out = work_dir(spark, "arrival-timeline")
@@ -125,8 +130,7 @@ def stream_sliding_volume(spark: SparkSession, tables: str) -> DataFrame:
     """Non-blank lines per sliding 30-second window of arrival time, as a stream."""
     out = work_dir(spark, "sliding-volume")
     _run(jobs.sliding_volume(relay_stream(spark, tables), f"{out}/table", f"{out}/checkpoint", DRAIN))
-    return latest(spark, f"{out}/table", ["window_start"],
-                  VOLUME)
+    return latest(spark, f"{out}/table", ["window_start"], VOLUME)
 
 
 def stream_topic_posts(spark: SparkSession, tables: str) -> DataFrame:
@@ -146,17 +150,14 @@ def stream_predict_sentiment(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{out}/labels")
 
 
-def sentiment_stream_app(spark: SparkSession, tables: str) -> DataFrame:
-    """The whole live job once over the landed relay lines: land them, then
-    run the scored log, label and keyword totals, arrival timeline and
-    sliding volume from the landing folder, and report each sink's rows."""
-    out = work_dir(spark, "sentiment-app")
-    _run(jobs.land_lines(relay_stream(spark, tables), f"{out}/landed", f"{out}/ck/landed", DRAIN))
-    landed = src.relay_lines(spark, f"{out}/landed", partitions=spark.sparkContext.defaultParallelism)
+def process_landed(spark: SparkSession, landed: DataFrame, lexicon_table: DataFrame, model: PipelineModel, out: str) -> None:
+    """Bring the scored log, label and keyword totals, arrival timeline and
+    sliding volume in ``out`` up to date with the stream of landed lines. Each
+    goes on where it stopped; totals and timeline follow the log, so that every
+    line is scored once."""
     log = f"{out}/log"
-    volume = jobs.sliding_volume(landed, f"{out}/volume", f"{out}/ck/volume", DRAIN)
-    _run(jobs.scored_log(landed, lexicon(spark, tables), sentiment_model(spark, tables), log, f"{out}/ck/log", DRAIN))
-    queries = [volume]
+    queries = [jobs.sliding_volume(landed, f"{out}/volume", f"{out}/ck/volume", DRAIN)]
+    _run(jobs.scored_log(landed, lexicon_table, model, log, f"{out}/ck/log", DRAIN))
     if path_exists(spark, log):
         scored = jobs.follow_log(spark, log, jobs.SCORED_LOG)
         queries += [
@@ -165,11 +166,53 @@ def sentiment_stream_app(spark: SparkSession, tables: str) -> DataFrame:
             jobs.live_timeline(scored, f"{out}/timeline", f"{out}/ck/timeline", DRAIN),
         ]
     jobs.wait_all(queries)
+
+
+def run_live(spark: SparkSession, lines: DataFrame, lexicon_table: DataFrame, model: PipelineModel, out: str,
+             stop: Event, every: float = 5, last_lines: float = 30) -> bool:
+    """The live job from start to stop, over a stream of text lines (``value``).
+
+    Lines are landed all the time and processed every few seconds until
+    ``stop`` is set or landing fails. Then lines that have arrived are landed,
+    for at most ``last_lines`` seconds where more keep coming, everything landed
+    is processed, and the scored posts are saved in ``out/results``. Returns
+    whether there were any. Another run with the same ``out`` goes on from there.
+    """
+    landing = jobs.land_text_lines(lines, f"{out}/landed", f"{out}/ck/landed", {"processingTime": f"{every} seconds"})
+
+    def process() -> None:
+        if path_exists(spark, f"{out}/landed"):
+            process_landed(spark, jobs.follow_log(spark, f"{out}/landed", FEED_LINES_SCHEMA), lexicon_table, model, out)
+
+    try:
+        while landing.isActive and not stop.wait(every):
+            process()
+        if landing.isActive:
+            rest = Thread(target=landing.processAllAvailable, daemon=True)
+            rest.start()
+            rest.join(last_lines)
+    finally:
+        landing.stop()
+    process()
+    saved = save_results(spark, f"{out}/log", f"{out}/results")
+    if landing.exception():
+        raise landing.exception()
+    return saved
+
+
+def sentiment_stream_app(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole live job once over the landed relay lines: land them, process
+    them from the landing folder, and report each sink's rows."""
+    out = work_dir(spark, "sentiment-app")
+    _run(jobs.land_lines(relay_stream(spark, tables), f"{out}/landed", f"{out}/ck/landed", DRAIN))
+    landed = src.relay_lines(spark, f"{out}/landed", partitions=spark.sparkContext.defaultParallelism)
+    process_landed(spark, landed, lexicon(spark, tables), sentiment_model(spark, tables), out)
+    log = f"{out}/log"
     saved = save_results(spark, log, f"{out}/results")
     sinks = {
         "scored_log": jobs.read_log(spark, log, jobs.SCORED_LOG),
-        "label_totals": latest(spark, f"{out}/labels", ["sentiment"], "sentiment string, n bigint"),
-        "keyword_totals": latest(spark, f"{out}/keywords", ["word"], "word string, n bigint"),
+        "label_totals": latest(spark, f"{out}/labels", ["sentiment"], LABELS),
+        "keyword_totals": latest(spark, f"{out}/keywords", ["word"], KEYWORDS),
         "timeline": latest(spark, f"{out}/timeline", ["window_start"], TIMELINE),
         "sliding_volume": latest(spark, f"{out}/volume", ["window_start"], VOLUME),
         "saved_results": read_scored_csv(spark, f"{out}/results") if saved else spark.createDataFrame([], SCORED_SCHEMA),

@@ -68,10 +68,28 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/reelpulse/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists in whatever store the path names."""
+def _located(spark: SparkSession, path: str):
+    """A path and the file system of whatever store it names."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    store, target = _located(spark, path)
+    return store.exists(target)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    store, target = _located(spark, path)
+    return [found.getPath().getName() for found in store.listStatus(target)] if store.exists(target) else []
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself made."""
+    store, target = _located(spark, path)
+    store.delete(target, True)
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Upsert tables for streaming aggregates, written through ``foreachBatch``.
 
 Each micro-batch's changed rows go to their own ``batch_id=N`` folder, which
-a replayed batch overwrites, so a restart never duplicates rows. Readers take
-the row of the latest batch for each key. Compact the table by rewriting
-``latest`` when the number of batch folders grows large.
+a replayed batch overwrites, so a restart never duplicates rows. Batches are
+grouped in ``since=N`` folders. The first batch of a group also takes over the
+newest rows of the group before, so readers need a single group, however long
+the stream has run, and take the row of the latest batch for each key.
 """
 
 from __future__ import annotations
@@ -12,33 +13,59 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelpulse.session import path_exists
+from reelpulse.session import delete_folder, folder_names, path_exists
 
+#: Micro-batches in one group.
+GROUP_BATCHES = 100
+FILE_ROWS = 1_000_000
 
-def batch_writer(table: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-    return write
+def _groups(spark: SparkSession, table: str) -> list[int]:
+    """First batches of the groups that can be read, in order."""
+    found = sorted(int(name.removeprefix("since=")) for name in folder_names(spark, table) if name.startswith("since="))
+    return [n for n in found if path_exists(spark, f"{table}/since={n}/batch_id={n}/_SUCCESS")]
 
 
-def latest(spark: SparkSession, table: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """The newest row per key of an upsert table."""
-    if schema and not path_exists(spark, table):
-        return spark.createDataFrame([], schema)
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema + ", batch_id bigint")
-    rows = reader.parquet(table)
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def compact(spark: SparkSession, table: str, keys: list[str], target: str) -> DataFrame:
-    """Write the newest row per key of ``table`` to ``target`` as a single
-    batch folder (``batch_id=0``), giving a compact table that readers and a
-    restarted stream (writing to ``target`` with later batch ids) can use."""
-    newest = latest(spark, table, keys)
-    newest.write.mode("overwrite").parquet(f"{target}/batch_id=0")
-    return latest(spark, target, keys)
+def batch_writer(table: str, keys: list[str], group_batches: int = GROUP_BATCHES) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that upserts rows by ``keys``.
+
+    A group is deleted when two newer ones exist, which leaves readers the time
+    of a whole group to finish. Only groups begun by this writer are deleted;
+    those left by an earlier run stay, unread.
+    """
+    begun: list[int] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        older = [n for n in _groups(spark, table) if n < batch_id]
+        opens = not older or batch_id - older[-1] >= group_batches
+        since = batch_id if opens else older[-1]
+        rows = batch
+        if opens and older:
+            stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            before = spark.read.schema(stamped.schema).parquet(f"{table}/since={older[-1]}")
+            rows = _newest(before.unionByName(stamped), keys).select(batch.columns)
+        if opens and not path_exists(spark, f"{table}/since={since}"):
+            begun.append(since)
+        rows = rows.persist()
+        rows.coalesce(1 + rows.count() // FILE_ROWS).write.mode("overwrite").parquet(f"{table}/since={since}/batch_id={batch_id}")
+        rows.unpersist()
+        for old in [n for n in begun if n in older[:-1]] if opens else []:
+            delete_folder(spark, f"{table}/since={old}")
+            begun.remove(old)
+
+    return write
+
+
+def latest(spark: SparkSession, table: str, keys: list[str], schema: str) -> DataFrame:
+    """The newest row per key of an upsert table; none before its first batch."""
+    groups = _groups(spark, table)
+    if not groups:
+        return spark.createDataFrame([], schema)
+    return _newest(spark.read.schema(schema + ", batch_id bigint").parquet(f"{table}/since={groups[-1]}"), keys)

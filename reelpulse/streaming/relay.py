@@ -82,10 +82,11 @@ def append_to_files(df: DataFrame, path: str, checkpoint: str, trigger: dict | N
     return _start(writer, trigger)
 
 
-def upsert_to_table(df: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Run a streaming aggregate in update mode, upserting changed rows."""
+def upsert_to_table(df: DataFrame, keys: list[str], table: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Run a streaming aggregate in update mode, upserting changed rows by ``keys``."""
     writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        batch_writer(table)
+        batch_writer(table, keys)
     )
     return _start(writer, trigger)
 
@@ -159,14 +160,14 @@ def scored_log(lines: DataFrame, lexicon: DataFrame, model: PipelineModel, log:
 def running_label_counts(scored: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Posts per lexicon label since the start, of posts with ``sentiment_tb``."""
     totals = scored.groupBy(F.col("sentiment_tb").alias("sentiment")).agg(F.count(F.lit(1)).alias("n"))
-    return upsert_to_table(totals, table, checkpoint, trigger)
+    return upsert_to_table(totals, ["sentiment"], table, checkpoint, trigger)
 
 
 def running_keyword_counts(posts: DataFrame, table: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Occurrences of each keyword since the start, in posts with ``full_text``."""
     totals = keyword_words(posts, "full_text").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return upsert_to_table(totals, table, checkpoint, trigger)
+    return upsert_to_table(totals, ["word"], table, checkpoint, trigger)
 
 
 def live_timeline(scored: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
@@ -176,13 +177,14 @@ def live_timeline(scored: DataFrame, table: str, checkpoint: str, trigger: dict
     Windows stay open, so that a post counts in its own however late it comes;
     the state is one small row for each window.
     """
-    return upsert_to_table(sentiment_timeline(scored, ts, size), table, checkpoint, trigger)
+    return upsert_to_table(sentiment_timeline(scored, ts, size), ["window_start"], table, checkpoint, trigger)
 
 
 def sliding_volume(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = VOLUME_EVERY,
                    size: str = "30 seconds", slide: str = "10 seconds") -> StreamingQuery:
     """Non-blank lines per sliding window of arrival time, malformed and late ones included."""
-    return upsert_to_table(sliding_counts(drop_blank_lines(lines), "arrived_at", size, slide), table, checkpoint, trigger)
+    volume = sliding_counts(drop_blank_lines(lines), "arrived_at", size, slide)
+    return upsert_to_table(volume, ["window_start"], table, checkpoint, trigger)
 
 
 def topic_posts(posts: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,

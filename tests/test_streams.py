@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,8 @@ from reelpulse.operators import timeline as tl
 from reelpulse.operators.posts import keyword_counts, with_lexicon_score
 from reelpulse.plans.model import sentiment_model
 from reelpulse.plans.posts import lexicon
-from reelpulse.sinks.upsert import latest
+from reelpulse.plans.streams import KEYWORDS, LABELS, TIMELINE, VOLUME, run_live
+from reelpulse.sinks.upsert import batch_writer, latest
 from reelpulse.sources import relay as src
 from reelpulse.streaming import relay as jobs
 from reelpulse.tables import FEED_LINES_SCHEMA, load_table
@@ -60,13 +63,13 @@ def test_running_totals_and_timelines_match_batch(spark, sf0001, tmp_path):
         jobs.running_label_counts(scored, str(tmp_path / "lb"), str(tmp_path / "ck_lb"), DRAIN).awaitTermination()
     posts = jobs.accepted_posts(lines)
 
-    assert rows_of(latest(spark, str(tmp_path / "kw"), ["word"])) == rows_of(keyword_counts(posts, "full_text"))
+    assert rows_of(latest(spark, str(tmp_path / "kw"), ["word"], KEYWORDS)) == rows_of(keyword_counts(posts, "full_text"))
     scored = with_lexicon_score(posts, lex, "full_text")
-    assert rows_of(latest(spark, str(tmp_path / "tl"), ["window_start"])) == rows_of(
+    assert rows_of(latest(spark, str(tmp_path / "tl"), ["window_start"], TIMELINE)) == rows_of(
         tl.sentiment_timeline(scored, "arrived_at"))
-    assert rows_of(latest(spark, str(tmp_path / "vol"), ["window_start"])) == rows_of(
+    assert rows_of(latest(spark, str(tmp_path / "vol"), ["window_start"], VOLUME)) == rows_of(
         tl.sliding_counts(lines.where(is_filled("value")), "arrived_at"))
-    labels = latest(spark, str(tmp_path / "lb"), ["sentiment"])
+    labels = latest(spark, str(tmp_path / "lb"), ["sentiment"], LABELS)
     assert sum(r.n for r in labels.collect()) == posts.count()
 
 
@@ -133,18 +136,56 @@ def test_running_totals_cross_days(spark):
     assert share.pct_pos + share.pct_neg + share.pct_neu == pytest.approx(100.0)
 
 
-def test_upsert_table_keeps_newest_row_and_compacts(spark, tmp_path):
-    from reelpulse.sinks.upsert import batch_writer, compact
+def test_upsert_table_keeps_newest_rows_in_few_folders(spark, tmp_path):
+    table, totals = tmp_path / "totals", {}
+    write = batch_writer(str(table), ["word"], group_batches=4)
+    for batch_id in range(21):
+        if batch_id in (6, 12):  # a restart, which repeats the last batch
+            write = batch_writer(str(table), ["word"], group_batches=4)
+            write(changed, batch_id - 1)
+        rows = {f"w{batch_id % 5}": batch_id, "all": batch_id, f"once {batch_id}": 1}
+        totals |= rows
+        changed = spark.createDataFrame(list(rows.items()), KEYWORDS)
+        write(changed, batch_id)
+        assert {r.word: r.n for r in latest(spark, str(table), ["word"], KEYWORDS).collect()} == totals
+    # two groups in use, and those that the two restarts left
+    assert len(list(table.iterdir())) <= 5
+    assert all(len(list(group.iterdir())) <= 4 for group in table.iterdir())
+    assert latest(spark, str(tmp_path / "none"), ["word"], KEYWORDS).isEmpty()
+
+
+def test_live_job_processes_all_lines_before_it_stops(spark, sf0001, tmp_path):
+    source, out, stop = tmp_path / "text", str(tmp_path / "out"), threading.Event()
+    source.mkdir()
 
-    table = str(tmp_path / "totals")
-    write = batch_writer(table)
-    write(spark.createDataFrame([("a", 1), ("b", 1)], "word string, n bigint"), 0)
-    write(spark.createDataFrame([("a", 3)], "word string, n bigint"), 1)
-    write(spark.createDataFrame([("a", 3)], "word string, n bigint"), 1)  # a replayed batch
-    got = sorted((r.word, r.n) for r in latest(spark, table, ["word"]).collect())
-    assert got == [("a", 3), ("b", 1)]
-    compacted = compact(spark, table, ["word"], str(tmp_path / "compact"))
-    assert sorted((r.word, r.n) for r in compacted.collect()) == got
+    def send(name, *texts):
+        # relay lines made up for the test
+        lines = [f'{{"id": "{i}", "text": "{t}", "timestamp": ""}}' for i, t in enumerate(texts)]
+        (tmp_path / name).write_text("\n".join([*lines, "{bad", ""]), encoding="utf-8")
+        (tmp_path / name).rename(source / name)
+
+    def relay():
+        send("a.txt", "good day", "good night")
+        while not (tmp_path / "out/labels").exists():
+            time.sleep(0.2)
+        send("b.txt", "good morning")
+        stop.set()
+
+    args = spark, src.text_lines(spark, str(source)), lexicon(spark, sf0001), sentiment_model(spark, sf0001), out, stop
+    sender = threading.Thread(target=relay)
+    sender.start()
+    assert run_live(*args, every=1)
+    sender.join()
+    expected = {"good": 3, "night": 1, "morning": 1}
+    for sent in (3, 4):
+        words = {r.word: r.n for r in latest(spark, f"{out}/keywords", ["word"], KEYWORDS).collect()}
+        assert expected.items() <= words.items()
+        assert sum(r.n for r in latest(spark, f"{out}/labels", ["sentiment"], LABELS).collect()) == sent
+        assert spark.read.option("header", True).csv(f"{out}/results").count() == sent
+        if sent == 3:  # a second run goes on with what came in between
+            send("c.txt", "good evening")
+            expected = {"good": 4, "evening": 1}
+            assert run_live(*args, every=1)
 
 
 def test_stream_jobs_read_a_table_folder(spark, sf0001, tmp_path):
