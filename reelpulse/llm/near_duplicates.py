@@ -33,6 +33,8 @@ SIMILAR_PERCENT = 75
 BANDS, BAND_SIZE = 30, 4
 REGISTERS = BANDS * BAND_SIZE
 FIRST_BANDS = 6
+#: Documents with equal sets are dealt to so many slices.
+CLASS_SLICES = 256
 #: Documents of a bucket, and their shingles, in one block of a comparison in full.
 BLOCK_DOCS, BLOCK_SHINGLES = 256, 500_000
 #: Each register value stands for hashes this many times smaller than the one below it.
@@ -232,9 +234,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketched = saved(sketches(docs), "sketches")
     sets = sketched.where("n_shingles > 0 and doc_id is not null")
     # documents with equal sets are one class, compared through its smallest document
-    classes = sets.groupBy("mark", "mark2", "n_shingles").agg(F.min("doc_id").alias("a"))
-    equal = sets.join(classes, ["mark", "mark2", "n_shingles"]).where("doc_id <> a").select("a", F.col("doc_id").alias("b"))
-    firsts = sets.join(classes, ["mark", "mark2", "n_shingles"]).where("doc_id = a").dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "registers")
+    marks = ["mark", "mark2", "n_shingles"]
+    # a third of all documents may be copies of one, so that classes are joined in slices
+    sliced = sets.select("doc_id", *marks, F.pmod(F.xxhash64("doc_id"), F.lit(CLASS_SLICES)).alias("slice"))
+    slices = sliced.groupBy(*marks, "slice").agg(F.min("doc_id").alias("low"), F.count("*").alias("size"))
+    classes = slices.groupBy(*marks).agg(F.min("low").alias("a"), F.sum("size").alias("size"))
+    copied = slices.select(*marks, "slice").join(classes.where("size > 1").drop("size"), marks)
+    equal = sliced.join(copied, [*marks, "slice"]).where("doc_id <> a").select("a", F.col("doc_id").alias("b"))
+    firsts = sets.join(classes.select(F.col("a").alias("doc_id"), *marks), ["doc_id", *marks], "left_semi")
+    firsts = firsts.dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "registers")
     firsts = saved(firsts, "first-sketches")
     bands = F.expr(f"transform(sequence(0, {BANDS - 1}), i -> xxhash64(i, substring(registers, i * {2 * BAND_SIZE} + 1, {2 * BAND_SIZE})))")
     members = firsts.select("doc_id", "n_shingles", F.posexplode(bands).alias("band", "bucket"))
