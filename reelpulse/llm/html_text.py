@@ -2,8 +2,9 @@
 
 A page's elements are read into arrays in document order. Each element's
 density is its characters per tag, lowered where links hold many of them. The
-element whose children's densities add up highest is the main text; the lowest
-density on its path from the body is the bar that other parts must pass.
+container of blocks whose children's densities add up highest is the main text;
+the lowest density on its path from the body is the bar that other parts must
+pass.
 Elements that are menus, adverts, forms and the like by name don't count.
 """
 
@@ -117,25 +118,34 @@ class Page:
                 links[i] += self.tag[i] == "a"
                 for sums in (chars, linked, tags, links):
                     sums[self.parent[i]] += sums[i]
-        density, total = [0.0] * n, [0.0] * n
+        density, total, container = [0.0] * n, [0.0] * n, [False] * n
         share = linked[0] / max(chars[0], 1)
         for i in range(n):
             if self.shown[i] and chars[i]:
                 base = math.log(chars[i] * linked[i] / max(chars[i] - linked[i], 1) + share * chars[i] + math.e)
                 density[i] = chars[i] / tags[i] * math.log(chars[i] / max(linked[i], 1) * tags[i] / max(links[i], 1) + 1e-9) / math.log(max(base, 1.1) + 1)
+        for i in range(n - 1, 0, -1):
+            container[self.parent[i]] |= container[i] or self.shown[i] and self.tag[i] in BLOCKS
+        # a paragraph is not the main text for the inline elements that it holds
         for i in range(1, n):
-            total[self.parent[i]] += density[i]
+            if container[self.parent[i]]:
+                total[self.parent[i]] += density[i]
         best = list(range(n))
         for i in range(n - 1, 0, -1):
             if total[best[i]] > total[best[self.parent[i]]]:
                 best[self.parent[i]] = best[i]
+        # an article around the densest part is taken whole, with its headline and short sections
+        i = best[0]
+        while i > 0 and self.tag[i] != "article":
+            i = self.parent[i]
+        best[0] = i or best[0]
         bar, i = density[best[0]], best[0]
         while i > 0 and self.tag[i] != "html":
             bar, i = min(bar, density[i]), self.parent[i]
         main, dense = [False] * n, [True] * n
         main[best[0]] = True
         for i in range(1, n):
-            dense[i] = dense[self.parent[i]] and density[i] >= bar and self.shown[i]
+            dense[i] = dense[self.parent[i]] and (density[i] >= bar or self.tag[i] == "html") and self.shown[i]
             if dense[i]:
                 main[best[i]] = True
         for i in range(1, n):

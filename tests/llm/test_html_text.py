@@ -28,6 +28,15 @@ def test_small_and_broken_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("article, blocks", [
+    (f"<h1>Head</h1><p><b>{LONG * 9}<br><p>short", ["Head", LONG * 9, "short"]),
+    (f"<h1>Head</h1><section><h2>A</h2><p>{LONG * 9}</p></section><section><h2>B</h2><p>short</p></section>", ["Head", "A", LONG * 9, "B", "short"]),
+])
+def test_articles_keep_headline_and_short_paragraphs(article, blocks):
+    page = f"<html><head><title>T</title></head><body><nav>Menu</nav><article>{article}</article><footer>x</footer></body></html>"
+    assert main_text(page).split("\n") == blocks
+
+
 def test_deep_nesting_and_quotes_end():
     assert main_text("<div>" * 20_000 + "deep") == "deep"
     main_text("<a " + "'\"" * 50_000)
