@@ -5,7 +5,8 @@ density is its characters per tag, lowered where links hold many of them. The
 container of blocks whose children's densities add up highest is the main text;
 the lowest density on its path from the body is the bar that other parts must
 pass.
-Elements that are menus, adverts, forms and the like by name don't count.
+Elements that are menus, adverts, forms and the like by name don't count,
+unless they hold the article.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ WORDS = re.compile(r"[a-z]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Their content is text up to their own end tag, and never shown as page text.
 RAW = frozenset("script style textarea title noscript iframe template svg math object select xmp noembed".split())
-HIDDEN = RAW | frozenset("head nav aside footer form button dialog menu audio video canvas map datalist".split())
+HIDDEN = RAW | frozenset("head nav aside footer button dialog menu audio video canvas map datalist".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -46,13 +47,20 @@ BESIDE = frozenset(
     "recommendations pagination pager widget toolbar complementary contentinfo dialog".split())
 
 
-def _beside(tag: str, attributes: str, in_article: bool) -> bool:
+def _hidden(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in HIDDEN or tag == "header" and not in_article:
         return True
     if tag in ("body", "html", "article", "main") or not attributes:
         return False
-    if re.search(r"\bhidden\b(?!\s*=\s*[\"']?until)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.sub(r"(?:class|id|href|src|alt|title)\s*=\s*(\"[^\"]*\"|'[^']*'|\S+)", "", attributes, flags=re.I), re.I):
+    return bool(re.search(r"\bhidden\b(?!\s*=\s*[\"']?until)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.sub(r"(?:class|id|href|src|alt|title)\s*=\s*(\"[^\"]*\"|'[^']*'|\S+)", "", attributes, flags=re.I), re.I))
+
+
+def _beside(tag: str, attributes: str) -> bool:
+    """Whether a form, or an element with such a name, may be beside the article."""
+    if tag == "form":
         return True
+    if tag in ("body", "html", "article", "main") or not attributes:
+        return False
     names = re.findall(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", attributes, re.I)
     return any(not BESIDE.isdisjoint(WORDS.findall(name.lower())) for name in names)
 
@@ -62,7 +70,13 @@ class Page:
 
     def __init__(self, source: str):
         self.parent, self.tag, self.shown, self.link = [-1], [""], [True], [False]
+        self.beside = [False]
         self.texts: list[tuple[int, str]] = []  # an empty text starts a block
+        self._read(source)
+        if any(self.beside):
+            self._hide_beside()
+
+    def _read(self, source: str) -> None:
         open_, at = [0], 0
         while True:
             found = MARKUP.search(source, at)
@@ -96,7 +110,8 @@ class Page:
             in_article = any(self.tag[x] in ("article", "main") for x in open_) if tag == "header" else False
             self.parent.append(up)
             self.tag.append(tag)
-            self.shown.append(self.shown[up] and not _beside(tag, found[3], in_article))
+            self.shown.append(self.shown[up] and not _hidden(tag, found[3], in_article))
+            self.beside.append(self.shown[node] and _beside(tag, found[3]))
             self.link.append(self.link[up] or tag == "a")
             if tag in RAW:
                 end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(source, at)
@@ -104,12 +119,46 @@ class Page:
             elif tag not in VOID:
                 open_.append(node)
 
+    def _hide_beside(self) -> None:
+        """Hide what is beside the article by name, but nothing that holds it.
+
+        The article is the article or main element inside the fewest elements
+        with such names, and the longest of those. If it is shorter than the text
+        outside such elements, or there is none, elements with most of the page's
+        text stay; where names would still hide nine tenths of it, they don't count.
+        """
+        n = len(self.parent)
+        size, around = [0] * n, [0] * n
+        for node, text in self.texts:
+            if not self.link[node]:
+                size[node] += len(text) - text.count(" ")
+        for i in range(1, n):
+            around[i] = around[self.parent[i]] + self.beside[i]
+        outside = sum(size[i] for i in range(n) if not around[i])
+        for i in range(n - 1, 0, -1):
+            size[self.parent[i]] += size[i]
+        articles = [i for i in range(1, n) if self.shown[i] and size[i] and self.tag[i] in ("article", "main")]
+        article = min(articles, key=lambda i: (around[i], -size[i]), default=0)
+        least, stays = 0, set()
+        if article and (not around[article] or size[article] > outside):
+            while article:
+                stays.add(article)
+                article = self.parent[article]
+        else:
+            least, stays = size[0] / 10, {i for i in range(1, n) if 2 * size[i] > size[0]}
+        shown = self.shown[:]
+        for i in range(1, n):
+            shown[i] = shown[i] and shown[self.parent[i]] and (not self.beside[i] or i in stays)
+        left = sum(len(text) - text.count(" ") for node, text in self.texts if shown[node] and not self.link[node])
+        if left > least:
+            self.shown = shown
+
     def main_elements(self) -> list[bool]:
         """For each element, whether it belongs to the main text."""
         n = len(self.parent)
         chars, linked, tags, links = [0] * n, [0] * n, [1] * n, [0] * n
         for node, text in self.texts:
-            size = len(text) - text.count(" ") if text else 0
+            size = len(text) - text.count(" ") if text and self.shown[node] else 0
             chars[node] += size
             if self.link[node]:
                 linked[node] += size

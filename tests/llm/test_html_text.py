@@ -37,6 +37,24 @@ def test_articles_keep_headline_and_short_paragraphs(article, blocks):
     assert main_text(page).split("\n") == blocks
 
 
+ARTICLE = f"<article><h1>Head</h1><p>{LONG}</p></article>"
+POST = f"<h1>Head</h1><p>{LONG}</p><p>{LONG}</p>"
+COMMENTS = f'<div class="comments"><article><p>Nice! {LONG * 3}</p></article><article><p>No! {LONG}</p></article></div>'
+
+
+@pytest.mark.parametrize("body, blocks", [
+    (f'<div class="content has-sidebar">{ARTICLE}<div class="sidebar">{LONG}</div></div>', ["Head", LONG]),
+    (f'<div class="post no-comments">{POST}<div class="share">Share this</div></div>', ["Head", LONG, LONG]),
+    (f'<form action="/"><input>{POST}<div class="ad">Buy</div></form>', ["Head", LONG, LONG]),
+    (f'<div class="post no-comments">{ARTICLE}{COMMENTS}</div>', ["Head", LONG]),
+    (f"{ARTICLE}{COMMENTS}<form>{LONG * 9}</form>", ["Head", LONG]),
+    (f'{POST}<div class="related"><article>Read on</article></div>', ["Head", LONG, LONG]),
+    ("<div><h1>Head</h1>" + f'<div class="widget"><p>{LONG}</p></div>' * 4 + "</div>", ["Head", *[LONG] * 4]),
+])
+def test_names_do_not_hide_the_article(body, blocks):
+    assert main_text(f"<html><body><nav>Menu</nav>{body}<footer>x</footer></body></html>").split("\n") == blocks
+
+
 def test_deep_nesting_and_quotes_end():
     assert main_text("<div>" * 20_000 + "deep") == "deep"
     main_text("<a " + "'\"" * 50_000)
