@@ -24,8 +24,10 @@ def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without text in a language: nothing to read, or no letters."""
-    found = identify(docs, learn(docs, ~F.coalesce(held_out(4, 2), F.lit(False))))
-    return _chosen(docs, found.where(F.col("lang_pred") != UNDETERMINED).select("doc_id"))
+    net = learn(docs, ~F.coalesce(held_out(4, 2), F.lit(False)))
+    if net is None:  # no labels to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return _chosen(docs, identify(docs, net).where(F.col("lang_pred") != UNDETERMINED).select("doc_id"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
