@@ -22,12 +22,20 @@ def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids, "doc_id", "left_semi").select(docs.columns)
 
 
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Every row as its own ``doc_id``, so that what is found in a text comes
+    back with its row, without a join."""
+    return docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without text in a language: nothing to read, or no letters."""
+    """Drop documents without text in a language: nothing to read, or no letters.
+    Those without a language label get the predicted one."""
     net = learn(docs, ~F.coalesce(held_out(4, 2), F.lit(False)))
     if net is None:  # no labels to learn from
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return _chosen(docs, identify(docs, net).where(F.col("lang_pred") != UNDETERMINED).select("doc_id"))
+    found = identify(_whole_rows(docs), net).where(F.col("lang_pred") != UNDETERMINED)
+    return found.select("doc_id.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

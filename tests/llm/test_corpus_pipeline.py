@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
-from tests.llm.corpus import frame, odd_texts
+from tests.llm.corpus import frame, odd_texts, sentence
 
 
 def test_unlabelled_documents_are_kept(spark):
@@ -9,3 +11,12 @@ def test_unlabelled_documents_are_kept(spark):
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(3, 10))
+
+
+def test_missing_labels_are_predicted(spark):
+    rng = random.Random(6)
+    scripts = {"aa": "abcdefgh", "cc": "абвгдежз"}
+    rows = [(i, sentence(rng, 40, letters), lang if i % 3 else None, lang) for i in range(100) for lang, letters in scripts.items()]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.count() == 200 and kept.where("lang = source").count() >= 195
