@@ -15,11 +15,26 @@ from reelpulse.llm.mixing import mixed_documents
 from reelpulse.llm.near_duplicates import near_duplicates
 from reelpulse.llm.packing import TOKENIZER, pack
 from reelpulse.llm.secrets import find_secrets
-from reelpulse.llm.storage import documents, saved
+from reelpulse.llm.storage import documents, saved, sent
 
 
-def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids, "doc_id", "left_semi").select(docs.columns)
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Give every text an id of its own.
+
+    Rows that repeat both ``doc_id`` and text become one. Where different texts
+    share a ``doc_id``, one keeps it; the others, and rows without one, get a
+    negative id made from a hash of their old id and text.
+    """
+    text = F.xxhash64("text")
+    shared = docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("rows"), F.min(text).alias("_first"))
+    shared = saved(shared.where("rows > 1 or _id is null").drop("rows"), "shared-ids")
+    if shared.isEmpty():
+        return docs
+    shared, same = sent(shared), F.col("doc_id").eqNullSafe(F.col("_id"))
+    own = F.when(F.col("doc_id").isNotNull() & (text == F.col("_first")), F.col("doc_id")).otherwise(
+        -1 - F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1))
+    renamed = docs.join(shared, same).dropDuplicates(["doc_id", "text"]).withColumn("doc_id", own).select(docs.columns)
+    return docs.join(shared, same, "left_anti").unionByName(saved(renamed, "own-ids"))
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
@@ -39,21 +54,21 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return _chosen(docs, near_duplicates(docs).where("doc_id = component_id").select("doc_id"))
+    """Keep one document of each group of near copies, under an id of its own."""
+    docs = with_own_ids(docs)
+    return docs.join(near_duplicates(docs).where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Replace every secret in a text by its kind in brackets."""
-    found = find_secrets(docs).where("size(secrets) > 0")
+    found = find_secrets(_whole_rows(docs)).select("doc_id.*", "secrets")
     # overlapping secrets are replaced once, from the first one's start
     steps = F.expr("""aggregate(secrets, named_struct('text', '', 'at', 0L), (a, s) -> if(s.start < a.at,
         named_struct('text', a.text, 'at', greatest(a.at, s.end)),
         named_struct('text', concat(a.text, substring(text, cast(a.at + 1 as int), cast(s.start - a.at as int)), '[', s.kind, ']'), 'at', s.end)),
         a -> concat(a.text, substring(text, cast(a.at + 1 as int))))""")
-    clean = F.when(F.col("secrets").isNull(), F.col("text")).otherwise(steps)
-    joined = docs.join(found, "doc_id", "left").withColumn("text", clean)
-    return joined.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    clean = found.withColumn("text", F.when(F.size("secrets") > 0, steps).otherwise(F.col("text")))
+    return clean.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

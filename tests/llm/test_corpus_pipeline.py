@@ -20,3 +20,16 @@ def test_missing_labels_are_predicted(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert kept.count() == 200 and kept.where("lang = source").count() >= 195
+
+
+def test_repeated_and_missing_ids(spark):
+    rng = random.Random(7)
+    a, b, c, d = (sentence(rng, 50) for _ in range(4))
+    secret = f'{a} password = "{"x1" * 10}"'  # made up for the test
+    rows = [(1, secret), (1, secret), (2, b), (2, c), (None, d), (None, d), (3, None), (4, "few words")]
+    docs = spark.createDataFrame([(i, t, None, "s", len(t or "")) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = corpus_pipeline.without_secrets(spark, corpus_pipeline.one_of_each(spark, docs, ""), "").collect()
+    assert sorted((r["text"] or "")[:40] for r in kept) == sorted(["", "few words", *[t[:40] for t in (a, b, c, d)]])
+    assert len({r["doc_id"] for r in kept} - {None}) == len(kept) and {1, 2, 3, 4} < {r["doc_id"] for r in kept}
+    assert [r["text"] for r in kept if r["doc_id"] == 1] == [f'{a} [assign]"']
+    assert len(corpus_pipeline.without_secrets(spark, docs, "").collect()) == len(rows)
