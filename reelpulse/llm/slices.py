@@ -22,9 +22,16 @@ def gathered(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
 
 
-def hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each slice."""
-    return mix(slice_hashes(prefix_hashes(data), starts, ends) + (ends - starts).astype(np.uint64))
+def hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, at_once: int = 1 << 20) -> np.ndarray:
+    """A 64-bit hash of each slice. The slices are in order and don't overlap;
+    those within ``at_once`` bytes are hashed together."""
+    hashes, i = np.empty(len(starts), np.uint64), 0
+    while i < len(starts):
+        low = starts[i]
+        j = max(i + 1, int(np.searchsorted(ends, low + at_once, "right")))
+        hashes[i:j] = slice_hashes(prefix_hashes(data[low:ends[j - 1]]), starts[i:j] - low, ends[i:j] - low)
+        i = j
+    return mix(hashes + (ends - starts).astype(np.uint64))
 
 
 def terms(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
