@@ -68,8 +68,21 @@ def timeline_means(timeline: DataFrame) -> DataFrame:
     return timeline.agg(*[F.avg(m).alias(f"avg_{m}") for m in LABELS])
 
 
-def sliding_counts(rows: DataFrame, ts: str, size: str = "30 seconds", slide: str = "10 seconds") -> DataFrame:
-    """Rows per sliding window: each row counts in every window holding it."""
-    return rows.groupBy(F.window(ts, size, slide).alias("w")).agg(F.count(F.lit(1)).alias("n")).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"
-    )
+def pane_counts(rows: DataFrame, ts: str, seconds: int = 10) -> DataFrame:
+    """Rows per pane, a short window without overlap."""
+    return rows.groupBy(F.window(ts, f"{seconds} seconds").start.alias("pane_start")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def windows_of_panes(panes: DataFrame, size: int = 30, slide: int = 10) -> DataFrame:
+    """Sliding windows of ``size`` seconds, added up from panes of ``slide`` seconds."""
+    if size % slide:
+        raise ValueError("a window must be made of whole panes")
+    start = F.explode(F.array(*[F.col("pane_start") - F.expr(f"interval {before} seconds") for before in range(0, size, slide)]))
+    windows = panes.select(start.alias("window_start"), "n").groupBy("window_start").agg(F.sum("n").alias("n"))
+    return windows.select("window_start", (F.col("window_start") + F.expr(f"interval {size} seconds")).alias("window_end"), "n")
+
+
+def sliding_counts(rows: DataFrame, ts: str, size: int = 30, slide: int = 10) -> DataFrame:
+    """Rows per sliding window of ``size`` seconds. A row is counted once, in
+    its pane; each window adds up the panes that it holds."""
+    return windows_of_panes(pane_counts(rows, ts, slide), size, slide)

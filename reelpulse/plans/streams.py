@@ -14,12 +14,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelpulse.operators.posts import with_lexicon_score, with_text
-from reelpulse.operators.timeline import recent_windows
+from reelpulse.operators.timeline import recent_windows, windows_of_panes
 from reelpulse.plans.model import sentiment_model
 from reelpulse.plans.posts import lexicon
 from reelpulse.session import path_exists, work_dir
 from reelpulse.sinks.scored_csv import SCORED_SCHEMA, read_scored_csv, write_scored_csv
-from reelpulse.sinks.upsert import latest
+from reelpulse.sinks.upsert import latest, totals
 from reelpulse.sources import relay as src
 from reelpulse.streaming import relay as jobs
 from reelpulse.tables import FEED_LINES, FEED_LINES_SCHEMA, FEED_POSTS, table_path
@@ -29,7 +29,7 @@ DRAIN = {"availableNow": True}
 # columns of the upsert tables
 LABELS = "sentiment string, n bigint"
 KEYWORDS = "word string, n bigint"
-VOLUME = "window_start timestamp, window_end timestamp, n bigint"
+PANES = "pane_start timestamp, n bigint"
 TIMELINE = "window_start timestamp, time string, pos bigint, neg bigint, neu bigint"
 
 
@@ -58,6 +58,16 @@ def labelled_stream(spark: SparkSession, tables: str) -> DataFrame:
     return with_lexicon_score(jobs.accepted_posts(relay_stream(spark, tables)), lexicon(spark, tables), "full_text")
 
 
+def timeline_of(spark: SparkSession, table: str) -> DataFrame:
+    """The timeline that a stream has counted so far."""
+    return totals(spark, table, ["window_start", "time"], TIMELINE)
+
+
+def volume_of(spark: SparkSession, table: str) -> DataFrame:
+    """The sliding volume that a stream has counted so far."""
+    return windows_of_panes(totals(spark, table, ["pane_start"], PANES))
+
+
 def _run(query) -> None:
     """Wait for a draining query to finish."""
     query.awaitTermination()
@@ -108,7 +118,7 @@ def stream_sentiment_timeline(spark: SparkSession, tables: str) -> DataFrame:
     """Posts per lexicon label in 5-second windows of arrival time, as a stream."""
     out = work_dir(spark, "arrival-timeline")
     _run(jobs.live_timeline(labelled_stream(spark, tables), f"{out}/table", f"{out}/checkpoint", DRAIN))
-    return latest(spark, f"{out}/table", ["window_start"], TIMELINE)
+    return timeline_of(spark, f"{out}/table")
 
 
 def stream_recent_timeline(spark: SparkSession, tables: str) -> DataFrame:
@@ -123,14 +133,14 @@ def stream_creation_timeline(spark: SparkSession, tables: str) -> DataFrame:
     feed = src.feed_posts(spark, folder, pattern, partitions=spark.sparkContext.defaultParallelism)
     scored = with_lexicon_score(with_text(feed), lexicon(spark, tables))
     _run(jobs.live_timeline(scored, f"{out}/table", f"{out}/checkpoint", DRAIN, ts="created_at"))
-    return latest(spark, f"{out}/table", ["window_start"], TIMELINE)
+    return timeline_of(spark, f"{out}/table")
 
 
 def stream_sliding_volume(spark: SparkSession, tables: str) -> DataFrame:
     """Non-blank lines per sliding 30-second window of arrival time, as a stream."""
     out = work_dir(spark, "sliding-volume")
     _run(jobs.sliding_volume(relay_stream(spark, tables), f"{out}/table", f"{out}/checkpoint", DRAIN))
-    return latest(spark, f"{out}/table", ["window_start"], VOLUME)
+    return volume_of(spark, f"{out}/table")
 
 
 def stream_topic_posts(spark: SparkSession, tables: str) -> DataFrame:
@@ -213,8 +223,8 @@ def sentiment_stream_app(spark: SparkSession, tables: str) -> DataFrame:
         "scored_log": jobs.read_log(spark, log, jobs.SCORED_LOG),
         "label_totals": latest(spark, f"{out}/labels", ["sentiment"], LABELS),
         "keyword_totals": latest(spark, f"{out}/keywords", ["word"], KEYWORDS),
-        "timeline": latest(spark, f"{out}/timeline", ["window_start"], TIMELINE),
-        "sliding_volume": latest(spark, f"{out}/volume", ["window_start"], VOLUME),
+        "timeline": timeline_of(spark, f"{out}/timeline"),
+        "sliding_volume": volume_of(spark, f"{out}/volume"),
         "saved_results": read_scored_csv(spark, f"{out}/results") if saved else spark.createDataFrame([], SCORED_SCHEMA),
     }
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("sink"), "rows")

@@ -92,6 +92,17 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     store.delete(target, True)
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished folder its final name, under which nothing exists yet.
+
+    Readers see the whole folder or none of it where the store renames at once,
+    as HDFS and local disks do."""
+    files = spark._jvm.org.apache.hadoop.fs
+    store, place = _located(spark, target)
+    context = files.FileContext.getFileContext(store.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(files.Path(source), place, spark.sparkContext._gateway.new_array(getattr(files, "Options$Rename"), 0))
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write a small intermediate table once, for results that use it more than once."""
     folder = work_dir(df.sparkSession, job)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelpulse.session import path_exists
+from reelpulse.session import folder_names
 
 SCORED_COLUMNS = ["text", "sentiment_tb", "sentiment_ml", "polarity", "timestamp"]
 SCORED_SCHEMA = "text string, sentiment_tb string, sentiment_ml string, polarity double, timestamp string"
@@ -21,12 +21,12 @@ _OPTIONS = {
 
 def write_scored_csv(scored: DataFrame, folder: str) -> bool:
     """Write the scored rows as CSV with a header into ``folder``, replacing
-    earlier output. Without rows it returns False and writes nothing, unless
-    there is earlier output, which is then replaced by an empty file."""
+    earlier output. Without rows it returns False and leaves no file."""
     out = scored.select(*SCORED_COLUMNS)
     if scored.isEmpty():
-        if path_exists(scored.sparkSession, folder):
-            out.limit(0).coalesce(1).write.mode("overwrite").options(**_OPTIONS).csv(folder)
+        if folder_names(scored.sparkSession, folder):
+            # a partitioned write of no rows only clears the folder
+            out.limit(0).write.mode("overwrite").partitionBy("sentiment_tb").csv(folder)
         return False
     out.write.mode("overwrite").options(**_OPTIONS).csv(folder)
     return True

@@ -1,10 +1,13 @@
-"""Upsert tables for streaming aggregates, written through ``foreachBatch``.
+"""Tables of streaming aggregates, written through ``foreachBatch``.
 
-Each micro-batch's changed rows go to their own ``batch_id=N`` folder, which
-a replayed batch overwrites, so a restart never duplicates rows. Batches are
-grouped in ``since=N`` folders. The first batch of a group also takes over the
-newest rows of the group before, so readers need a single group, however long
-the stream has run, and take the row of the latest batch for each key.
+Each micro-batch's rows go to their own ``batch_id=N`` folder, which a replayed
+batch overwrites, so a restart never duplicates rows. A reader combines the
+rows of one key: it takes the newest (``latest``), where every batch brings a
+key's new total, or their sum (``totals``), where it only brings what is added.
+
+Batches are grouped in ``since=N`` folders. The first batch of a group also
+takes over the combined rows of the group before, so readers need a single
+group, however long the stream has run.
 """
 
 from __future__ import annotations
@@ -26,14 +29,21 @@ def _groups(spark: SparkSession, table: str) -> list[int]:
     return [n for n in found if path_exists(spark, f"{table}/since={n}/batch_id={n}/_SUCCESS")]
 
 
-def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of the latest batch for each key."""
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def batch_writer(table: str, keys: list[str], group_batches: int = GROUP_BATCHES) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts rows by ``keys``.
+def summed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The sum of each key's other columns over all batches."""
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys and c != "batch_id"])
+
+
+def batch_writer(table: str, keys: list[str], group_batches: int = GROUP_BATCHES,
+                 combine: Callable[[DataFrame, list[str]], DataFrame] = newest) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds rows, to be combined by ``keys``.
 
     A group is deleted when two newer ones exist, which leaves readers the time
     of a whole group to finish. Only groups begun by this writer are deleted;
@@ -50,7 +60,7 @@ def batch_writer(table: str, keys: list[str], group_batches: int = GROUP_BATCHES
         if opens and older:
             stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
             before = spark.read.schema(stamped.schema).parquet(f"{table}/since={older[-1]}")
-            rows = _newest(before.unionByName(stamped), keys).select(batch.columns)
+            rows = combine(before.unionByName(stamped), keys).select(batch.columns)
         if opens and not path_exists(spark, f"{table}/since={since}"):
             begun.append(since)
         rows = rows.persist()
@@ -63,9 +73,18 @@ def batch_writer(table: str, keys: list[str], group_batches: int = GROUP_BATCHES
     return write
 
 
-def latest(spark: SparkSession, table: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest row per key of an upsert table; none before its first batch."""
+def _combined(spark: SparkSession, table: str, keys: list[str], schema: str, combine: Callable) -> DataFrame:
     groups = _groups(spark, table)
     if not groups:
         return spark.createDataFrame([], schema)
-    return _newest(spark.read.schema(schema + ", batch_id bigint").parquet(f"{table}/since={groups[-1]}"), keys)
+    return combine(spark.read.schema(schema + ", batch_id bigint").parquet(f"{table}/since={groups[-1]}"), keys)
+
+
+def latest(spark: SparkSession, table: str, keys: list[str], schema: str) -> DataFrame:
+    """The newest row per key of a table; none before its first batch."""
+    return _combined(spark, table, keys, schema, newest)
+
+
+def totals(spark: SparkSession, table: str, keys: list[str], schema: str) -> DataFrame:
+    """The sum per key of a table of partial counts; none before its first batch."""
+    return _combined(spark, table, keys, schema, summed)

@@ -6,9 +6,12 @@ without losing or repeating rows:
 
 * append jobs (landing, scored log, topic posts, model labels) commit each
   micro-batch exactly once;
-* aggregate jobs (label and keyword totals, timelines, sliding volume) keep
-  their totals in the state store and upsert the changed rows of every
-  micro-batch into a table (``sinks.upsert``).
+* running totals (labels, keywords) are kept in the state store, and the
+  changed rows of every micro-batch are upserted into a table (``sinks.upsert``);
+* windowed counts (timelines, sliding volume) keep no state at all: every
+  micro-batch adds its own counts to a table, whose readers sum them. A line
+  counts in its window however late it comes, and a stream that runs for years
+  holds no more than one that has just begun.
 
 Pass ``trigger={"availableNow": True}`` to process what has landed and stop,
 or a processing-time trigger to run live.
@@ -29,12 +32,14 @@ from reelpulse.operators.model import predict
 from reelpulse.operators.posts import (
     drop_blank_lines, filter_topics, keyword_words, parse_posts, with_lexicon_score,
 )
-from reelpulse.operators.timeline import sentiment_timeline, sliding_counts
-from reelpulse.session import path_exists
-from reelpulse.sinks.upsert import batch_writer
+from reelpulse.operators.timeline import pane_counts, sentiment_timeline
+from reelpulse.session import move_folder, path_exists
+from reelpulse.sinks.upsert import batch_writer, summed
 
 SCORE_EVERY = {"processingTime": "5 seconds"}
 VOLUME_EVERY = {"processingTime": "10 seconds"}
+#: Landed lines are numbered by at most so many tasks.
+NUMBERING_TASKS = 4096
 SCORED_LOG = (
     "line_id bigint, arrived_at timestamp, full_text string, text string, sentiment_tb string, sentiment_ml string, "
     "polarity double, timestamp string"
@@ -91,21 +96,32 @@ def upsert_to_table(df: DataFrame, keys: list[str], table: str, checkpoint: str,
     return _start(writer, trigger)
 
 
+def add_to_table(stream: DataFrame, count: Callable[[DataFrame], DataFrame], keys: list[str], table: str, checkpoint: str,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Add the counts of each micro-batch to a table, to be summed by ``keys``."""
+    add = batch_writer(table, keys, combine=summed)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    return _start(writer.foreachBatch(lambda batch, batch_id: add(count(batch), batch_id)), trigger)
+
+
 def publish(stream: DataFrame, transform: Callable[[DataFrame, int], DataFrame], log: str, checkpoint: str,
             trigger: dict | None = None, fmt: str = "parquet", **options: str) -> StreamingQuery:
     """Append each micro-batch, transformed as an ordinary DataFrame, to a log.
 
-    A batch has a folder of its own. One that was written before a crash kept
-    the checkpoint from noting it is left as it is when it comes again, so
-    readers see every row once. Batches without rows write nothing.
+    A batch has a folder of its own, which gets its name once it is complete,
+    so that no reader or follower sees a part of it. One that was written before
+    a crash kept the checkpoint from noting it is left as it is when it comes
+    again, so every row is seen once. Batches without rows write nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{log}/batch_id={batch_id}"
-        if path_exists(batch.sparkSession, f"{folder}/_SUCCESS"):
+        spark, folder = batch.sparkSession, f"{log}/batch_id={batch_id}"
+        if path_exists(spark, folder):
             return
         rows = transform(batch, batch_id).persist()
         if not rows.isEmpty():
-            rows.write.mode("overwrite").format(fmt).options(**options).save(folder)
+            unfinished = f"{log}/_unfinished-{batch_id}"  # Spark's readers pass over such names
+            rows.write.mode("overwrite").format(fmt).options(**options).save(unfinished)
+            move_folder(spark, unfinished, folder)
         rows.unpersist()
 
     return _start(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger)
@@ -140,7 +156,7 @@ def land_text_lines(lines: DataFrame, landing: str, checkpoint: str, trigger: di
         place = F.monotonically_increasing_id()
         task, row = F.shiftright(place, 33), place.bitwiseAND(F.lit((1 << 33) - 1))
         line_id = F.lit(batch_id << 40).cast("bigint") + F.shiftleft(task, 28) + row
-        return batch.select(line_id.alias("line_id"), F.current_timestamp().alias("arrived_at"), "value")
+        return batch.coalesce(NUMBERING_TASKS).select(line_id.alias("line_id"), F.current_timestamp().alias("arrived_at"), "value")
 
     return publish(lines, number, landing, checkpoint, trigger)
 
@@ -172,19 +188,15 @@ def running_keyword_counts(posts: DataFrame, table: str, checkpoint: str,
 
 def live_timeline(scored: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
                   ts: str = "arrived_at", size: str = "5 seconds") -> StreamingQuery:
-    """Posts per lexicon label in tumbling windows of ``ts``.
-
-    Windows stay open, so that a post counts in its own however late it comes;
-    the state is one small row for each window.
-    """
-    return upsert_to_table(sentiment_timeline(scored, ts, size), ["window_start"], table, checkpoint, trigger)
+    """Posts per lexicon label in tumbling windows of ``ts``, as partial counts."""
+    return add_to_table(scored, lambda batch: sentiment_timeline(batch, ts, size), ["window_start", "time"], table, checkpoint, trigger)
 
 
 def sliding_volume(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = VOLUME_EVERY,
-                   size: str = "30 seconds", slide: str = "10 seconds") -> StreamingQuery:
-    """Non-blank lines per sliding window of arrival time, malformed and late ones included."""
-    volume = sliding_counts(drop_blank_lines(lines), "arrived_at", size, slide)
-    return upsert_to_table(volume, ["window_start"], table, checkpoint, trigger)
+                   seconds: int = 10) -> StreamingQuery:
+    """Non-blank lines per pane of arrival time, malformed and late ones
+    included, as partial counts; sliding windows are made of the panes."""
+    return add_to_table(lines, lambda batch: pane_counts(drop_blank_lines(batch), "arrived_at", seconds), ["pane_start"], table, checkpoint, trigger)
 
 
 def topic_posts(posts: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,

@@ -87,6 +87,7 @@ def test_earlier_csv_does_not_outlive_an_empty_result(spark, tmp_path):
     assert not write_scored_csv(scored.limit(0), folder) and not (tmp_path / "csv").exists()
     assert write_scored_csv(scored, folder) and read_scored_csv(spark, folder).count() == 1
     assert not write_scored_csv(scored.limit(0), folder) and read_scored_csv(spark, folder).isEmpty()
+    assert not list((tmp_path / "csv").glob("**/*.csv"))
 
 
 def test_model_follows_its_table(spark, tables):

@@ -14,8 +14,8 @@ from reelpulse.operators import timeline as tl
 from reelpulse.operators.posts import keyword_counts, with_lexicon_score
 from reelpulse.plans.model import sentiment_model
 from reelpulse.plans.posts import lexicon
-from reelpulse.plans.streams import KEYWORDS, LABELS, TIMELINE, VOLUME, run_live
-from reelpulse.sinks.upsert import batch_writer, latest
+from reelpulse.plans.streams import KEYWORDS, LABELS, run_live, timeline_of, volume_of
+from reelpulse.sinks.upsert import batch_writer, latest, summed, totals
 from reelpulse.sources import relay as src
 from reelpulse.streaming import relay as jobs
 from reelpulse.tables import FEED_LINES_SCHEMA, load_table
@@ -65,9 +65,9 @@ def test_running_totals_and_timelines_match_batch(spark, sf0001, tmp_path):
 
     assert rows_of(latest(spark, str(tmp_path / "kw"), ["word"], KEYWORDS)) == rows_of(keyword_counts(posts, "full_text"))
     scored = with_lexicon_score(posts, lex, "full_text")
-    assert rows_of(latest(spark, str(tmp_path / "tl"), ["window_start"], TIMELINE)) == rows_of(
+    assert rows_of(timeline_of(spark, str(tmp_path / "tl"))) == rows_of(
         tl.sentiment_timeline(scored, "arrived_at"))
-    assert rows_of(latest(spark, str(tmp_path / "vol"), ["window_start"], VOLUME)) == rows_of(
+    assert rows_of(volume_of(spark, str(tmp_path / "vol"))) == rows_of(
         tl.sliding_counts(lines.where(is_filled("value")), "arrived_at"))
     labels = latest(spark, str(tmp_path / "lb"), ["sentiment"], LABELS)
     assert sum(r.n for r in labels.collect()) == posts.count()
@@ -154,6 +154,51 @@ def test_upsert_table_keeps_newest_rows_in_few_folders(spark, tmp_path):
     assert latest(spark, str(tmp_path / "none"), ["word"], KEYWORDS).isEmpty()
 
 
+def test_partial_counts_add_up_over_groups_and_restarts(spark, tmp_path):
+    table, expected = str(tmp_path / "counts"), {}
+    write = batch_writer(table, ["word"], group_batches=3, combine=summed)
+    for batch_id in range(8):
+        if batch_id == 4:  # a restart, which repeats the last batch
+            write = batch_writer(table, ["word"], group_batches=3, combine=summed)
+            write(added, batch_id - 1)
+        rows = {f"w{batch_id % 3}": batch_id, "all": 1}
+        added = spark.createDataFrame(list(rows.items()), KEYWORDS)
+        write(added, batch_id)
+        expected = {word: expected.get(word, 0) + rows.get(word, 0) for word in expected | rows}
+        assert {r.word: r.n for r in totals(spark, table, ["word"], KEYWORDS).collect()} == expected
+
+
+def test_lines_that_come_days_late_count_in_their_windows(spark, tmp_path):
+    source, start = str(tmp_path / "src"), dt.datetime(2026, 3, 14, 10)
+    for i, days in enumerate((0, 9, 2, 0)):
+        at = start + dt.timedelta(days=days)
+        lines = spark.createDataFrame([(10 * i + n, at + dt.timedelta(seconds=7 * n), "x") for n in range(5)], FEED_LINES_SCHEMA)
+        lines.write.mode("append").parquet(source)
+        query = jobs.sliding_volume(src.relay_lines(spark, source), str(tmp_path / "volume"), str(tmp_path / "ck"), DRAIN)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    assert rows_of(volume_of(spark, str(tmp_path / "volume"))) == rows_of(tl.sliding_counts(spark.read.parquet(source), "arrived_at"))
+
+
+def test_followers_do_not_see_unfinished_batches(spark, tmp_path):
+    log = tmp_path / "log"
+    rows = spark.createDataFrame([("a", 1)], KEYWORDS)
+    rows.write.parquet(str(log / "batch_id=0"))
+    rows.write.parquet(str(log / "_unfinished-1"))  # a crash came before it got its name
+    jobs.append_to_files(jobs.follow_log(spark, str(log), KEYWORDS), str(tmp_path / "out"), str(tmp_path / "ck"), DRAIN).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == jobs.read_log(spark, str(log), KEYWORDS).count() == 1
+
+
+def test_numbers_stay_unique_with_more_tasks_than_there_is_room_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "NUMBERING_TASKS", 2)
+    (tmp_path / "src").mkdir()
+    (tmp_path / "src/a.txt").write_text("\n".join("abcdefgh"), encoding="utf-8")  # made up for the test
+    lines = src.text_lines(spark, str(tmp_path / "src")).repartition(8)
+    jobs.land_text_lines(lines, str(tmp_path / "landed"), str(tmp_path / "ck"), DRAIN).awaitTermination()
+    ids = [r.line_id for r in jobs.read_log(spark, str(tmp_path / "landed"), FEED_LINES_SCHEMA).collect()]
+    assert len(set(ids)) == 8 and {i >> 28 for i in ids} == {0, 1}
+
+
 def test_live_job_processes_all_lines_before_it_stops(spark, sf0001, tmp_path):
     source, out, stop = tmp_path / "text", str(tmp_path / "out"), threading.Event()
     source.mkdir()
