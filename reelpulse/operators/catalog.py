@@ -12,7 +12,9 @@ one reducer. Ties in every ordering are broken by the group keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from reelpulse.functions.numbers import digits_only, int_div, mean_half_up, minutes_loose, minutes_strict
 from reelpulse.functions.text import split_list_raw, ustrip
@@ -49,41 +51,43 @@ def top_k(df: DataFrame, measure: str, keys: list[str], k: int) -> DataFrame:
 
 # --- report path -----------------------------------------------------------
 
-def genre_type_counts(titles: DataFrame) -> DataFrame:
-    """Genre entries per (genre, stripped type) over rows with genres and a year."""
+def genre_type_counts(titles: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Genre entries per (genre, stripped type) over rows with genres and a
+    year; apart for each value of the columns ``by``."""
     used = require_nonblank(titles, ["listed_in", "release_year"]).select(
-        "listed_in", F.coalesce(ustrip("type"), F.lit("")).alias("type")
+        *by, "listed_in", F.coalesce(ustrip("type"), F.lit("")).alias("type")
     )
     return (
         explode_list_trimmed(used, "listed_in", "genre")
-        .groupBy("genre", "type")
+        .groupBy(*by, "genre", "type")
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.desc("n"), "genre", "type")
     )
 
 
-def country_year_counts(titles: DataFrame) -> DataFrame:
+def country_year_counts(titles: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Titles per (country element, year text) over rows with a country and
-    an all-digit year; no range check."""
+    an all-digit year; no range check. Apart for each value of ``by``."""
     used = require_digits(require_nonblank(titles, ["country"]), "release_year").select(
-        "country", ustrip("release_year").alias("release_year")
+        *by, "country", ustrip("release_year").alias("release_year")
     )
     return (
         explode_list_trimmed(used, "country", "country")
-        .groupBy("country", "release_year")
+        .groupBy(*by, "country", "release_year")
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy("country", "release_year")
     )
 
 
-def genre_duration_totals(titles: DataFrame) -> DataFrame:
-    """Movies, total and mean minutes per genre; movies need ``N min``."""
+def genre_duration_totals(titles: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Movies, total and mean minutes per genre; movies need ``N min``. Apart
+    for each value of ``by``."""
     movies = with_minutes_strict(
-        require_nonblank(filter_type(titles, "Movie", strip=True), ["listed_in"]).select("listed_in", "duration")
+        require_nonblank(filter_type(titles, "Movie", strip=True), ["listed_in"]).select(*by, "listed_in", "duration")
     ).where(F.col("minutes").isNotNull())
     return (
         explode_list_trimmed(movies, "listed_in", "genre")
-        .groupBy("genre")
+        .groupBy(*by, "genre")
         .agg(F.count(F.lit(1)).alias("n_films"), F.sum("minutes").alias("total_minutes"))
         .withColumn("avg_minutes", mean_half_up("total_minutes", "n_films", 2))
         .orderBy(F.desc("n_films"), "genre")
@@ -164,6 +168,32 @@ def leading_countries(counts: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("release_year", "rank", "country", "n").orderBy("release_year", "rank")
 
 
+def catalog_dashboard(genres: DataFrame, countries: DataFrame, durations: DataFrame, summary: DataFrame) -> DataFrame:
+    """The dashboard's charts in one table, an element a row, from the three
+    reports (``genre_type_counts``, ``country_year_counts``,
+    ``genre_duration_totals``) and ``catalog_summary``."""
+    by_value = Window.partitionBy(F.lit(0)).orderBy(F.desc("value"), "label")
+
+    def panel(name: str, rows: DataFrame, position: Column | None = None, pct: Column | None = None, band: Column | None = None) -> DataFrame:
+        return rows.select(
+            F.lit(name).alias("panel"), (F.row_number().over(by_value) if position is None else position).cast("int").alias("position"),
+            "label", F.col("value").cast("double").alias("value"), (F.lit(None) if pct is None else pct).cast("double").alias("pct"),
+            (F.lit(None) if band is None else band).cast("string").alias("band"))
+
+    leading = lambda counts, key: top_k(counts.groupBy(F.col(key).alias("label")).agg(F.sum("n").alias("value")), "value", ["label"], 10)
+    films = with_duration_band(durations).select(F.col("genre").alias("label"), F.col("avg_minutes").alias("value"), "band")
+    figures = [F.struct(F.lit(i).alias("position"), F.lit(c).alias("label"), F.col(c).cast("double").alias("value")) for i, c in enumerate(summary.columns, 1)]
+    mean = mean_of_genre_means(durations).select(F.lit("mean").alias("label"), F.col("mean_minutes").alias("value"))
+    panels = [
+        panel("genres", leading(genres, "genre")),
+        panel("countries", share_of_total(leading(countries, "country"), "value"), pct=F.col("pct")),
+        panel("durations", films, band=F.col("band")),
+        panel("duration_mean", mean, F.lit(1)),
+        panel("summary", summary.select(F.inline(F.array(*figures))), F.col("position")),
+    ]
+    return reduce(DataFrame.unionByName, panels)
+
+
 # --- batch path --------------------------------------------------------------
 
 def type_distribution(clean: DataFrame) -> DataFrame:

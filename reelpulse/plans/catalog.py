@@ -170,6 +170,14 @@ def catalog_summary(spark: SparkSession, tables: str) -> DataFrame:
     return ops.catalog_summary(titles(spark, tables))
 
 
+def catalog_dashboard(spark: SparkSession, tables: str) -> DataFrame:
+    """Chart data for the whole dashboard: leading genres and countries, running
+    times with their mean, and the headline figures."""
+    raw = titles(spark, tables)
+    reports = [stored(report(raw), "dashboard-report") for report in (ops.genre_type_counts, ops.country_year_counts, ops.genre_duration_totals)]
+    return ops.catalog_dashboard(*reports, ops.catalog_summary(raw))
+
+
 def approx_catalog_distinct(spark: SparkSession, tables: str) -> DataFrame:
     """Sketch estimates of the distinct country lists, countries and genres."""
     return ops.approx_catalog_distinct(titles(spark, tables))

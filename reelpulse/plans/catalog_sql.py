@@ -141,6 +141,22 @@ SELECT coalesce(r.genre, b.genre) AS genre, CAST(coalesce(n_report, 0) AS BIGINT
        CAST(coalesce(n_batch, 0) AS BIGINT) AS n_batch
 FROM r FULL OUTER JOIN b ON r.genre = b.genre"""
 
+_SUMMARY_COLUMNS = ["n", "n_movies", "n_shows", "n_country_lists", "n_countries", "n_genres", "first_year", "last_year"]
+_SUMMARY_ROWS = " UNION ALL ".join(f"SELECT {i} AS position, '{c}' AS label, {c} AS value FROM summary" for i, c in enumerate(_SUMMARY_COLUMNS, 1))
+
+CATALOG_DASHBOARD_SQL = f"""
+WITH summary AS ({CATALOG_SUMMARY_SQL}), films AS ({GENRE_DURATION_BANDS_SQL}),
+genres AS (SELECT genre AS label, sum(n) AS value FROM ({GENRE_TYPE_COUNTS_SQL}) GROUP BY genre ORDER BY value DESC, label LIMIT 10),
+countries AS (SELECT country AS label, sum(n) AS value FROM ({COUNTRY_YEAR_COUNTS_SQL}) GROUP BY country ORDER BY value DESC, label LIMIT 10),
+charts AS (
+    SELECT 'genres' AS panel, label, value, NULL AS pct, NULL AS band FROM genres
+    UNION ALL SELECT 'countries', label, value, 100.0 * value / sum(value) OVER (), NULL FROM countries
+    UNION ALL SELECT 'durations', genre, avg_minutes, NULL, band FROM films
+    UNION ALL SELECT 'duration_mean', 'mean', mean_minutes, NULL, NULL FROM ({MEAN_OF_GENRE_MEANS_SQL}))
+SELECT panel, row_number() OVER (PARTITION BY panel ORDER BY value DESC, label) AS position, label,
+       CAST(value AS DOUBLE) AS value, CAST(pct AS DOUBLE) AS pct, band FROM charts
+UNION ALL SELECT 'summary', position, label, CAST(value AS DOUBLE), NULL, NULL FROM ({_SUMMARY_ROWS})"""
+
 CATALOG_TITLES_SQL = "SELECT * FROM catalog_titles"
 
 # Read by position, every empty field is NULL.

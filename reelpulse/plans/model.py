@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -10,14 +12,12 @@ from reelpulse.functions.text import preview
 from reelpulse.operators import model as ml
 from reelpulse.operators import posts as post_ops
 from reelpulse.plans.posts import lexicon, lines, posts, scored_posts
-from reelpulse.session import work_dir
+from reelpulse.session import checkpoint_root, work_dir
 from reelpulse.sinks import scored_csv
+from reelpulse.sinks.models import load_model, store_model, stored_versions
 from reelpulse.streaming.relay import score_lines
 from reelpulse.tables import LABELLED_POSTS, STOP_WORDS, load_spread, load_table
 
-_MODELS: dict[tuple, PipelineModel] = {}
-
-
 def labelled(spark: SparkSession, tables: str) -> DataFrame:
     """The hand-labelled texts."""
     return load_spread(spark, tables, LABELLED_POSTS)
@@ -33,20 +33,26 @@ def stops(spark: SparkSession, tables: str) -> list[str]:
     return ml.stop_word_list(load_table(spark, tables, STOP_WORDS))
 
 
-def _files(table: DataFrame) -> tuple:
+def _files(table: DataFrame) -> list[str]:
     """Names, sizes and times of a table's files: they change when its rows do."""
     facts = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    return tuple(sorted(map(tuple, facts.collect())))
+    return sorted(str(tuple(fact)) for fact in facts.collect())
+
+
+def model_store(spark: SparkSession, tables: str) -> str:
+    """The store of models trained on the labelled posts of ``tables`` as they
+    are now. It lies in the shared folder, so that other sessions find it."""
+    files = [fact for table in (LABELLED_POSTS, STOP_WORDS) for fact in _files(load_table(spark, tables, table))]
+    return f"{checkpoint_root(spark)}/reelpulse/models/sentiment-{sha256(' '.join(files).encode()).hexdigest()[:16]}"
 
 
 def sentiment_model(spark: SparkSession, tables: str) -> PipelineModel:
-    """The model fitted on the labelled posts of ``tables``, for jobs that
-    score with it. It is fitted anew when the files of its tables change."""
-    key = (spark.sparkContext.applicationId, *[_files(load_table(spark, tables, t)) for t in (LABELLED_POSTS, STOP_WORDS)])
-    if key not in _MODELS:
-        _MODELS.clear()
-        _MODELS[key] = ml.fit_sentiment_model(labelled(spark, tables), stops(spark, tables))
-    return _MODELS[key]
+    """The newest stored model for the labelled posts of ``tables``, for jobs
+    that score with it. Only if none is stored yet, one is fitted and stored."""
+    store = model_store(spark, tables)
+    if not stored_versions(spark, store):
+        store_model(spark, ml.fit_sentiment_model(labelled(spark, tables), stops(spark, tables)), store)
+    return load_model(spark, store)
 
 
 def tokenize_posts(spark: SparkSession, tables: str) -> DataFrame:
@@ -72,9 +78,10 @@ def tfidf_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fit_sentiment_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Fit and save the model, and return its predictions on the training rows."""
+    """Fit the model and store it for the scoring jobs, and return its
+    predictions on the training rows."""
     model = ml.fit_sentiment_model(labelled(spark, tables), stops(spark, tables))
-    model.write().save(work_dir(spark, "sentiment-model"))
+    store_model(spark, model, model_store(spark, tables))
     train = labelled(spark, tables).where(F.col("text").isNotNull() & F.col("label").isNotNull())
     return ml.predict(train, model).select("text_id", "label", "prediction")
 

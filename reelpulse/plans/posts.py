@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelpulse.operators import posts as ops
+from reelpulse.operators import summaries as summary_ops
 from reelpulse.operators import timeline as tl
 from reelpulse.session import stored, work_dir
 from reelpulse.streaming.relay import accepted_posts, write_decoded
@@ -126,3 +127,15 @@ def feed_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
 def sliding_volume(spark: SparkSession, tables: str) -> DataFrame:
     """Non-blank relay lines per 30-second window sliding every 10 seconds."""
     return tl.sliding_counts(ops.drop_blank_lines(lines(spark, tables)), "arrived_at")
+
+
+def keyword_leaders_by_period(spark: SparkSession, tables: str) -> DataFrame:
+    """Leading keywords of every hour and day, from one stored summary per hour."""
+    summaries = stored(summary_ops.keyword_summaries(posts(spark, tables)), "keyword-summaries")
+    return summary_ops.keyword_leaders(summaries, "hour").unionByName(summary_ops.keyword_leaders(summaries, "day"))
+
+
+def topic_audience_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """Sizes and overlaps of the topics' audiences, from one stored summary per topic and day."""
+    feed = load_spread(spark, tables, FEED_POSTS)
+    return summary_ops.audience_overlap(stored(summary_ops.audience_summaries(feed), "audience-summaries"))

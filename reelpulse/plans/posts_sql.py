@@ -88,6 +88,10 @@ SELECT line_id, value, reason FROM decoded WHERE reason IS NOT NULL"""
 
 SLIDING_VOLUME_SQL = SLIDING_SELECT
 
+EARLIEST_POSTS_SQL = """
+SELECT * EXCLUDE (delivery) FROM (
+    SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY arrived_at) AS delivery FROM feed_posts) WHERE delivery = 1"""
+
 FEED_LINES_SQL = "SELECT line_id, arrived_at, value FROM feed_lines"
 
 RUNNING_SENTIMENT_COUNTS_SQL = f"""

@@ -13,6 +13,7 @@ from threading import Event, Thread
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from reelpulse.functions.relay import decode_lines
 from reelpulse.operators.posts import with_lexicon_score, with_text
 from reelpulse.operators.timeline import recent_windows, windows_of_panes
 from reelpulse.plans.model import sentiment_model
@@ -21,7 +22,7 @@ from reelpulse.session import path_exists, work_dir
 from reelpulse.sinks.scored_csv import SCORED_SCHEMA, read_scored_csv, write_scored_csv
 from reelpulse.sinks.upsert import latest, totals
 from reelpulse.sources import relay as src
-from reelpulse.streaming import relay as jobs
+from reelpulse.streaming import archive, relay as jobs
 from reelpulse.tables import FEED_LINES, FEED_LINES_SCHEMA, FEED_POSTS, table_path
 
 DRAIN = {"availableNow": True}
@@ -152,6 +153,26 @@ def stream_topic_posts(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{out}/posts")
 
 
+def archive_posts(spark: SparkSession, tables: str) -> DataFrame:
+    """Archive the post feed as it arrives; returns the earliest delivery of every post."""
+    out = work_dir(spark, "post-archive")
+    folder, pattern = table_stream_location(spark, tables, FEED_POSTS)
+    _run(archive.log_deliveries(src.feed_posts(spark, folder, pattern), f"{out}/deliveries", f"{out}/ck/deliveries", DRAIN))
+    if path_exists(spark, f"{out}/deliveries"):
+        _run(archive.archive_posts(spark, f"{out}/deliveries", f"{out}/posts", f"{out}/ck/posts", DRAIN))
+    return archive.archived_posts(spark, f"{out}/posts")
+
+
+def relay_topic_posts(spark: SparkSession, tables: str) -> DataFrame:
+    """Pass the feed's tracked-topic posts on as text lines; returns the lines
+    with the id and time that they carry."""
+    out = work_dir(spark, "topic-lines")
+    folder, pattern = table_stream_location(spark, tables, FEED_POSTS)
+    feed = src.feed_posts(spark, folder, pattern, partitions=spark.sparkContext.defaultParallelism)
+    _run(jobs.topic_lines(feed, f"{out}/lines", f"{out}/checkpoint", DRAIN))
+    return decode_lines(spark.read.text(f"{out}/lines")).select(F.col("id").alias("post_id"), F.col("ts").alias("arrived_at"), "value")
+
+
 def stream_predict_sentiment(spark: SparkSession, tables: str) -> DataFrame:
     """Model label of each relay post, scored micro-batch by micro-batch."""
     out = work_dir(spark, "model-labels")

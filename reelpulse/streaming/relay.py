@@ -25,7 +25,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelpulse.functions.relay import decode_lines
+from reelpulse.functions.relay import decode_lines, iso_utc, relay_line
 from reelpulse.functions.sentiment import polarity_rounded
 from reelpulse.functions.text import preview
 from reelpulse.operators.model import predict
@@ -34,6 +34,7 @@ from reelpulse.operators.posts import (
 )
 from reelpulse.operators.timeline import pane_counts, sentiment_timeline
 from reelpulse.session import move_folder, path_exists
+from reelpulse.sinks.models import load_model, stored_versions
 from reelpulse.sinks.upsert import batch_writer, summed
 
 SCORE_EVERY = {"processingTime": "5 seconds"}
@@ -105,7 +106,7 @@ def add_to_table(stream: DataFrame, count: Callable[[DataFrame], DataFrame], key
 
 
 def publish(stream: DataFrame, transform: Callable[[DataFrame, int], DataFrame], log: str, checkpoint: str,
-            trigger: dict | None = None, fmt: str = "parquet", **options: str) -> StreamingQuery:
+            trigger: dict | None = None, fmt: str = "parquet", mode: str = "append", **options: str) -> StreamingQuery:
     """Append each micro-batch, transformed as an ordinary DataFrame, to a log.
 
     A batch has a folder of its own, which gets its name once it is complete,
@@ -124,7 +125,7 @@ def publish(stream: DataFrame, transform: Callable[[DataFrame, int], DataFrame],
             move_folder(spark, unfinished, folder)
         rows.unpersist()
 
-    return _start(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger)
+    return _start(stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write), trigger)
 
 
 def read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
@@ -213,6 +214,25 @@ def model_labels(lines: DataFrame, model: PipelineModel, sink: str, checkpoint:
     return append_to_files(labelled, sink, checkpoint, trigger)
 
 
+def labels_of_stored_model(lines: DataFrame, store: str, log: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Label each accepted line by the newest model in a store, which is looked
+    up for every micro-batch, and log the labels with the model's version."""
+    def label(batch: DataFrame, _: int) -> DataFrame:
+        version = stored_versions(batch.sparkSession, store)[-1]
+        posts = predict(accepted_posts(batch), load_model(batch.sparkSession, store, version), text="full_text")
+        return posts.select("line_id", F.lit(version).alias("model_version"), "sentiment_ml")
+
+    return publish(lines, label, log, checkpoint, trigger)
+
+
+def topic_lines(posts: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None,
+                keywords: list[str] | None = None) -> StreamingQuery:
+    """Pass the posts on tracked topics on as relay lines, in text files that
+    ``sources.relay.text_lines`` reads."""
+    line = relay_line("post_id", "text", iso_utc("arrived_at")).alias("value")
+    return append_to_files(filter_topics(posts, keywords).select(line), folder, checkpoint, trigger, fmt="text")
+
+
 def wait_all(queries: list[StreamingQuery]) -> None:
     """Wait for queries started with ``availableNow`` to drain their input."""
     for q in queries:

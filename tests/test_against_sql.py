@@ -32,6 +32,8 @@ PAIRS = [
     (catalog.describe_year, catalog_sql.DESCRIBE_YEAR_SQL),
     (catalog.catalog_summary, catalog_sql.CATALOG_SUMMARY_SQL),
     (catalog.mean_of_genre_means, catalog_sql.MEAN_OF_GENRE_MEANS_SQL),
+    (catalog.catalog_dashboard, catalog_sql.CATALOG_DASHBOARD_SQL),
+    (streams.archive_posts, posts_sql.EARLIEST_POSTS_SQL),
     (streams.land_feed_lines, posts_sql.FEED_LINES_SQL),
     (posts.parse_feed_lines, posts_sql.PARSE_FEED_LINES_SQL),
     (posts.feed_line_rejects, posts_sql.FEED_LINE_REJECTS_SQL),
