@@ -9,8 +9,9 @@ the rest is confirmed on the full sets.
 
 In a band's bucket, members are first compared with one common member (a hub),
 not with each other, which links most copies. Where a bucket's other members
-still belong to several components, blocks of them are compared in full, so
-that no link between documents of one bucket is lost.
+still belong to several components, they are compared in blocks, by their
+registers and then in full, so that no link between documents of one bucket is
+lost.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ REGISTERS = BANDS * BAND_SIZE
 FIRST_BANDS = 6
 #: Documents with equal sets are dealt to so many slices.
 CLASS_SLICES = 256
+#: By their registers, pairs may seem less alike than they must be by seven standard errors.
+LEAST_SIMILARITY = SIMILAR_PERCENT / 100 - 7 * (SIMILAR_PERCENT * (100 - SIMILAR_PERCENT) / REGISTERS) ** 0.5 / 100
+#: Documents of a bucket in one block of a comparison by registers.
+SKETCHED_BLOCK_DOCS = 512
 #: Documents of a bucket, and their shingles, in one block of a comparison in full.
 BLOCK_DOCS, BLOCK_SHINGLES = 256, 500_000
 #: Each register value stands for hashes this many times smaller than the one below it.
@@ -103,16 +108,13 @@ def likely_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b:
 
 
 def _likely(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
-    """Pairs whose registers don't speak against them: seven standard errors
-    below the threshold are allowed for."""
-    least = SIMILAR_PERCENT / 100 - 7 * (SIMILAR_PERCENT * (100 - SIMILAR_PERCENT) / REGISTERS) ** 0.5 / 100
-
+    """Pairs whose registers don't speak against them."""
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
             for i in range(0, len(x), 2000):
                 part = x.iloc[i:i + 2000]
                 a, b = (np.frombuffer(b"".join(part[c]), "<u2").reshape(-1, REGISTERS) for c in ("ra", "rb"))
-                yield part.loc[likely_similarity(a, b, part["na"].to_numpy(float), part["nb"].to_numpy(float)) >= least, ["a", "b"]]
+                yield part.loc[likely_similarity(a, b, part["na"].to_numpy(float), part["nb"].to_numpy(float)) >= LEAST_SIMILARITY, ["a", "b"]]
 
     side = lambda k: sketched.select(F.col("doc_id").alias(k), F.col("n_shingles").alias(f"n{k}"), F.col("registers").alias(f"r{k}"))
     possible = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * SIMILAR_PERCENT
@@ -195,28 +197,53 @@ def _compare_block(table: pa.Table) -> pa.Table:
     return pa.table({"a": ids.take(pa.array(a[needed])), "b": ids.take(pa.array(b[needed]))})
 
 
-def links_in_full(members: DataFrame, docs: DataFrame, block_docs: int = BLOCK_DOCS, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """Links that join the components of each bucket's members.
-
-    ``members`` has ``bucket``, ``doc_id``, ``n_shingles`` and ``component``.
-    A bucket's members are dealt to parts of bounded size, and every two parts
-    meet in a group of their own, so a large bucket is spread over many tasks.
-    """
+def _dealt(members: DataFrame, block_docs: int, block_shingles: float) -> DataFrame:
+    """Deal the members of buckets with several components to parts of bounded
+    size. Every two parts, ``one`` and ``two``, meet in a group of their own, so
+    a large bucket is spread over many tasks."""
     buckets = members.groupBy("bucket").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.ceil(F.greatest(F.count("*") / block_docs, F.sum("n_shingles") / block_shingles)).alias("parts")
     ).where("low <> high").select("bucket", "parts")
     dealt = members.join(buckets, "bucket").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
-    dealt = saved(dealt.select(
-        "bucket", "doc_id", "component", "part",
-        F.explode(F.expr("filter(sequence(0L, parts - 1), other -> other <> part or parts = 1)")).alias("other")), "open-buckets")
-    texts = docs.select("doc_id", "text").join(dealt.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
+    other = F.explode(F.expr("filter(sequence(0L, parts - 1), other -> other <> part or parts = 1)")).alias("other")
+    return dealt.select("bucket", "doc_id", "n_shingles", "component", "part", other).select(
+        "bucket", "doc_id", "n_shingles", "component", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
+
+
+def _with_likely_partner(table: pa.Table) -> pa.Table:
+    table = table.combine_chunks()
+    registers = np.frombuffer(b"".join(table.column("registers").to_pylist()), "<u2").reshape(-1, REGISTERS)
+    equal = np.zeros((len(table), len(table)), np.uint8)
+    for column in registers.T:
+        equal += column[:, None] == column
+    sizes = table.column("n_shingles").to_numpy()
+    component = np.unique(table.column("component").to_numpy(), return_inverse=True)[1]
+    likely = (equal >= LEAST_SIMILARITY * REGISTERS) & (component[:, None] != component)
+    likely &= np.minimum(sizes[:, None], sizes) * 100 >= np.maximum(sizes[:, None], sizes) * SIMILAR_PERCENT
+    return table.select(["bucket", "doc_id"]).filter(pa.array(likely.any(axis=1)))
+
+
+def likely_members(members: DataFrame, sketched: DataFrame, block_docs: int = SKETCHED_BLOCK_DOCS) -> DataFrame:
+    """The members whose registers agree with those of a member of another
+    component in their bucket. Most documents that share a bucket by chance go
+    here, before any text is read."""
+    dealt = saved(_dealt(members, block_docs, float("inf")), "sketched-blocks")
+    registers = sketched.select("doc_id", "registers").join(sent(dealt.select("doc_id").distinct()), "doc_id", "left_semi")
+    kind = members.schema["doc_id"].dataType.simpleString()
+    likely = dealt.join(registers, "doc_id").groupBy("bucket", "one", "two").applyInArrow(_with_likely_partner, f"bucket bigint, doc_id {kind}")
+    return members.join(sent(saved(likely.distinct(), "likely-members")), ["bucket", "doc_id"], "left_semi")
+
+
+def links_in_full(members: DataFrame, docs: DataFrame, block_docs: int = BLOCK_DOCS, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """Links that join the components of each bucket's members.
+
+    ``members`` has ``bucket``, ``doc_id``, ``n_shingles`` and ``component``.
+    """
+    dealt = saved(_dealt(members, block_docs, block_shingles), "open-buckets")
+    texts = docs.select("doc_id", "text").join(sent(dealt.select("doc_id").distinct()), "doc_id", "left_semi").distinct()
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (
-        dealt.join(texts, "doc_id")
-        .groupBy("bucket", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
-        .applyInArrow(_compare_block, f"a {kind}, b {kind}")
-    )
+    return dealt.drop("n_shingles").join(texts, "doc_id").groupBy("bucket", "one", "two").applyInArrow(_compare_block, f"a {kind}, b {kind}")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -278,7 +305,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # every member has met its bucket's hub by now, but not the other members
     now = placed(components)
     others = now.join(now.groupBy("bucket").agg(hub), "bucket").where("doc_id <> hub.doc_id")
-    found = saved(links_in_full(others.select("bucket", "doc_id", "n_shingles", "component"), docs), "last-links")
+    others = likely_members(saved(others.select("bucket", "doc_id", "n_shingles", "component"), "other-members"), firsts)
+    found = saved(links_in_full(others, docs), "last-links")
     if not found.isEmpty():
         components = connected_components(links.union(found))
     return (
