@@ -145,33 +145,35 @@ def learn(docs: DataFrame, training: Column, per_language: int = MAX_TRAINING_TE
     return train(np.concatenate(windows), np.array(labels), languages)
 
 
-def identify(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
+def identify(docs: DataFrame, net: ByteNetwork | None, with_text: bool = False) -> DataFrame:
     """Predict the language of every whole text.
 
     ``docs`` has ``doc_id`` and ``text``; only the text is looked at. Returns a
     row per document: ``doc_id``, ``lang_pred`` (a learned language) and
     ``score``, its probability. A text that is null or has no letter is ``und``
     with score 0, as is every text without a network. Repeated rows are
-    predicted each.
+    predicted each. ``with_text`` returns the texts too, which saves a join.
     """
+    text = ["text"] if with_text else []
     if net is None:
-        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select("doc_id", *text, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, bounds in text_blocks(batch.column(1)):
                 found = probabilities(net, data, bounds)
+                own = [batch.column(i).slice(first, len(found)) for i in range(len(text) + 1)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(found)), pa.array([net.languages[i] for i in found.argmax(1)]),
+                    [*own, pa.array([net.languages[i] for i in found.argmax(1)]),
                      pa.array(found.max(1)), batch.column(2).slice(first, len(found))],
-                    ["doc_id", "lang_pred", "score", "lettered"])
+                    ["doc_id", *text, "lang_pred", "score", "lettered"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
     found = docs.select("doc_id", "text", lettered).mapInArrow(
-        predict, f"doc_id {kind}, lang_pred string, score double, lettered boolean")
+        predict, f"doc_id {kind}, {'text string, ' if with_text else ''}lang_pred string, score double, lettered boolean")
     return found.select(
-        "doc_id", F.when(F.col("lettered"), F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
+        "doc_id", *text, F.when(F.col("lettered"), F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(F.col("lettered"), F.col("score")).otherwise(0.0).alias("score"))
 
 

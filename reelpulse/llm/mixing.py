@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from reelpulse.llm.storage import documents, saved
+from reelpulse.llm.storage import documents, saved, unused
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -93,12 +93,13 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
     """The mix itself: ``docs`` repeated as often as taken, the last copy cut
     after the last word taken. Documents without words are left out. Expects
     unique ``doc_id`` values; rows without one are left out too."""
+    own_id, words, size = (unused(docs, name) for name in ("_id", "_words", "_size"))
     decided = mix_sources(docs, weights, max_epochs).where("taken > 0").select(
-        F.col("doc_id").alias("_id"), F.explode(F.expr("transform(sequence(0, (taken - 1) div size), i -> least(size, taken - i * size))")).alias("_words"), F.col("size").alias("_size"))
+        F.col("doc_id").alias(own_id), F.explode(F.expr("transform(sequence(0, (taken - 1) div size), i -> least(size, taken - i * size))")).alias(words), F.col("size").alias(size))
     # each piece is the white space before a word and the word itself
     pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    cut = F.when(F.col("_words") == F.col("_size"), F.col("text")).otherwise(F.array_join(F.slice(pieces, F.lit(1), F.col("_words").cast("int")), ""))
-    joined = docs.join(decided, docs["doc_id"] == decided["_id"])
+    cut = F.when(F.col(words) == F.col(size), F.col("text")).otherwise(F.array_join(F.slice(pieces, F.lit(1), F.col(words).cast("int")), ""))
+    joined = docs.join(decided, docs["doc_id"] == decided[own_id])
     return joined.select(*[cut.alias("text") if c == "text" else F.length(cut).cast("long").alias(c) if c == "n_chars" else docs[c] for c in docs.columns])
 
 

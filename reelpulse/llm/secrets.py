@@ -132,7 +132,7 @@ class TrigramIndex:
         return found
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, with_text: bool = False) -> DataFrame:
     """Find the spans of secrets in every whole text.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are not read. Returns a
@@ -140,7 +140,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     ``end`` (code points, end exclusive), ``rule`` (its place in ``rules``) and
     ``kind``, by start, then rule. A rule's matches are the leftmost that don't
     overlap; those of different rules may. Null, empty and clean texts have an
-    empty array. Repeated rows are searched each.
+    empty array. Repeated rows are searched each. ``with_text`` returns the
+    texts too, which saves a join.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,12 +160,13 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
                 for own in found:
                     own.sort(key=lambda s: (s["start"], s["rule"]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(texts)), pa.array(found, secrets_type)], ["doc_id", "secrets"])
+                    [batch.column(0).slice(first, len(texts)), *([texts] if with_text else []), pa.array(found, secrets_type)],
+                    ["doc_id", *(["text"] if with_text else []), "secrets"])
 
     secrets_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("rule", pa.int32()), ("kind", pa.string())]))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        search, f"doc_id {kind}, secrets array<struct<start: bigint, end: bigint, rule: int, kind: string>>")
+        search, f"doc_id {kind}, {'text string, ' if with_text else ''}secrets array<struct<start: bigint, end: bigint, rule: int, kind: string>>")
 
 
 def scan_secrets(spark: SparkSession, tables: str) -> DataFrame:

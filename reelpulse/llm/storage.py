@@ -34,6 +34,14 @@ def sent(ids: DataFrame) -> DataFrame:
     return broadcast(ids) if ids.count() <= MAX_SENT_IDS else ids
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """A column name like ``name`` that ``df`` doesn't have."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def sampled(rate: float, *columns: str, seed: int = 11):
     """A condition true for about ``rate`` of the rows, by a hash of ``columns``."""
     return F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(1 << 30)) < int(rate * (1 << 30))
