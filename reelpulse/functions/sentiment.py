@@ -29,10 +29,19 @@ def lexicon_tokens(text: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(col_of(text)), F.lit(TOKEN_PATTERN), 0)
 
 
+#: Lexicons of up to so many words travel inside the plan; larger ones are joined.
+MAX_PLANNED_WORDS = 50_000
+
+
+def is_large(lexicon: DataFrame) -> bool:
+    """Whether a lexicon has too many words to travel inside the plan."""
+    return lexicon.limit(MAX_PLANNED_WORDS + 1).count() > MAX_PLANNED_WORDS
+
+
 def lexicon_lookup(lexicon: DataFrame, word: str = "word", milli: str = "milli") -> Callable[[Column], Column]:
     """A function from a token column to its milli score (NULL if absent).
 
-    The word list is read into the driver and travels inside the plan, so
+    The word list, which must not be large, is read into the driver and travels inside the plan, so
     that batches and streams score in the row. A score is put together from
     its binary digits, each of which has the set of words where it is 1: a
     token costs one set lookup if it is not in the lexicon, and one for each
@@ -82,6 +91,19 @@ def with_score_sums(df: DataFrame, text: str | Column, lookup: Callable[[Column]
     return vals.withColumn(out, F.struct(s.alias("s"), h.alias("h"))).drop("_toks", "_vals")
 
 
+def with_joined_sums(df: DataFrame, text: str, lexicon: DataFrame, out: str = "lex_score") -> DataFrame:
+    """``with_score_sums`` for a lexicon of any size: the tokens of each distinct
+    text are joined with it, and the sums go back to the texts' rows."""
+    tokens = df.select(F.col(text).alias("_text")).where(F.col("_text").isNotNull()).distinct().withColumn("_toks", lexicon_tokens("_text"))
+    weighted = F.transform("_toks", lambda tok, i: F.struct(
+        tok.alias("word"), _weight(F.coalesce(F.get(F.col("_toks"), i - 1), F.lit(""))).alias("_weight")))
+    hits = tokens.select("_text", F.inline(weighted)).join(lexicon.select("word", "milli").where("milli is not null"), "word")
+    sums = hits.groupBy("_text").agg(F.sum(F.col("milli") * F.col("_weight")).alias("_s"), F.count(F.lit(1)).alias("_h"))
+    none = F.lit(0).cast("bigint")
+    score = F.struct(F.coalesce("_s", none).alias("s"), F.coalesce("_h", none).alias("h"))
+    return df.join(sums, F.col(text) == F.col("_text"), "left").withColumn(out, score).drop("_text", "_s", "_h")
+
+
 def polarity_of(s: str | Column, h: str | Column) -> Column:
     """Unrounded polarity from the sums, clamped to [-1, 1]."""
     s, h = col_of(s), col_of(h)

@@ -15,6 +15,8 @@ from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
 from pyspark.sql import Column, DataFrame, functions as F
 
 NUM_FEATURES = 1000
+MAX_STOP_WORDS = 50_000
+REG_PARAMS = (0.001, 0.01, 0.1)
 CLASS_NAMES = ["Négatif", "Positif", "Neutre"]
 UNKNOWN_CLASS = "Inconnu"
 _STAGE_COLUMNS = ["words", "filtered", "raw_features", "features", "rawPrediction", "probability", "prediction"]
@@ -22,7 +24,10 @@ _STAGE_COLUMNS = ["words", "filtered", "raw_features", "features", "rawPredictio
 
 def stop_word_list(stop_words: DataFrame, column: str = "word") -> list[str]:
     """The words, which are a parameter of the model's remover stage."""
-    return [r[0] for r in stop_words.select(column).where(F.col(column).isNotNull()).collect()]
+    words = [r[0] for r in stop_words.select(column).where(F.col(column).isNotNull()).limit(MAX_STOP_WORDS + 1).collect()]
+    if len(words) > MAX_STOP_WORDS:
+        raise ValueError(f"a stop-word list holds at most {MAX_STOP_WORDS} words")
+    return words
 
 
 def tokenizer(text: str = "text") -> Tokenizer:
@@ -84,6 +89,29 @@ def fit_sentiment_model(labelled: DataFrame, stops: list[str], text: str = "text
     return Pipeline(stages=feature_stages(stops, "text", num_features) + [classifier]).fit(train)
 
 
+def cross_validate(labelled: DataFrame, stops: list[str], key: str = "text_id", folds: int = 5,
+                   reg_params: tuple[float, ...] = REG_PARAMS) -> list[tuple[float, int, int, int]]:
+    """``(L2 weight, fold, rows, rows predicted as labelled)`` for each setting
+    and fold. A row's fold is its key modulo ``folds``. Terms are counted once;
+    their weights and the classifier are fitted on the other folds only."""
+    rows = labelled.where("text is not null and label in (0, 1, 2)")
+    counts = hashing().transform(remove_stop_words(rows, stops)).select(
+        F.pmod(key, F.lit(folds)).alias("fold"), F.col("label").cast("double").alias("label"), "raw_features").persist()
+    found = []
+    for fold in range(folds):
+        train, test = counts.where(F.col("fold") != fold), counts.where(F.col("fold") == fold)
+        weights = IDF(inputCol="raw_features", outputCol="features").fit(train)
+        train, test = weights.transform(train).persist(), weights.transform(test).persist()
+        for reg_param in reg_params:
+            classifier = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=reg_param).fit(train)
+            right = F.count_if(F.col("prediction") == F.col("label"))
+            found.append((reg_param, fold, *classifier.transform(test).agg(F.count(F.lit(1)), right).first()))
+        train.unpersist()
+        test.unpersist()
+    counts.unpersist()
+    return found
+
+
 def class_name(prediction: Column) -> Column:
     expr = F.when(F.lit(False), F.lit(None).cast("string"))
     for i, name in enumerate(CLASS_NAMES):

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from reelpulse.functions.sentiment import (
-    LABEL_NEGATIVE, LABEL_NEUTRAL, LABEL_POSITIVE, lexicon_lookup, polarity_of,
-    sentiment_label, with_score_sums,
+    LABEL_NEGATIVE, LABEL_NEUTRAL, LABEL_POSITIVE, is_large, lexicon_lookup, polarity_of,
+    sentiment_label, with_joined_sums, with_score_sums,
 )
 from reelpulse.functions.relay import decode_lines
 from reelpulse.functions.text import WHITESPACE_CLASS, is_filled, keyword_piece_ok, keyword_pieces, mentions_any
@@ -48,9 +48,16 @@ def with_lexicon_score(posts: DataFrame, lexicon: DataFrame, text: str = "text")
     """Add ``lex_score`` (weighted sum ``s`` and hit count ``h``),
     ``polarity`` (unrounded) and ``sentiment_tb``.
 
-    The lexicon is looked up in the row, without a shuffle.
+    The lexicon is looked up in the row, without a shuffle, unless it is so
+    large that it must be joined. A stream then scores batch by batch, as
+    ``streaming.relay.scored_log`` does.
     """
-    scored = with_score_sums(posts, F.col(text), lexicon_lookup(lexicon))
+    if not is_large(lexicon):
+        scored = with_score_sums(posts, F.col(text), lexicon_lookup(lexicon))
+    elif posts.isStreaming:
+        raise ValueError("score a stream inside foreachBatch when its lexicon is large")
+    else:
+        scored = with_joined_sums(posts, text, lexicon)
     s, h = F.col("lex_score.s"), F.col("lex_score.h")
     return scored.withColumn("polarity", polarity_of(s, h)).withColumn("sentiment_tb", sentiment_label(s, h))
 

@@ -102,6 +102,17 @@ def sentiment_model_accuracy(spark: SparkSession, tables: str, test_every: int =
     ).select(train.agg(F.count(F.lit(1))).scalar().alias("n_train"), "n_test", "accuracy", "majority_rate")
 
 
+def tune_sentiment_model(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Choose the model's L2 weight by cross-validation, and store the model
+    that it gives on all rows, apart from those of ``fit_sentiment_model``."""
+    rows, words = labelled(spark, tables), stops(spark, tables)
+    found = ml.cross_validate(rows, words)
+    right = {reg_param: sum(correct for other, _, _, correct in found if other == reg_param) for reg_param, *_ in found}
+    chosen = max(right, key=lambda reg_param: (right[reg_param], reg_param))
+    store_model(spark, ml.fit_sentiment_model(rows.where("label in (0, 1, 2)"), words, reg_param=chosen), store or f"{model_store(spark, tables)}-tuned")
+    return spark.createDataFrame([(*row, row[0] == chosen) for row in found], "reg_param double, fold int, n_test bigint, n_correct bigint, chosen boolean")
+
+
 def compare_sentiment_scorers(spark: SparkSession, tables: str, test_every: int = 5) -> DataFrame:
     """How often the lexicon and the model give each label, and how often they
     are right, on held-out rows (``text_id % test_every == 0``).
