@@ -9,6 +9,8 @@ The classifier is a three-class logistic regression. Class 0 reads
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
@@ -93,12 +95,14 @@ def cross_validate(labelled: DataFrame, stops: list[str], key: str = "text_id",
                    reg_params: tuple[float, ...] = REG_PARAMS) -> list[tuple[float, int, int, int]]:
     """``(L2 weight, fold, rows, rows predicted as labelled)`` for each setting
     and fold. A row's fold is its key modulo ``folds``. Terms are counted once;
-    their weights and the classifier are fitted on the other folds only."""
+    their weights and the classifier are fitted on the other folds only. The
+    folds are fitted side by side, as each fit is a row of short jobs."""
     rows = labelled.where("text is not null and label in (0, 1, 2)")
     counts = hashing().transform(remove_stop_words(rows, stops)).select(
         F.pmod(key, F.lit(folds)).alias("fold"), F.col("label").cast("double").alias("label"), "raw_features").persist()
-    found = []
-    for fold in range(folds):
+
+    def fitted(fold: int) -> list[tuple[float, int, int, int]]:
+        found = []
         train, test = counts.where(F.col("fold") != fold), counts.where(F.col("fold") == fold)
         weights = IDF(inputCol="raw_features", outputCol="features").fit(train)
         train, test = weights.transform(train).persist(), weights.transform(test).persist()
@@ -108,6 +112,10 @@ def cross_validate(labelled: DataFrame, stops: list[str], key: str = "text_id",
             found.append((reg_param, fold, *classifier.transform(test).agg(F.count(F.lit(1)), right).first()))
         train.unpersist()
         test.unpersist()
+        return found
+
+    with ThreadPoolExecutor(folds) as pool:
+        found = [row for rows in pool.map(fitted, range(folds)) for row in rows]
     counts.unpersist()
     return found
 
