@@ -4,7 +4,8 @@ Pivots cut the space into cells. Queries are grouped by cell, and so are the
 data. From each cell's summary (its members' distances from the pivot) follows
 a score that every query of a group is sure to reach, and an upper bound for
 each vector; only vectors whose bound reaches that score are sent to the
-group. Groups are solved in slices of bounded size.
+group. Groups are solved in slices of bounded size, as many as the vectors
+that a group received need, and its queries go to these alone.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.functions import broadcast
 
-from reelpulse.llm.storage import sampled, saved
+from reelpulse.llm.storage import sampled, saved, sent
 from reelpulse.tables import load_table
 
+#: The least number of pivots; more data have more, their number's cube root.
 CELLS = 64
 GROUP_QUERIES = 2_000
 SLICE_ROWS = 20_000
@@ -36,9 +39,11 @@ def _placed(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
-            m = _matrix(x["vector"], pivots.shape[1])
-            squares = (m**2).sum(1)[:, None] + (pivots**2).sum(1) - 2 * m @ pivots.T
-            yield x.assign(cell=squares.argmin(1), away=np.sqrt(np.maximum(squares.min(1), 0)), norm=np.linalg.norm(m, axis=1))
+            for i in range(0, len(x), 1000):
+                part = x.iloc[i:i + 1000]
+                m = _matrix(part["vector"], pivots.shape[1])
+                squares = (m**2).sum(1)[:, None] + (pivots**2).sum(1) - 2 * m @ pivots.T
+                yield part.assign(cell=squares.argmin(1), away=np.sqrt(np.maximum(squares.min(1), 0)), norm=np.linalg.norm(m, axis=1))
 
     return vectors.mapInPandas(place, f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in vectors.schema)}, cell int, away double, norm double")
 
@@ -49,19 +54,23 @@ def _sure_scores(groups: dict[int, tuple[float, float, int]], cells: list, pivot
     For a query q within ``u`` of pivot a, and a vector x within ``r`` of
     pivot p, ``q.x >= a.p - u |p| - |q| r``.
     """
+    at = pivots[np.repeat([row["cell"] for row in cells], [len(row["nearest"]) for row in cells])]
+    size, near = np.linalg.norm(at, axis=1), np.concatenate([row["nearest"] for row in cells])
     sure = {}
     for cell, (away, norm, _) in groups.items():
-        bounds = []
-        for row in cells:
-            p = pivots[row["cell"]]
-            near = pivots[cell] @ p - away * np.linalg.norm(p)
-            bounds += [near - norm * r for r in row["nearest"]]
-        bounds.sort(reverse=True)
+        bounds = at @ pivots[cell] - away * size - norm * near
         # one more, as a query is no answer to itself
-        sure[cell] = bounds[k] if len(bounds) > k else -np.inf
+        sure[cell] = np.partition(bounds, -k - 1)[-k - 1] if len(bounds) > k else -np.inf
     return sure
 
 
+def _one_of_each_id(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """The vectors, one for each id, and their number."""
+    vectors = vectors.where("id is not null").select("id", "vector")
+    ids, most = vectors.groupBy("id").count().agg(F.count("*"), F.max("count")).first()
+    return vectors.groupBy("id").agg(F.min("vector").alias("vector")) if ids and most > 1 else vectors, ids
+
+
 def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5) -> DataFrame:
     """Find each query's ``k`` vectors of the highest inner product.
 
@@ -69,16 +78,19 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5) -> DataF
     null). Returns ``query_id``, ``rank`` from 1, ``id`` and ``score``. A
     vector with the query's own id is no answer; equal scores go by the smaller
     id; fewer rows are returned if there are fewer vectors. Vectors of unequal
-    length are compared as if the shorter one ended in zeros. Empty tables give
-    an empty result.
+    length are compared as if the shorter one ended in zeros. Where an id
+    repeats, its least vector counts; rows without an id take no part. Empty
+    tables give an empty result.
     """
     schema = "query_id bigint, id bigint, score bigint"
     width = data.agg(F.max(F.size("vector"))).union(queries.agg(F.max(F.size("vector")))).agg(F.max("max(size(vector))")).first()[0]
-    total = data.count()
+    queries, _ = _one_of_each_id(queries)
+    data, total = _one_of_each_id(data)
     if not width or not total or queries.isEmpty():
         return data.sparkSession.createDataFrame([], "query_id bigint, rank int, id bigint, score bigint")
-    # about CELLS vectors, picked by hash, whatever the size of the data
-    chosen = data.where(sampled(min(1.0, 2 * CELLS / total), "id")).orderBy(F.xxhash64("id")).limit(CELLS).toPandas()
+    # vectors picked by hash; 10,000 of them for a million million
+    n_cells = max(CELLS, round(total ** (1 / 3)))
+    chosen = data.where(sampled(min(1.0, 2 * n_cells / total), "id")).orderBy(F.xxhash64("id")).limit(n_cells).toPandas()
     pivots = _matrix(chosen["vector"], width) if len(chosen) else np.zeros((1, width))
 
     placed, asked = saved(_placed(data, pivots), "vectors"), saved(_placed(queries, pivots), "queries")
@@ -93,7 +105,6 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5) -> DataF
     for cell, (_, _, n) in sorted(groups.items()):
         numbers[cell] = (filled // GROUP_QUERIES, -(-n // GROUP_QUERIES))
         filled += n
-    slices = -(-total // SLICE_ROWS)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A copy of a vector for each group that may need it."""
@@ -106,11 +117,15 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5) -> DataF
             for group in np.flatnonzero(wanted.any(0)):
                 yield x.loc[wanted[:, group], ["id", "vector"]].assign(part=int(group))
 
-    number = lambda k: F.element_at(F.create_map(*[F.lit(v) for cell, own in numbers.items() for v in (cell, own[k])]), F.col("cell"))
-    asked = asked.select("id", "vector", (number(0) + F.pmod(F.xxhash64("id"), number(1))).cast("int").alias("part"),
-                         F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
-    sent = placed.mapInPandas(send, "id bigint, vector array<double>, part int").withColumn(
-        "slice", F.pmod(F.xxhash64("id"), F.lit(slices)).cast("int"))
+    found = saved(placed.mapInPandas(send, "id bigint, vector array<double>, part int"), "sent-vectors")
+    slices = saved(found.groupBy("part").agg(F.ceil(F.count("*") / SLICE_ROWS).alias("slices")), "slices")
+    number = broadcast(data.sparkSession.createDataFrame(  # a row for each cell
+        [(cell, *own) for cell, own in numbers.items()], "cell int, first int, count int"))
+    asked = (
+        asked.join(number, "cell").select("id", "vector", (F.col("first") + F.pmod(F.xxhash64("id"), "count")).cast("int").alias("part"))
+        .join(sent(slices), "part").select("id", "vector", "part", F.explode(F.expr("sequence(0L, slices - 1)")).alias("slice"))
+    )
+    found = found.join(sent(slices), "part").select("id", "vector", "part", F.pmod(F.xxhash64("id"), "slices").alias("slice"))
 
     def solve(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         if not len(own) or not len(others):
@@ -125,13 +140,13 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5) -> DataF
             n = min(k, len(ids))
             bar = -np.partition(-scores, n - 1, axis=1)[:, n - 1]
             rows, at = np.nonzero((scores >= bar[:, None]) & (scores > -np.inf))
-            found = pd.DataFrame({"query_id": part[rows], "id": ids[at], "score": scores[rows, at].astype(np.int64)})
-            out.append(found.sort_values(["query_id", "score", "id"], ascending=[True, False, True]).groupby("query_id").head(k))
+            best = pd.DataFrame({"query_id": part[rows], "id": ids[at], "score": scores[rows, at].astype(np.int64)})
+            out.append(best.sort_values(["query_id", "score", "id"], ascending=[True, False, True]).groupby("query_id").head(k))
         return pd.concat(out)
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (
-        asked.groupBy("part", "slice").cogroup(sent.groupBy("part", "slice")).applyInPandas(solve, schema)
+        asked.groupBy("part", "slice").cogroup(found.groupBy("part", "slice")).applyInPandas(solve, schema)
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
     )
 
