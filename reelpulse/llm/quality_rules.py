@@ -2,7 +2,7 @@
 
 Rolling hashes of several n-gram lengths find word sequences that occur more
 than once in a text. A text fails when the share of its characters inside
-them, or inside repeated lines, is too high, or when it is strewn with symbols.
+them, or inside repeated lines, is too high. Symbols are counted, but decide nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ MAX_REPEAT_PERCENT = 50
 #: short text that says one line twice stays below it.
 MAX_GRAM_SHARE = {5: 0.35, 7: 0.30, 10: 0.30}
 MAX_LINE_SHARE = 0.30
-MAX_SYMBOLS_PER_WORD = 0.1
 SYMBOLS = np.zeros(256, np.int64)
 SYMBOLS[list(b"#*$%&|<>")] = 1
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -100,7 +99,7 @@ def repetition(docs: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = ", ".join([f"doc_id {kind}", *[f"{c} bigint" for c in COUNTS], *[f"{c} double" for c in shares]])
-    passes = (F.col("line_share") <= MAX_LINE_SHARE) & (F.col("n_symbols") <= F.col("n_words") * MAX_SYMBOLS_PER_WORD)
+    passes = F.col("line_share") <= MAX_LINE_SHARE
     for size, most in MAX_GRAM_SHARE.items():
         passes &= F.col(f"share_{size}") <= most
     return docs.select("doc_id", "text").mapInArrow(measure, schema).withColumn("passes", passes)
