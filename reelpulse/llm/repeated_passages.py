@@ -5,20 +5,23 @@ passages are brought together first. Every 200-byte window is assigned to its
 *anchor*, the 40-byte string in it of the least hash. Equal windows have equal
 anchors, and neighbouring windows mostly share one, which makes a *part* of a
 text: a run of windows with one anchor. Only anchors that occur twice go on.
-Parts equal in full are repeated as they are. Of the others, one of each kind
-is sent with its bytes to where its anchor's parts meet, and a suffix sort puts
-equal windows side by side: prefix hashes and a binary search find how far two
-suffixes agree, a merge sort uses that as its comparison, and the bytes of
-windows found equal are compared in the end.
+Parts equal in full are repeated as they are; a cryptographic digest of their
+bytes tells, so that no collision removes a unique passage. Of the others, one of
+each kind is sent with its bytes to where its anchor's parts meet, and a suffix
+sort puts equal windows side by side: prefix hashes and a binary search find how
+far two suffixes agree, a merge sort uses that as its comparison, and the bytes
+of windows found equal are compared in the end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.functions import broadcast
 
 from reelpulse.llm.storage import documents, saved
 from reelpulse.llm.text_blocks import mix, prefix_hashes, slice_hashes, text_blocks
@@ -29,15 +32,24 @@ ANCHOR = 40
 SORTED_PARTS = 10_000
 #: An anchor with more kinds of parts has them spread out window by window.
 MAX_KINDS = 2_000
+#: Rows with one key that a task joins before the key is split.
+KEY_ROWS = 20_000
 _PLACE = np.uint64((1 << 28) - 1)
 
 
-def parts_of(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+def digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, leads: np.ndarray) -> list[bytes]:
+    """A 128-bit digest of each slice and its ``lead``, a number that goes with it."""
+    view = memoryview(np.ascontiguousarray(data))
+    return [blake2b(view[a:b], digest_size=16, salt=lead.to_bytes(8, "little")).digest()
+            for a, b, lead in zip(starts.tolist(), ends.tolist(), leads.tolist())]
+
+
+def parts_of(data: np.ndarray, bounds: np.ndarray) -> list:
     """The parts of a block's texts: text, first window, number of windows,
-    the anchor's distance from the first window, anchor hash, hash of all."""
+    the anchor's distance from the first window, anchor hash, digest of all."""
     n = len(data) - WINDOW + 1
     if n < 1:
-        return [np.zeros(0, np.int64)] * 6
+        return [np.zeros(0, np.int64)] * 5 + [[]]
     sums = prefix_hashes(data)
     at = np.arange(len(data) - ANCHOR + 1)
     hashes = mix(slice_hashes(sums, at, at + ANCHOR))
@@ -52,10 +64,9 @@ def parts_of(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     count = np.diff(np.append(first, n))
     real = anchor[first] >= 0
     first, count, anchor = first[real], count[real], anchor[first][real]
-    whole = slice_hashes(sums, first, first + count - 1 + WINDOW)
-    whole = mix(whole ^ mix(((anchor - first) * 1000 + count).astype(np.uint64)))
+    whole = digests(data, first, first + count - 1 + WINDOW, anchor - first)
     text = np.searchsorted(bounds, first, "right") - 1
-    return [text, first - bounds[text], count, anchor - first, hashes[anchor].view(np.int64), whole.view(np.int64)]
+    return [text, first - bounds[text], count, anchor - first, hashes[anchor].view(np.int64), whole]
 
 
 def agreement(sums: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -121,32 +132,32 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = batch.column(0).to_numpy()
         for i, data, bounds in text_blocks(batch.column(1)):
-            text, *rest = parts_of(data, bounds)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys[i + text], *rest)], ["key", "start", "n", "lead", "anchor", "whole"])
+            text, *rest, whole = parts_of(data, bounds)
+            yield pa.RecordBatch.from_arrays([*[pa.array(x) for x in (keys[i + text], *rest)], pa.array(whole, pa.binary())], ["key", "start", "n", "lead", "anchor", "whole"])
 
 
 def _send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parts with their bytes; single windows, known by hash, of an anchor with many kinds."""
-    names = ["place", "key", "start", "n", "lead", "single", "bytes"]
+    """Parts with their bytes; single windows, known by digest, of an anchor with many kinds."""
+    names = ["place", "key", "start", "n", "lead", "single", "bytes", "window"]
     for batch in batches:
         for i in range(batch.num_rows):
             key, data = batch.column(0)[i].as_py(), np.frombuffer(batch.column(1)[i].as_buffer(), np.uint8)
             own = batch.column(2)[i].values
-            start, n, lead, anchor, single, kinds = (own.field(c).to_numpy(zero_copy_only=False) for c in ("start", "n", "lead", "anchor", "single", "kinds"))
-            few = kinds <= MAX_KINDS
+            start, n, lead, anchor, single, few = (own.field(c).to_numpy(zero_copy_only=False) for c in ("start", "n", "lead", "anchor", "single", "few"))
             columns = [anchor[few], start[few], n[few], lead[few], single[few]]
             slices = [data[a:a + c + WINDOW - 1].tobytes() for a, c in zip(start[few], n[few])]
+            windows = [None] * len(slices)
             if not few.all():
-                sums, many = prefix_hashes(data), np.flatnonzero(~few)
+                many = np.flatnonzero(~few)
                 part = np.repeat(many, n[many])
                 at = start[part] + np.arange(len(part)) - np.repeat(np.cumsum(n[many]) - n[many], n[many])
-                hashes = mix(slice_hashes(sums, at, at + WINDOW) ^ mix(anchor[part].view(np.uint64))).view(np.int64)
                 one = np.ones(len(part), np.int64)
-                columns = [np.concatenate(x) for x in zip(columns, [hashes, at, one, one, single[part]])]
+                columns = [np.concatenate(x) for x in zip(columns, [anchor[part], at, one, one, single[part]])]
                 slices += [None] * len(part)
+                windows += digests(data, at, at + WINDOW, 0 * at)
             place, *rest = columns
             yield pa.RecordBatch.from_arrays(
-                [pa.array(place), pa.array(np.full(len(place), key)), *[pa.array(x) for x in rest], pa.array(slices, pa.binary())], names)
+                [pa.array(place), pa.array(np.full(len(place), key)), *[pa.array(x) for x in rest], pa.array(slices, pa.binary()), pa.array(windows, pa.binary())], names)
 
 
 def _compare(table: pa.Table) -> pa.Table:
@@ -193,7 +204,23 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(removed, removed_type), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
 
-def remove_repeated(docs: DataFrame) -> DataFrame:
+def _joined(rows: DataFrame, counted: DataFrame, keys: list[str], key_rows: int = KEY_ROWS) -> DataFrame:
+    """Join ``rows`` with ``counted``, which has one row for each of their keys
+    and in ``c`` how often it occurs; others drop out. Rows of a frequent key
+    are dealt to slices, so that no task gets them all.
+
+    A key is frequent if it has over a thousandth of all rows, so at most 1,000
+    keys are, and these few travel to every task.
+    """
+    least = max(key_rows, (counted.agg(F.sum("c")).first()[0] or 0) // 1000)
+    frequent = broadcast(counted.where(F.col("c") > least).select(*keys, F.ceil(F.col("c") / key_rows).alias("slices")))
+    number, last = F.coalesce("slices", F.lit(1)), F.coalesce("slices", F.lit(1)) - 1
+    dealt = rows.join(frequent, keys, "left").withColumn("slice", F.pmod(F.xxhash64("key", "start"), number)).drop("slices")
+    copies = counted.join(frequent, keys, "left").withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), last))).drop("slices", "c")
+    return dealt.join(copies, [*keys, "slice"]).drop("slice")
+
+
+def remove_repeated(docs: DataFrame, max_kinds: int = MAX_KINDS, key_rows: int = KEY_ROWS) -> DataFrame:
     """Remove every byte covered by a 200-byte string that starts twice.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are not read. Texts are
@@ -206,24 +233,24 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     """
     # equal rows share a key, and what is removed from one is from the other
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", F.col("text").cast("binary").alias("text"))
-    parts = texts.select("key", "text").mapInArrow(_cut, "key bigint, start bigint, n bigint, lead bigint, anchor bigint, whole bigint")
-    twice = parts.groupBy("anchor").agg(F.count("*").alias("c"), (F.min("whole") != F.max("whole")).alias("mixed")).where("c > 1").drop("c")
-    shared = saved(parts.join(twice, "anchor"), "shared-parts")
+    parts = texts.select("key", "text").mapInArrow(_cut, "key bigint, start bigint, n bigint, lead bigint, anchor bigint, whole binary")
+    twice = parts.groupBy("anchor").agg(F.count("*").alias("c"), (F.min("whole") != F.max("whole")).alias("mixed")).where("c > 1")
+    shared = saved(_joined(parts, saved(twice, "shared-anchors"), ["anchor"], key_rows), "shared-parts")
     kinds = saved(
         shared.where("mixed").groupBy("anchor", "whole").agg(F.count("*").alias("c"), F.min(F.struct("key", "start", "n", "lead")).alias("one")), "part-kinds")
     again = shared.where("not mixed").select("key", "start", "n").union(
-        shared.where("mixed").join(kinds.where("c > 1"), ["anchor", "whole"]).select("key", "start", "n"))
+        _joined(shared.where("mixed"), kinds.where("c > 1").select("anchor", "whole", "c"), ["anchor", "whole"], key_rows).select("key", "start", "n"))
 
     many = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
-    wanted = kinds.join(many, "anchor").select("one.key", F.struct("one.start", "one.n", "one.lead", "anchor", (F.col("c") == 1).alias("single"), "kinds").alias("part"))
+    wanted = kinds.join(many, "anchor").select("one.key", F.struct("one.start", "one.n", "one.lead", "anchor", (F.col("c") == 1).alias("single"), (F.col("kinds") <= max_kinds).alias("few")).alias("part"))
     wanted = wanted.groupBy("key").agg(F.collect_list("part").alias("parts"))
     sent = saved(texts.join(wanted, "key").select("key", "text", "parts").mapInArrow(
-        _send, "place bigint, key bigint, start bigint, n bigint, lead bigint, single boolean, bytes binary"), "sent-parts")
+        _send, "place bigint, key bigint, start bigint, n bigint, lead bigint, single boolean, bytes binary, window binary"), "sent-parts")
     small = sent.where("bytes is not null")
     rounds = max(1, -(-small.count() // SORTED_PARTS))
     sorted_out = small.groupBy(F.pmod("place", F.lit(rounds)).alias("_")).applyInArrow(_compare, "key bigint, start bigint, end bigint")
     spread = sent.where("bytes is null")
-    spread = spread.where("single").join(spread.groupBy("place").count().where("count > 1"), "place")
+    spread = _joined(spread.where("single"), spread.groupBy("window").agg(F.count("*").alias("c")).where("c > 1"), ["window"], key_rows)
 
     end = (F.col("start") + F.col("n") - 1 + WINDOW).alias("end")
     spans = again.select("key", "start", end).union(sorted_out).union(spread.select("key", "start", end))

@@ -28,8 +28,8 @@ def brute_force(texts: list[str | None]) -> list[tuple[int, int, int, str]]:
     return out
 
 
-def found(docs) -> list[tuple[int, int, int, str]]:
-    rows = remove_repeated(docs).select("doc_id", "n_bytes", F.octet_length("kept").alias("k"), F.size("removed").alias("n"), F.sha2("kept", 256).alias("h"))
+def found(docs, **limits: int) -> list[tuple[int, int, int, str]]:
+    rows = remove_repeated(docs, **limits).select("doc_id", "n_bytes", F.octet_length("kept").alias("k"), F.size("removed").alias("n"), F.sha2("kept", 256).alias("h"))
     return [(r["n_bytes"], r["n_bytes"] - r["k"], r["n"], r["h"]) for r in rows.orderBy("doc_id").collect()]
 
 
@@ -51,10 +51,26 @@ def test_equals_counting_every_window(spark):
     assert found(frame(spark, texts)) == brute_force(texts)
 
 
-def test_anchors_with_many_kinds_of_parts(spark, monkeypatch):
+def test_anchors_with_many_kinds_of_parts(spark):
     texts = passages()
-    monkeypatch.setattr(repeated_passages, "MAX_KINDS", 2)
-    assert found(frame(spark, texts)) == brute_force(texts)
+    assert found(frame(spark, texts), max_kinds=2) == brute_force(texts)
+
+
+def test_frequent_anchors_are_split(spark):
+    texts = passages()
+    assert found(frame(spark, texts), key_rows=3) == brute_force(texts)
+    assert found(frame(spark, texts), key_rows=3, max_kinds=2) == brute_force(texts)
+
+
+def test_equal_hashes_remove_nothing(monkeypatch):
+    """Parts are told apart by their bytes even where every hash is the same."""
+    np = pytest.importorskip("numpy")
+    monkeypatch.setattr(repeated_passages, "mix", lambda h: h * np.uint64(0))
+    rng = random.Random(8)
+    text = sentence(rng, 300).encode()
+    data = np.frombuffer(text, np.uint8)
+    *_, anchor, whole = repeated_passages.parts_of(data, np.array([0, len(text)]))
+    assert len(set(anchor.tolist())) == 1 and len(set(whole)) == len(whole) > 5
 
 
 def test_odd_rows_and_empty_table(spark):
