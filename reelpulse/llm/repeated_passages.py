@@ -34,22 +34,25 @@ SORTED_PARTS = 10_000
 MAX_KINDS = 2_000
 #: Rows with one key that a task joins before the key is split.
 KEY_ROWS = 20_000
+#: The columns of a digest of a whole part, and of one window.
+WHOLE, ALONE = ["whole", "whole2"], ["window", "window2"]
 _PLACE = np.uint64((1 << 28) - 1)
 
 
-def digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, leads: np.ndarray) -> list[bytes]:
-    """A 128-bit digest of each slice and its ``lead``, a number that goes with it."""
+def digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, leads: np.ndarray) -> list[np.ndarray]:
+    """A 128-bit digest of each slice and its ``lead``, a number that goes with it, as two integers."""
     view = memoryview(np.ascontiguousarray(data))
-    return [blake2b(view[a:b], digest_size=16, salt=lead.to_bytes(8, "little")).digest()
-            for a, b, lead in zip(starts.tolist(), ends.tolist(), leads.tolist())]
+    found = [blake2b(view[a:b], digest_size=16, salt=lead.to_bytes(8, "little")).digest()
+             for a, b, lead in zip(starts.tolist(), ends.tolist(), leads.tolist())]
+    return list(np.frombuffer(b"".join(found), "<i8").reshape(-1, 2).T)
 
 
-def parts_of(data: np.ndarray, bounds: np.ndarray) -> list:
+def parts_of(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     """The parts of a block's texts: text, first window, number of windows,
-    the anchor's distance from the first window, anchor hash, digest of all."""
+    the anchor's distance from the first window, anchor hash, digest of all (two)."""
     n = len(data) - WINDOW + 1
     if n < 1:
-        return [np.zeros(0, np.int64)] * 5 + [[]]
+        return [np.zeros(0, np.int64)] * 7
     sums = prefix_hashes(data)
     at = np.arange(len(data) - ANCHOR + 1)
     hashes = mix(slice_hashes(sums, at, at + ANCHOR))
@@ -66,7 +69,7 @@ def parts_of(data: np.ndarray, bounds: np.ndarray) -> list:
     first, count, anchor = first[real], count[real], anchor[first][real]
     whole = digests(data, first, first + count - 1 + WINDOW, anchor - first)
     text = np.searchsorted(bounds, first, "right") - 1
-    return [text, first - bounds[text], count, anchor - first, hashes[anchor].view(np.int64), whole]
+    return [text, first - bounds[text], count, anchor - first, hashes[anchor].view(np.int64), *whole]
 
 
 def agreement(sums: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -132,13 +135,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = batch.column(0).to_numpy()
         for i, data, bounds in text_blocks(batch.column(1)):
-            text, *rest, whole = parts_of(data, bounds)
-            yield pa.RecordBatch.from_arrays([*[pa.array(x) for x in (keys[i + text], *rest)], pa.array(whole, pa.binary())], ["key", "start", "n", "lead", "anchor", "whole"])
+            text, *rest = parts_of(data, bounds)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys[i + text], *rest)], ["key", "start", "n", "lead", "anchor", *WHOLE])
 
 
 def _send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Parts with their bytes; single windows, known by digest, of an anchor with many kinds."""
-    names = ["place", "key", "start", "n", "lead", "single", "bytes", "window"]
+    names = ["place", "key", "start", "n", "lead", "single", "bytes", *ALONE]
     for batch in batches:
         for i in range(batch.num_rows):
             key, data = batch.column(0)[i].as_py(), np.frombuffer(batch.column(1)[i].as_buffer(), np.uint8)
@@ -146,7 +149,7 @@ def _send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start, n, lead, anchor, single, few = (own.field(c).to_numpy(zero_copy_only=False) for c in ("start", "n", "lead", "anchor", "single", "few"))
             columns = [anchor[few], start[few], n[few], lead[few], single[few]]
             slices = [data[a:a + c + WINDOW - 1].tobytes() for a, c in zip(start[few], n[few])]
-            windows = [None] * len(slices)
+            windows = [np.zeros(len(slices), np.int64)] * 2
             if not few.all():
                 many = np.flatnonzero(~few)
                 part = np.repeat(many, n[many])
@@ -154,10 +157,10 @@ def _send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 one = np.ones(len(part), np.int64)
                 columns = [np.concatenate(x) for x in zip(columns, [anchor[part], at, one, one, single[part]])]
                 slices += [None] * len(part)
-                windows += digests(data, at, at + WINDOW, 0 * at)
+                windows = [np.concatenate(x) for x in zip(windows, digests(data, at, at + WINDOW, 0 * at))]
             place, *rest = columns
             yield pa.RecordBatch.from_arrays(
-                [pa.array(place), pa.array(np.full(len(place), key)), *[pa.array(x) for x in rest], pa.array(slices, pa.binary()), pa.array(windows, pa.binary())], names)
+                [pa.array(place), pa.array(np.full(len(place), key)), *[pa.array(x) for x in rest], pa.array(slices, pa.binary()), *[pa.array(x) for x in windows]], names)
 
 
 def _compare(table: pa.Table) -> pa.Table:
@@ -233,24 +236,25 @@ def remove_repeated(docs: DataFrame, max_kinds: int = MAX_KINDS, key_rows: int =
     """
     # equal rows share a key, and what is removed from one is from the other
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", F.col("text").cast("binary").alias("text"))
-    parts = texts.select("key", "text").mapInArrow(_cut, "key bigint, start bigint, n bigint, lead bigint, anchor bigint, whole binary")
-    twice = parts.groupBy("anchor").agg(F.count("*").alias("c"), (F.min("whole") != F.max("whole")).alias("mixed")).where("c > 1")
+    parts = texts.select("key", "text").mapInArrow(_cut, "key bigint, start bigint, n bigint, lead bigint, anchor bigint, whole bigint, whole2 bigint")
+    differ = (F.min("whole") != F.max("whole")) | (F.min("whole2") != F.max("whole2"))
+    twice = parts.groupBy("anchor").agg(F.count("*").alias("c"), differ.alias("mixed")).where("c > 1")
     shared = saved(_joined(parts, saved(twice, "shared-anchors"), ["anchor"], key_rows), "shared-parts")
     kinds = saved(
-        shared.where("mixed").groupBy("anchor", "whole").agg(F.count("*").alias("c"), F.min(F.struct("key", "start", "n", "lead")).alias("one")), "part-kinds")
+        shared.where("mixed").groupBy("anchor", *WHOLE).agg(F.count("*").alias("c"), F.min(F.struct("key", "start", "n", "lead")).alias("one")), "part-kinds")
     again = shared.where("not mixed").select("key", "start", "n").union(
-        _joined(shared.where("mixed"), kinds.where("c > 1").select("anchor", "whole", "c"), ["anchor", "whole"], key_rows).select("key", "start", "n"))
+        _joined(shared.where("mixed"), kinds.where("c > 1").select("anchor", *WHOLE, "c"), ["anchor", *WHOLE], key_rows).select("key", "start", "n"))
 
     many = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
     wanted = kinds.join(many, "anchor").select("one.key", F.struct("one.start", "one.n", "one.lead", "anchor", (F.col("c") == 1).alias("single"), (F.col("kinds") <= max_kinds).alias("few")).alias("part"))
     wanted = wanted.groupBy("key").agg(F.collect_list("part").alias("parts"))
     sent = saved(texts.join(wanted, "key").select("key", "text", "parts").mapInArrow(
-        _send, "place bigint, key bigint, start bigint, n bigint, lead bigint, single boolean, bytes binary, window binary"), "sent-parts")
+        _send, "place bigint, key bigint, start bigint, n bigint, lead bigint, single boolean, bytes binary, window bigint, window2 bigint"), "sent-parts")
     small = sent.where("bytes is not null")
     rounds = max(1, -(-small.count() // SORTED_PARTS))
     sorted_out = small.groupBy(F.pmod("place", F.lit(rounds)).alias("_")).applyInArrow(_compare, "key bigint, start bigint, end bigint")
     spread = sent.where("bytes is null")
-    spread = _joined(spread.where("single"), spread.groupBy("window").agg(F.count("*").alias("c")).where("c > 1"), ["window"], key_rows)
+    spread = _joined(spread.where("single"), spread.groupBy(*ALONE).agg(F.count("*").alias("c")).where("c > 1"), ALONE, key_rows)
 
     end = (F.col("start") + F.col("n") - 1 + WINDOW).alias("end")
     spans = again.select("key", "start", end).union(sorted_out).union(spread.select("key", "start", end))

@@ -69,8 +69,8 @@ def test_equal_hashes_remove_nothing(monkeypatch):
     rng = random.Random(8)
     text = sentence(rng, 300).encode()
     data = np.frombuffer(text, np.uint8)
-    *_, anchor, whole = repeated_passages.parts_of(data, np.array([0, len(text)]))
-    assert len(set(anchor.tolist())) == 1 and len(set(whole)) == len(whole) > 5
+    *_, anchor, one, two = repeated_passages.parts_of(data, np.array([0, len(text)]))
+    assert len(set(anchor.tolist())) == 1 and len(set(zip(one.tolist(), two.tolist()))) == len(one) > 5
 
 
 def test_odd_rows_and_empty_table(spark):
