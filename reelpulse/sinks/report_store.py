@@ -57,7 +57,7 @@ def refresh_reports(spark: SparkSession, exports: str, store: str) -> int:
     new = [row.path for row in present.join(known, "file", "left_anti").select("path").collect()]
     if new or known.count() < before.count():
         if new:
-            titles = read_catalog_csv(spark, new).withColumn("file", F.col("_metadata.file_path"))
+            titles = read_catalog_csv(spark, new, with_file=True)
             counts_by_file(titles).write.mode("overwrite").parquet(f"{store}/counts/run={run}")
         now = known.unionByName(present.join(known, "file", "left_anti").drop("path").withColumn("run", F.lit(run)))
         now.coalesce(1).write.mode("overwrite").parquet(f"{store}/covered/_unfinished-{run}")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
+
 from reelpulse.plans.catalog import publish_reports
 from reelpulse.sinks.reports import read_lines, write_tsv
 from reelpulse.sinks.scored_csv import read_scored_csv, write_scored_csv
-from reelpulse.sources.catalog import read_catalog_csv, read_catalog_positional, stage_catalog
+from reelpulse.sources.catalog import LARGE_FILE, read_catalog_csv, read_catalog_positional, stage_catalog
 from reelpulse.tables import CATALOG_COLUMNS, CATALOG_SCHEMA
 
 HEADER = ",".join(CATALOG_COLUMNS)
@@ -32,8 +34,9 @@ def write_export(tmp_path, records, files=1):
     return str(folder)
 
 
-def test_header_reader_keeps_values_exactly(spark, tmp_path):
-    rows = {r.show_id: r for r in read_catalog_csv(spark, write_export(tmp_path, RECORDS)).collect()}
+@pytest.mark.parametrize("large_file", [LARGE_FILE, 0])
+def test_header_reader_keeps_values_exactly(spark, tmp_path, large_file):
+    rows = {r.show_id: r for r in read_catalog_csv(spark, write_export(tmp_path, RECORDS), large_file=large_file).collect()}
     assert set(rows) == {"s1", "s2", "s3", "s4", "s5"}
     assert rows["s1"].title == 'The "Cut", part 1'
     assert rows["s1"].description == "Line one\nline two, é"
@@ -42,8 +45,9 @@ def test_header_reader_keeps_values_exactly(spark, tmp_path):
     assert rows["s3"].description is None
 
 
-def test_positional_reader_drops_short_records(spark, tmp_path):
-    rows = {r.show_id: r for r in read_catalog_positional(spark, write_export(tmp_path, RECORDS, files=2)).collect()}
+@pytest.mark.parametrize("large_file", [LARGE_FILE, 0])
+def test_positional_reader_drops_short_records(spark, tmp_path, large_file):
+    rows = {r.show_id: r for r in read_catalog_positional(spark, write_export(tmp_path, RECORDS, files=2), large_file).collect()}
     assert set(rows) == {"s1", "s2", "s4", "s5"}
     assert rows["s4"].description == "desc"
     assert rows["s5"].description is None and rows["s2"].country is None
