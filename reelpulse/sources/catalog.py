@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from reelpulse.sources.csv_records import csv_records
 from reelpulse.tables import CATALOG_COLUMNS, CATALOG_SCHEMA
 
-# One task reads about 60 MB of CSV a second, so a file of this size keeps it
-# busy for some 20 seconds. Finding records by block takes about ten times the
-# CPU time, which pays off once a file has more blocks than that.
-LARGE_FILE = 10 * 128 * 1024 * 1024
+# The most that one task reads of a file: some 10 seconds' work. Finding records
+# by block takes about ten times the CPU time, so smaller files stay whole.
+LARGE_FILE = 4 * 128 * 1024 * 1024
 
 # Marker for unquoted empty fields, so that they read as NULL while a quoted
 # empty field reads as ''. It cannot occur in text.

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reelpulse.sources.catalog import read_catalog_csv
+from reelpulse.sources.catalog import read_catalog_csv, read_catalog_positional
 from reelpulse.sources.csv_records import csv_records
 from reelpulse.tables import CATALOG_COLUMNS
 
@@ -56,6 +56,15 @@ def test_one_file_is_read_by_many_tasks(spark, tmp_path, small_blocks):
     assert lines.distinct().count() > 3
 
 
+@pytest.mark.parametrize("reader", [read_catalog_csv, read_catalog_positional])
+def test_a_file_over_half_a_gigabyte_is_not_left_to_one_task(spark, tmp_path, capsys, reader):
+    with open(tmp_path / "large.csv", "wb") as out:
+        out.truncate(600 << 20)  # takes no space on disk; only the plan is made, nothing is read
+    reader(spark, str(tmp_path)).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan text" in plan and "FileScan csv" not in plan
+
+
 def test_stray_quotes_and_empty_lines(spark, tmp_path, small_blocks):
     # a quote inside an unquoted field is text; it opens nothing
     records = ['5" disk,a', 'b,"c\n\nd"', '"e""",f', ' "g,h', '"",""', 'i,"last\nline"']
